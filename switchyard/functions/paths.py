@@ -36,7 +36,7 @@ def date_from_path(path: Column, explicit: date | str | None = None, now: dateti
     year, month, day = _segment(path, "year"), _segment(path, "month"), _segment(path, "day")
     text = F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     from_path = F.when(
-        (year != F.lit("")) & (month != F.lit("")) & (day != F.lit("")), F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        (year != F.lit("")) & (month != F.lit("")) & (day != F.lit("")), F.try_to_date(text, "yyyy-MM-dd")
     )
     fallback = F.lit(date_text(now)).cast("date") if now is not None else F.lit(None).cast("date")
     return F.coalesce(from_path, fallback)

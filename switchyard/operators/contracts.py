@@ -470,7 +470,7 @@ def technical_columns(rows: DataFrame, contract: Contract, run_id: str, now: dat
     return tech.select("source_path", *[F.col(TECH_PREFIX + n).alias(n) for n in names])
 
 
-def core_output(tech: DataFrame, contract: Contract) -> DataFrame:
+def core_output(tech: DataFrame, contract: Contract, extra: tuple[str, ...] = ()) -> DataFrame:
     """Wide core table: business columns, then kept technical columns in order.
 
     A kept technical column overwrites the business column of that name (at
@@ -487,7 +487,7 @@ def core_output(tech: DataFrame, contract: Contract) -> DataFrame:
     cols = [(kept(c.name) if c.name in keep else F.col(c.name)).alias(c.name) for c in contract.columns]
     business = set(contract.business_names)
     cols += [kept(n).alias(n) for n in keep if n not in business]
-    return tech.select(*cols)
+    return tech.select(*cols, *[F.col(n) for n in extra])
 
 
 def eav_output(tech: DataFrame, contract: Contract, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -531,3 +531,39 @@ def eav_output(tech: DataFrame, contract: Contract, extra: tuple[str, ...] = ())
         lineage += [F.col("_a").getField(label[k]).alias(label[k]) for k in attribute_cols]
     exploded = tech.select("*", F.explode(entries).alias("_a"))
     return exploded.select(*lineage, *[F.col(c) for c in extra])
+
+
+def field_mapping(rows: DataFrame, contract: Contract, names: list[str]) -> Column:
+    """First non-null of ``names`` resolved against the rows and the contract
+    (see :class:`_TechnicalPlan`); ``No apply`` entries are skipped."""
+    spec = {"calculus_type": "field_mapping", "columns": list(names)}
+    probe = Contract(**{**contract.__dict__, "technical": contract.technical + (("\u0000value", spec),)})
+    plan = _TechnicalPlan(probe, {n: F.col(n) for n in contract.business_names}, "", datetime(1970, 1, 1))
+    return plan.compute("\u0000value")[0]
+
+
+def conform_output_types(
+    rows: DataFrame, column_types: dict[str, str], null_strings: tuple[str, ...] = ()
+) -> DataFrame:
+    """Cast leniently before writing: a value that cannot be cast becomes null.
+
+    Present columns take their declared type (integer, timestamp in UTC,
+    string; json is text); declared columns absent from ``rows`` are
+    ignored; ``null_strings`` names (kept lineage columns with no value)
+    are added as null strings so an all-null column is still typed.
+    """
+    out = []
+    for name in rows.columns:
+        declared = column_types.get(name)
+        col = F.col(name)
+        if declared == "integer":
+            col = F.coalesce(col.try_cast("bigint"), F.trim(col.cast("string")).try_cast("bigint"))
+        elif declared == "timestamp":
+            col = col if dict(rows.dtypes)[name] == "timestamp" else to_utc_timestamp(col.cast("string"))
+        elif declared in ("string", "json"):
+            col = col.cast("string")
+        elif declared is not None:
+            col = col.try_cast(spark_type(declared))
+        out.append(col.alias(name))
+    out += [F.lit(None).cast("string").alias(n) for n in null_strings if n not in rows.columns]
+    return rows.select(*out)

@@ -376,7 +376,7 @@ def map_tenant_alias(values: DataFrame, tenants: DataFrame, column: str = "exter
     alias = dimension(tenants.select(F.col("external_id").alias("_ext"), F.col("organization_id").alias("_org")))
     joined = values.join(alias, values[column] == alias["_ext"], "left")
     org = F.coalesce(F.col("_org"), F.when(F.col(column).startswith("org-"), F.col(column)))
-    return joined.drop("_ext", "_org").withColumn("organization_id", org).withColumn(
+    return joined.withColumn("organization_id", org).drop("_ext", "_org").withColumn(
         "known", F.col("organization_id").isNotNull()
     )
 

@@ -153,16 +153,13 @@ def route_by_use_case(marked: DataFrame) -> DataFrame:
 
 
 def routed_use_case_rows(routed: DataFrame) -> DataFrame:
-    """Routed rows (from the routing tables) as use-case rows in a stable
-    order, so the same first-group rules apply to them."""
+    """Routed rows (from the routing tables) as use-case rows.
+
+    Each routed conversation has a single first queue, hence one use case,
+    so no row is displaced; blank use cases become ``CASO_USO_UNKNOWN``.
+    """
     use_case = strip_whitespace(F.col("caso_uso_nombre"))
     return routed.select(
-        F.lit("").alias("source_path"),
-        F.row_number().over(Window.partitionBy("organizacion_id", "conversacion_id").orderBy(
-            F.col("caso_uso_nombre").asc_nulls_last(), F.col("cliente_prefijo").asc_nulls_last(),
-            F.col("cola_nombre").asc_nulls_last(), F.col("bucket_nombre").asc_nulls_last(),
-            F.col("prefix_nombre").asc_nulls_last(),
-        )).cast("bigint").alias("row_number"),
         F.col("organizacion_id").alias("organization_id"),
         F.col("conversacion_id"),
         F.when(F.coalesce(use_case, F.lit("")) == F.lit(""), F.lit(UNKNOWN_USE_CASE)).otherwise(use_case).alias(
@@ -170,4 +167,5 @@ def routed_use_case_rows(routed: DataFrame) -> DataFrame:
         ),
         strip_whitespace(F.col("bucket_nombre")).alias("bucket_nombre"),
         strip_whitespace(F.col("prefix_nombre")).alias("prefix_nombre"),
+        F.lit(False).alias("displaced"),
     ).where(F.col("organization_id").isNotNull())

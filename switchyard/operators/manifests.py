@@ -297,17 +297,29 @@ def assemble_manifests(
     )
 
 
-def with_locations(manifests: DataFrame) -> DataFrame:
-    """Add ``location``; two groups sharing one location within a tag fail the job."""
+def with_locations(manifests: DataFrame, strict: bool = False) -> DataFrame:
+    """Add ``location`` and ``collision``.
+
+    Two use cases whose names differ only by ``/`` and ``-`` map to one key
+    within a tag and tenant; such manifests are flagged (``collision``) so
+    they are reported instead of overwriting each other, or, with
+    ``strict``, the job fails.
+    """
     loc = manifest_location(F.col("tag"), F.col("caso_uso_nombre"), F.col("organization_id"))
     located = manifests.withColumn("location", loc)
-    clashes = located.groupBy("location").agg(F.count_distinct(F.coalesce(F.col("caso_uso_nombre"), F.lit(""))).alias("_n"))
-    checked = located.join(clashes, "location", "left")
-    return checked.withColumn(
-        "location",
-        F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("two use cases share manifest location "), F.col("location"))))
-        .otherwise(F.col("location")),
-    ).drop("_n")
+    clashes = located.groupBy("location").agg(
+        F.count_distinct(F.coalesce(F.col("caso_uso_nombre"), F.lit(""))).alias("_n")
+    )
+    checked = located.join(clashes, "location", "left").withColumn("collision", F.col("_n") > 1).drop("_n")
+    if strict:
+        checked = checked.withColumn(
+            "location",
+            F.when(
+                F.col("collision"),
+                F.raise_error(F.concat(F.lit("two use cases share manifest location "), F.col("location"))),
+            ).otherwise(F.col("location")),
+        )
+    return checked
 
 
 def manifest_index(manifests: DataFrame, failed: DataFrame) -> DataFrame:

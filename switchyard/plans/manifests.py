@@ -28,6 +28,7 @@ class ManifestRun:
     """Lazy outputs of a manifest run; ``written`` lists locations once written."""
 
     manifests: DataFrame
+    collisions: DataFrame
     index: DataFrame
     failed: DataFrame
     split: DataFrame
@@ -42,12 +43,15 @@ def build_manifests(
     tenants: DataFrame,
     day: str,
     token: str = "{token}",
+    strict_locations: bool = False,
 ) -> ManifestRun:
     """Compose fan-out, server split, request stages, failures and documents.
 
     ``items``: ``organization_id, id_kind, id, id2`` (plus group columns for
     grouped sources).  ``flows`` is an already validated selection, so an
-    invalid selection has failed before this is called.
+    invalid selection has failed before this is called.  Manifests whose
+    locations collide are set aside in ``collisions`` and not written
+    (``strict_locations`` fails the job instead).
     """
     spark = items.sparkSession
     selected = flows_frame(spark, flows)
@@ -56,9 +60,13 @@ def build_manifests(
     stages = expand_request_stages(split, endpoints, selected, token)
     tenant_ids = items.select("organization_id", "id", "id2")
     failed = failed_tenant_report(split, tenant_ids)
-    manifests = with_locations(assemble_manifests(fanned, stages, split, failed, day))
+    located = with_locations(assemble_manifests(fanned, stages, split, failed, day), strict=strict_locations)
+    manifests = located.where(~F.col("collision")).drop("collision")
+    collisions = located.where(F.col("collision")).select("tag", "caso_uso_nombre", "organization_id", "location")
     index = manifest_index(manifests, failed)
-    return ManifestRun(manifests=manifests, index=index, failed=failed, split=split, stages=stages)
+    return ManifestRun(
+        manifests=manifests, collisions=collisions, index=index, failed=failed, split=split, stages=stages
+    )
 
 
 def write_run(run: ManifestRun, output_root: str) -> ManifestRun:

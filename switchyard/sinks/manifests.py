@@ -11,6 +11,7 @@ through the driver, never document contents.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def write_manifests(documents: DataFrame, root: str) -> list[str]:
         name = folder.getName()
         if not status.isDirectory() or not name.startswith("location="):
             continue
-        location = jvm.org.apache.hadoop.fs.Path.unescapePathName(name[len("location="):])
+        location = unquote(name[len("location="):])
         parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
         parts = [p for p in parts if fs.getFileStatus(p).getLen() > 0] or parts
         if not parts:

@@ -125,7 +125,7 @@ def landing_day_listing(files: DataFrame, base: str, days, tenant: str | None =
     prefix = base.rstrip("/") + "/org_id="
     layout = "^" + re.escape(prefix) + r"\d+/year=(\d{4})/month=(\d{2})/day=(\d{2})/[^/]+\.(?i:json)$"
     folder_day = F.try_to_date(
-        F.concat_ws("-", *[F.regexp_extract(F.col("path"), layout, i) for i in (1, 2, 3)]), F.lit("yyyy-MM-dd")
+        F.concat_ws("-", *[F.regexp_extract(F.col("path"), layout, i) for i in (1, 2, 3)]), "yyyy-MM-dd"
     )
     listed = files.where(
         F.col("path").startswith(prefix)
@@ -151,17 +151,21 @@ def scan_landing_day(files: DataFrame, base: str, day, tenant: str | None = None
     return docs.select(*cols)
 
 
-def scan_landing_file(files: DataFrame, paths: list[str], keep_doc: bool = False) -> DataFrame:
+def scan_landing_file(files: DataFrame, paths: list[str] | DataFrame, keep_doc: bool = False) -> DataFrame:
     """Read named landed files with their tenant; any bad path fails the job.
 
-    A path fails when it is not listed, lies outside an ``org_id=N`` folder,
-    or does not read.  The path list is an argument, so it is bounded and
-    broadcast; the check runs as ``raise_error`` inside the plan, so nothing
-    is returned when any path fails.
+    ``paths`` is a list of keys (broadcast, as it is an argument) or a
+    DataFrame with a ``path`` column (joined on the key).  A path fails when
+    it is not listed, lies outside an ``org_id=N`` folder, or does not read;
+    the check runs as ``raise_error`` inside the plan, so nothing is
+    returned when any path fails.
     """
     spark = files.sparkSession
-    wanted = spark.createDataFrame([(p,) for p in paths], "path string")
-    found = F.broadcast(wanted).join(files.select("path", "content"), "path", "left")
+    if isinstance(paths, DataFrame):
+        wanted = paths.select("path").distinct()
+    else:
+        wanted = F.broadcast(spark.createDataFrame([(p,) for p in paths], "path string"))
+    found = wanted.join(files.select("path", "content"), "path", "left")
     found = found.withColumn("_missing", F.col("content").isNull())
     docs = decode_documents(found, keep_doc=True, extra=("_missing",)).withColumn(
         "organization_id", tenant_from_path(F.col("source_path"))

@@ -81,7 +81,7 @@ def scan_lookup_requests(files: DataFrame, directory: str = "requests/lookups")
         return (
             string_field(r, "$.organization_id").isNotNull()
             & array_field(r, "$.ids").isNotNull()
-            & F.coalesce(day.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(day, F.lit("yyyy-MM-dd")).isNotNull(), F.lit(False))
+            & F.coalesce(day.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(day, "yyyy-MM-dd").isNotNull(), F.lit(False))
         )
 
     checked = docs.select(
