@@ -146,12 +146,48 @@ def parse_contract(path: str, text: str | bytes | None) -> Contract:
         atts_keep=tuple((raw.get("output_atts") or {}).get("technical_col_keep") or ()),
         raw=raw,
     )
-    # Resolve the technical columns once with placeholder inputs so that
-    # reference cycles are reported before any data is read.
-    _TechnicalPlan(contract, {n: F.lit(None) for n in contract.business_names}, "", datetime(1970, 1, 1)).resolve_all()
+    check_references(contract)
     return contract
 
 
+def check_references(contract: Contract) -> None:
+    """Walk technical-column references in resolution order (see
+    :class:`_TechnicalPlan`) and reject cycles before any data is read."""
+    specs = dict(contract.technical)
+    business = set(contract.business_names)
+    raw = contract.raw
+    done: set[str] = set()
+    stack: list[str] = []
+
+    def lookup(name: str) -> None:
+        ref = re.fullmatch(r"([^\[\]]+)\[([^\[\]]+)\]", name)
+        if name in done or name in business:
+            return
+        if ref and isinstance(raw.get(ref.group(1)), dict):
+            return
+        if name in raw and not isinstance(raw[name], (dict, list)):
+            return
+        if name in specs:
+            compute(name)
+
+    def compute(name: str) -> None:
+        if name in done:
+            return
+        if name in stack:
+            raise ContractError(f"{contract.path}: technical columns form a cycle through {name}")
+        stack.append(name)
+        spec = specs[name]
+        if spec.get("calculus_type") in ("concatetation", "field_mapping"):
+            for ref_name in spec.get("columns") or ():
+                if ref_name != NO_APPLY:
+                    lookup(ref_name)
+        stack.pop()
+        done.add(name)
+
+    for name in specs:
+        compute(name)
+
+
 def load_contracts(specs: DataFrame) -> list[tuple[str, Contract | ContractError]]:
     """Parse every contract file of a contract table, in path order.
 

@@ -22,6 +22,8 @@ LAST_DAY = date(2026, 10, 31)
 SPAN = (FIRST_DAY, LAST_DAY)
 # A landing day with traffic for every tenant, used by the per-day jobs.
 LANDING_DAY = date(2026, 8, 16)
+# A day with delivery files, used by the delivery manifest job.
+DELIVERY_DAY = date(2026, 9, 7)
 # The contract packaged single-contract jobs run.
 CONTRACT_PATH = "contracts/ctl_trx_bva_sac_transcripciones.json"
 # Flows of the packaged manifest jobs.

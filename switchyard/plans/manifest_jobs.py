@@ -11,7 +11,7 @@ from switchyard.operators import groups as g
 from switchyard.operators import manifests as m
 from switchyard.operators import routing as r
 from switchyard.plans import manifests as job
-from switchyard.plans.catalog import DELIVERY_FLOW, ID_LIST_FLOW, LANDING_DAY, NOW, RECORDINGS_FLOW, load
+from switchyard.plans.catalog import DELIVERY_DAY, DELIVERY_FLOW, ID_LIST_FLOW, LANDING_DAY, NOW, RECORDINGS_FLOW, load
 from switchyard.plans.request_jobs import ids_by_tenant
 from switchyard.session import work_path
 from switchyard.sinks.manifests import read_manifests
@@ -114,7 +114,8 @@ def id_list_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivery_items(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = load(spark, data_dir, "feed_files")
-    day_dir = f"{x.DELIVERY_BASE}/year={LANDING_DAY.year:04d}/month={LANDING_DAY.month:02d}/day={LANDING_DAY.day:02d}"
+    day = DELIVERY_DAY
+    day_dir = f"{x.DELIVERY_BASE}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
     records = scan_concatenated_json(feeds, day_dir, require_objects=True)[0]
     pairs = x.delivery_record_pairs(records, load(spark, data_dir, "tenants"))[0]
     return pairs.select(
@@ -127,7 +128,8 @@ def delivery_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcript-event manifests from the landing day's delivery files."""
     flows, endpoints, tenants = _config(spark, data_dir)
     picked = m.select_flows(flows, [DELIVERY_FLOW], feeds=("transcript_event",))
-    return _summary(spark, job.build_manifests(_delivery_items(spark, data_dir), picked, endpoints, tenants, DAY))
+    items = _delivery_items(spark, data_dir)
+    return _summary(spark, job.build_manifests(items, picked, endpoints, tenants, DELIVERY_DAY.isoformat()))
 
 
 def _recordings_run(spark: SparkSession, data_dir: str) -> job.ManifestRun:
