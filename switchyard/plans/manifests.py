@@ -61,7 +61,7 @@ def build_manifests(
     tenant_ids = items.select("organization_id", "id", "id2")
     failed = failed_tenant_report(split, tenant_ids)
     located = with_locations(assemble_manifests(fanned, stages, split, failed, day), strict=strict_locations)
-    manifests = located.where(~F.col("collision")).drop("collision")
+    manifests = (located if strict_locations else located.where(~F.col("collision"))).drop("collision")
     collisions = located.where(F.col("collision")).select("tag", "caso_uso_nombre", "organization_id", "location")
     index = manifest_index(manifests, failed)
     return ManifestRun(

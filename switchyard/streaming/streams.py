@@ -25,7 +25,8 @@ def object_stream(
     """A stream of landed objects (``path, modified_at, length, content``).
 
     With ``table``, reads the Parquet archive files of that table below
-    ``archive_dir`` as they appear; without it, reads raw objects below
+    ``archive_dir`` (``<table>.parquet`` and later ``<table>-<n>.parquet``
+    files) as they appear; without it, reads raw objects below
     ``archive_dir`` with the ``binaryFile`` source.
     """
     if table is None:
@@ -36,7 +37,7 @@ def object_stream(
         return raw.select(
             F.col("path"), F.col("modificationTime").alias("modified_at"), F.col("length"), F.col("content")
         )
-    reader = spark.readStream.schema(OBJECT_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(OBJECT_SCHEMA).option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(archive_dir)
