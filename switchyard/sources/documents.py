@@ -78,7 +78,7 @@ def decode_documents(files: DataFrame, keep_doc: bool = True, extra: tuple[str,
         .when(F.col("text").isNull(), F.lit("not_utf8"))
         .when(F.col("_doc").isNull() | ~F.coalesce(single, F.lit(False)), F.lit("invalid_json")),
     )
-    cols = [*extra, F.col("source_path"), F.when(~F.col("_empty"), F.col("text")).alias("text"), F.col("error")]
+    cols = [*extra, F.col("source_path"), F.col("text"), F.col("error")]
     if keep_doc:
         cols.append(F.when(F.col("error").isNull(), F.col("_doc")).alias("doc"))
     return parsed.select(*cols)
