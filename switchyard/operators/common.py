@@ -6,21 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Configuration tables (flows, endpoints, tenants, queues) are broadcast
-# only while they stay below this many rows; beyond it the planner chooses.
+# only while their estimated size stays below this many bytes (or, when no
+# estimate exists, this many rows); beyond it the planner chooses.
+DIMENSION_BYTE_LIMIT = 64 * 1024 * 1024
 DIMENSION_ROW_LIMIT = 1_000_000
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 ITEM_TYPE = "struct<id_kind:string,id:string,id2:string>"
 PAIR_TYPE = "struct<id:string,id2:string>"
 
 
-def dimension(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (file sizes for scans)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def dimension(df: DataFrame, byte_limit: int = DIMENSION_BYTE_LIMIT, row_limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Broadcast a configuration table after checking its size.
 
-    The row count is taken on the (small) table itself; a table that has
-    outgrown ``limit`` is joined the ordinary way (sort-merge or, with
-    adaptive execution, a runtime broadcast when it turns out small).
+    The check uses the optimizer's estimate (no job runs); only when no
+    estimate exists is a bounded row count taken.  A table that has outgrown
+    the limit is joined the ordinary way (sort-merge, or a runtime broadcast
+    chosen by adaptive execution when it turns out small).
     """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    size = estimated_bytes(df)
+    if size >= _UNKNOWN_SIZE:
+        small = df.limit(row_limit + 1).count() <= row_limit
+    else:
+        small = size <= byte_limit
+    return F.broadcast(df) if small else df
 
 
 def empty_array(element_type: str) -> Column:

@@ -276,7 +276,7 @@ def _cast_one(c: ColumnSpec) -> tuple[Column, Column]:
     return typed, present & typed.isNull()
 
 
-def cast_columns(docs: DataFrame, contract: Contract) -> DataFrame:
+def cast_columns(docs: DataFrame, contract: Contract, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed contract columns plus ``_error``: why the record fails, else null.
 
     A record fails when its document is not a JSON object or any sourced
@@ -285,7 +285,7 @@ def cast_columns(docs: DataFrame, contract: Contract) -> DataFrame:
     (UTC when there is no offset); json keeps compact text in key order.
     """
     src = with_source_values(docs, contract)
-    cols = [F.col("source_path")]
+    cols = [*[F.col(n) for n in extra], F.col("source_path")]
     error = F.when(~is_object(F.col("doc")), F.lit("document is not a JSON object"))
     for c in contract.columns:
         if c.source_column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -53,14 +55,12 @@ class IngestResult:
         )
 
 
-def prepare(files: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
-    """``(listing, rows)``: read outcome per listed file, and typed, ruled rows
-    of readable files with ``_error`` set where a record fails its contract."""
+def prepare(files: DataFrame, contract: Contract) -> DataFrame:
+    """Every listed source file with its read outcome (``error``) and, for
+    readable files, typed and ruled columns with ``_error`` set where the
+    record fails its contract."""
     docs = scan_json_documents(files, contract.source_dir, keep_doc=True)
-    listing = docs.select("source_path", "error")
-    readable = docs.where(F.col("error").isNull())
-    typed = cast_columns(readable, contract)
-    return listing, apply_rules(typed, contract)
+    return apply_rules(cast_columns(docs, contract, extra=("error",)), contract)
 
 
 def ingest_contract(
@@ -78,31 +78,29 @@ def ingest_contract(
     take conversation ids before deduplication, keep the best row per
     record key, add lineage columns, and append the core and attribute
     tables partitioned by the contract's columns and the processing date.
-    One aggregate decides whether the contract fails before anything is
-    written; the typed rows are persisted so the source is parsed once.
+    One aggregate counts the files and decides whether the contract fails
+    before anything is written; the typed rows are persisted so the source
+    is parsed once.
     """
-    spark = files.sparkSession
-    listing, rows = prepare(files, contract)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepare(files, contract).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = listing.agg(
-            F.count_if(F.col("error").isNull()).alias("read"),
-            F.count_if(F.col("error").isNotNull()).alias("skipped"),
+        readable = F.col("error").isNull()
+        stats = rows.agg(
+            F.count_if(readable).alias("read"),
+            F.count_if(~readable).alias("skipped"),
+            F.min(F.when(readable & F.col("_error").isNotNull(),
+                         F.concat(F.col("source_path"), F.lit(": "), F.col("_error")))).alias("why"),
         ).first()
-        failure = rows.where(F.col("_error").isNotNull()).select(
-            F.concat(F.col("source_path"), F.lit(": "), F.col("_error")).alias("why")
-        ).orderBy("why").limit(1).collect()
-        if failure:
-            raise ContractError(f"contract {contract.path} failed: {failure[0]['why']}")
-        clean = rows.drop("_error")
+        if stats["why"] is not None:
+            raise ContractError(f"contract {contract.path} failed: {stats['why']}")
+        clean = rows.where(readable).drop("error", "_error")
         ids = conversation_ids(clean, contract)
         id_count = ids.count()
         kept = dedup_keep_best(clean, contract)
         tech = add_technical_columns(kept, contract, run_id, now)
         core = core_output(tech, contract)
-        observed = Observation(f"core-{run_id}-{contract.name}")
-        core_rows = 0
         if core_path is not None:
+            observed = Observation(f"core-{uuid.uuid4().hex}")
             write_partitioned_parquet(core.observe(observed, F.count(F.lit(1)).alias("rows")), core_path,
                                       contract.partition_by, now)
             core_rows = int(observed.get.get("rows", 0))
@@ -114,8 +112,8 @@ def ingest_contract(
         return IngestResult(
             contract_path=contract.path,
             status="ok",
-            files_read=int(counts["read"]),
-            files_skipped=int(counts["skipped"]),
+            files_read=int(stats["read"]),
+            files_skipped=int(stats["skipped"]),
             conversation_ids=id_count,
             core_rows=core_rows,
             attribute_rows=core_rows * len(contract.columns),
@@ -133,6 +131,7 @@ def ingest_contracts(
     run_id: str,
     now: datetime,
     output_root: str | None = None,
+    parallelism: int = 4,
 ) -> tuple[DataFrame, DataFrame, list[IngestResult]]:
     """Ingest every contract in path order, isolating failures.
 
@@ -143,19 +142,25 @@ def ingest_contracts(
     ``<output_root>/<output prefix>`` when a root is given.
     """
     spark = files.sparkSession
-    results: list[IngestResult] = []
-    for path, parsed in load_contracts(specs):
+
+    def run(item: tuple[str, Contract | ContractError]) -> IngestResult:
+        path, parsed = item
         if isinstance(parsed, ContractError):
-            results.append(IngestResult(contract_path=path, status="failed", error=str(parsed)))
-            continue
+            return IngestResult(contract_path=path, status="failed", error=str(parsed))
         core_path = atts_path = None
         if output_root is not None:
             core_path = _output_path(output_root, parsed.raw.get("output_core") or {}, "core")
             atts_path = _output_path(output_root, parsed.raw.get("output_atts") or {}, "atts")
         try:
-            results.append(ingest_contract(files, parsed, run_id, now, core_path, atts_path))
+            return ingest_contract(files, parsed, run_id, now, core_path, atts_path)
         except ContractError as exc:
-            results.append(IngestResult(contract_path=path, status="failed", error=str(exc), contract=parsed))
+            return IngestResult(contract_path=path, status="failed", error=str(exc), contract=parsed)
+
+    # Contracts are independent Spark jobs; submitting them from a few
+    # threads lets small contracts share the cluster instead of queueing.
+    contracts = load_contracts(specs)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(contracts)))) as pool:
+        results = list(pool.map(run, contracts))
     ids = union_tenant_ids(spark, [r.ids for r in results if r.ids is not None])
     audit = spark.createDataFrame([r.audit_row() for r in results], AUDIT_SCHEMA)
     return ids, audit, results

@@ -18,6 +18,7 @@ from switchyard.operators.manifests import (
     split_servable_tenants,
     with_locations,
 )
+from switchyard.session import work_path
 from switchyard.sinks.manifests import write_manifests
 
 MANIFEST_SUMMARY_COLUMNS = ["location", "tag", "organization_id", "date", "id_count", "stages", "failed_count"]
@@ -70,7 +71,17 @@ def build_manifests(
 
 
 def write_run(run: ManifestRun, output_root: str) -> ManifestRun:
-    """Write every manifest document to its location under ``output_root``."""
+    """Write every manifest document to its location under ``output_root``.
+
+    The assembled manifests are first written once as a Parquet table under
+    the checkpoint folder; documents, index and summaries are then read from
+    that table, so the aggregation never runs twice and the lineage is cut.
+    """
+    spark = run.manifests.sparkSession
+    staged_path = work_path(spark, "manifest-runs")
+    run.manifests.write.parquet(staged_path)
+    run.manifests = spark.read.parquet(staged_path)
+    run.index = manifest_index(run.manifests, run.failed)
     run.written = write_manifests(run.manifests.select("location", "document"), output_root)
     return run
 
