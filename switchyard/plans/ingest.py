@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -70,6 +72,7 @@ def ingest_contract(
     now: datetime,
     core_path: str | None = None,
     attributes_path: str | None = None,
+    write_lock=None,
 ) -> IngestResult:
     """Ingest one contract; raises :class:`ContractError` on bad data.
 
@@ -99,16 +102,19 @@ def ingest_contract(
         kept = dedup_keep_best(clean, contract)
         tech = add_technical_columns(kept, contract, run_id, now)
         core = core_output(tech, contract)
-        if core_path is not None:
-            observed = Observation(f"core-{uuid.uuid4().hex}")
-            write_partitioned_parquet(core.observe(observed, F.count(F.lit(1)).alias("rows")), core_path,
-                                      contract.partition_by, now)
-            core_rows = int(observed.get.get("rows", 0))
-        else:
-            core_rows = core.count()
-        if attributes_path is not None and core_rows > 0:
-            write_partitioned_parquet(eav_output(tech, contract), attributes_path, contract.partition_by, now,
-                                      row_count=core_rows * len(contract.columns))
+        # Appends into one folder must not overlap: Spark's committer keeps
+        # its scratch files in the target folder.
+        with write_lock or nullcontext():
+            if core_path is not None:
+                observed = Observation(f"core-{uuid.uuid4().hex}")
+                write_partitioned_parquet(core.observe(observed, F.count(F.lit(1)).alias("rows")), core_path,
+                                          contract.partition_by, now)
+                core_rows = int(observed.get.get("rows", 0))
+            else:
+                core_rows = core.count()
+            if attributes_path is not None and core_rows > 0:
+                write_partitioned_parquet(eav_output(tech, contract), attributes_path, contract.partition_by, now,
+                                          row_count=core_rows * len(contract.columns))
         return IngestResult(
             contract_path=contract.path,
             status="ok",
@@ -142,6 +148,7 @@ def ingest_contracts(
     ``<output_root>/<output prefix>`` when a root is given.
     """
     spark = files.sparkSession
+    write_lock = threading.Lock()
 
     def run(item: tuple[str, Contract | ContractError]) -> IngestResult:
         path, parsed = item
@@ -152,7 +159,7 @@ def ingest_contracts(
             core_path = _output_path(output_root, parsed.raw.get("output_core") or {}, "core")
             atts_path = _output_path(output_root, parsed.raw.get("output_atts") or {}, "atts")
         try:
-            return ingest_contract(files, parsed, run_id, now, core_path, atts_path)
+            return ingest_contract(files, parsed, run_id, now, core_path, atts_path, write_lock)
         except ContractError as exc:
             return IngestResult(contract_path=path, status="failed", error=str(exc), contract=parsed)
 
