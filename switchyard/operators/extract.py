@@ -336,8 +336,10 @@ def resolve_event_ids(files: DataFrame, requested: DataFrame, base: str = EVENTS
     """Look requested ``(organization_id, event_id)`` up as event files.
 
     One row per request: ``ok`` with both ids, ``incomplete`` with what was
-    found, or ``missing`` when the file is absent or unreadable.  The join
-    is on the object key, so only requested files are decoded.
+    found, or ``missing`` when the file is absent or unreadable.  Requests
+    are joined to the listing on the object key; a request set that passes
+    the size check is broadcast, so the listing (with contents) is streamed,
+    never shuffled, and only requested files are decoded.
     """
     keyed = requested.select(
         "organization_id",
@@ -348,10 +350,10 @@ def resolve_event_ids(files: DataFrame, requested: DataFrame, base: str = EVENTS
         ).alias("path"),
     )
     listed = files.where(under_directory(F.col("path"), base)).select("path", "content")
-    found = keyed.join(listed, "path", "left")
+    found = listed.join(dimension(keyed), "path", "inner")
     docs = decode_documents(found, keep_doc=True, extra=("organization_id", "event_id"))
     conversation, communication = event_session_pair(F.col("doc"))
-    return docs.select(
+    resolved = docs.select(
         "organization_id",
         "event_id",
         F.when(F.col("doc").isNull(), F.lit("missing"))
@@ -360,6 +362,11 @@ def resolve_event_ids(files: DataFrame, requested: DataFrame, base: str = EVENTS
         conversation.alias("conversation_id"),
         communication.alias("communication_id"),
     )
+    absent = keyed.join(found.select("path"), "path", "left_anti").select(
+        "organization_id", "event_id", F.lit("missing").alias("status"),
+        F.lit(None).cast("string").alias("conversation_id"), F.lit(None).cast("string").alias("communication_id"),
+    )
+    return resolved.unionByName(absent)
 
 
 # --------------------------------------------------------------------------
@@ -464,7 +471,7 @@ def requested_landing_docs(files: DataFrame, requests: DataFrame, base: str = DE
     """
     from switchyard.functions.paths import date_from_path
 
-    days = requests.select("organization_id", "date").distinct()
+    days = dimension(requests.select("organization_id", "date").distinct())
     listed = files.where(
         F.col("path").startswith(base.rstrip("/") + "/org_id=")
         & F.col("path").rlike(r"/org_id=\d+/year=\d+/month=\d+/day=\d+/[^/]+\.(?i:json)$")

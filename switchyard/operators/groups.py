@@ -45,6 +45,21 @@ def clean_id_rows(rows: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     )
 
 
+def rejected_pair_files(rows: DataFrame) -> DataFrame:
+    """Pairs exports whose rows lack a ``communicationId`` column.
+
+    An absent column reads as null (a present, empty value is ``''``), so a
+    pairs file with a null communication id has no such column and is
+    rejected whole rather than having every row skipped.
+    """
+    is_pairs = F.lower(F.substring_index(F.col("source_path"), "/", -1)).like(PAIRS_LIKE)
+    return (
+        rows.where(is_pairs & F.col("communication_id").isNull())
+        .select("source_path", F.lit("missing communicationId column").alias("reason"))
+        .distinct()
+    )
+
+
 def skipped_per_file(cleaned: DataFrame) -> DataFrame:
     """``source_path, rows, skipped`` counts of cleaned CSV rows."""
     return cleaned.groupBy("source_path").agg(
@@ -52,9 +67,12 @@ def skipped_per_file(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def csv_export_ids(cleaned: DataFrame) -> DataFrame:
+def csv_export_ids(cleaned: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Distinct ``(organization_id, id_kind, id, id2)`` of valid rows:
-    pairs files give transcript sessions, recordings files give recordings."""
+    pairs files give transcript sessions, recordings files give recordings.
+    Rows of ``rejected`` files (see :func:`rejected_pair_files`) are left out."""
+    if rejected is not None:
+        cleaned = cleaned.join(rejected.select("source_path"), "source_path", "left_anti")
     name = F.lower(F.substring_index(F.col("source_path"), "/", -1))
     kind = F.when(name.like(PAIRS_LIKE), F.lit("transcript_session")).when(
         name.like(RECORDINGS_LIKE), F.lit("recording")

@@ -144,7 +144,9 @@ def _recordings_run(spark: SparkSession, data_dir: str) -> job.ManifestRun:
         "organization_id", F.lit("recording").alias("id_kind"), F.col("conversacion_id").alias("id"),
         F.lit(None).cast("string").alias("id2"), *m.GROUP_COLUMNS,
     )
-    return job.build_manifests(items, picked, endpoints, tenants, DAY)
+    run = job.build_manifests(items, picked, endpoints, tenants, DAY)
+    run.checks["destinations"] = g.check_group_destinations(grouped)
+    return run
 
 
 def recordings_by_date_manifests(spark: SparkSession, data_dir: str) -> DataFrame:

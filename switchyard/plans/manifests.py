@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class ManifestRun:
     split: DataFrame
     stages: DataFrame
     written: list[str] | None = None
+    checks: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def build_manifests(

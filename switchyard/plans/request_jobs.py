@@ -49,7 +49,8 @@ def clean_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean per-tenant ids of pair and recording exports."""
-    return g.csv_export_ids(clean_id_rows(spark, data_dir))
+    rows = _pair_and_recording_rows(spark, data_dir)
+    return g.csv_export_ids(g.clean_id_rows(rows), g.rejected_pair_files(rows))
 
 
 def _use_case_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def object_files(spark: SparkSession, root: str, *globs: str) -> DataFrame:
     ``globs`` are directory patterns relative to ``root`` (for example
     ``landing/conversations_details/org_id=*/year=2026/month=08/day=25``), so
     partition folders are pruned by the listing itself.  ``path`` is returned
-    relative to ``root`` so it matches object keys.
+    relative to ``root`` so it matches object keys.  The ``binaryFile``
+    source yields no row for an empty object, so empty objects are not
+    counted as skipped when reading a bucket this way.
     """
     root = root.rstrip("/")
     targets = [f"{root}/{g.strip('/')}" for g in globs] or [root]

@@ -149,3 +149,24 @@ def test_csv_exports(spark):
     got, rejected = scan_csv_ids(files)
     assert got.count() == 4
     assert [r["source_path"] for r in rejected.collect()] == ["requests/csv/bad_1.csv"]
+
+
+def test_object_files_lists_a_folder(spark, tmp_dir):
+    import os
+
+    from switchyard.sources import object_files
+
+    root = os.path.join(tmp_dir, "bucket")
+    day = os.path.join(root, "landing", "conversations_details", "org_id=1", "year=2026", "month=08", "day=16")
+    os.makedirs(day)
+    with open(os.path.join(day, "a.json"), "w") as fh:
+        fh.write('{"endpoint": [{"conversationId": "c1"}]}')
+    with open(os.path.join(day, "b.json"), "w") as fh:
+        fh.write("")
+    files = object_files(spark, root, "landing/conversations_details/org_id=*/year=2026/month=08/day=16")
+    paths = sorted(r["path"] for r in files.select("path").collect())
+    # Spark's binaryFile source lists no row for an empty object.
+    assert paths == ["landing/conversations_details/org_id=1/year=2026/month=08/day=16/a.json"]
+    from switchyard.operators.extract import landing_day_ids
+
+    assert [tuple(r) for r in landing_day_ids(files, "2026-08-16").collect()] == [("org-1", "conversation", "c1", None)]
