@@ -147,7 +147,6 @@ def stream_unit_lists(
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         items = x.unit_list_ids(batch, keep=("organization_id", "date"))
-        items = items.persist()
         if manifests_root is not None and unit_flows:
             latest = items.agg(F.max("date")).first()[0]
             if latest is not None:

@@ -59,6 +59,7 @@ SPEC = {
 }
 
 
+# Made-up transcription records (names, chat turns, ids) for the test.
 def contract(**changes):
     spec = json.loads(json.dumps(SPEC))
     spec.update(changes)

@@ -14,6 +14,8 @@ DETAILS = "landing/conversations_details/org_id={n}/year=2026/month=08/day=16/{n
 UNITS = "landing/management_units/org_id={n}/year=2026/month=08/day=16/{name}.json"
 
 
+# Made-up landing documents, event files and delivery records for the test,
+# with junk elements and malformed files on purpose.
 def conv(cid, surveys=None, participants=None):
     out = {"conversationId": cid}
     if surveys is not None:

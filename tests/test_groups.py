@@ -5,6 +5,7 @@ from __future__ import annotations
 from switchyard.operators import groups as g
 
 
+# Made-up CSV export rows for the test.
 def rows(spark, data):
     schema = ("source_path string, row_number bigint, conversation_id string, organizacion string, "
               "caso_uso_nombre string, bucket_nombre string, prefix_nombre string")

@@ -12,6 +12,7 @@ from switchyard.plans import manifests as job
 from switchyard.sinks.manifests import read_manifests, write_manifests
 
 
+# Made-up flows, endpoints, tenants and ids for the test.
 @pytest.fixture
 def config(spark):
     flows = spark.createDataFrame(

@@ -20,6 +20,8 @@ from switchyard.sources.requests import parse_csv_export
 from tests.conftest import listing
 
 
+# Objects below are made up for the test; several are deliberately corrupted
+# (empty, Latin-1, truncated or with repeated keys).
 def test_quarantine_reasons_and_listing_rule(spark):
     files = listing(spark, {
         "p/a.json": '{"a": 1}',

@@ -13,6 +13,7 @@ from switchyard.streaming import streams as s
 from tests.conftest import listing
 
 
+# Made-up delivery and event files for the test, one malformed on purpose.
 def archive(folder: str, name: str, objects: dict[str, str]) -> None:
     table = pa.table({
         "path": list(objects),
