@@ -392,7 +392,7 @@ def _literal_text(value: Any) -> Column:
     if isinstance(value, str):
         return F.lit(value)
     if isinstance(value, bool):
-        return F.lit("True" if value else "False")
+        return F.lit("true" if value else "false")
     return F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 

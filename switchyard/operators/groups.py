@@ -153,13 +153,17 @@ def check_group_destinations(marked: DataFrame) -> DataFrame:
     them as ``bucket/prefix`` sorted and joined by `` | ``.  Empty means valid.
     """
     kept = marked.where(~F.col("displaced"))
-    dest = F.concat(F.coalesce(F.col("bucket_nombre"), F.lit("")), F.lit("/"), F.coalesce(F.col("prefix_nombre"), F.lit("")))
-    grouped = kept.groupBy("organization_id", "caso_uso_nombre").agg(F.collect_set(dest).alias("_pairs"))
+    dest = F.struct(F.col("bucket_nombre"), F.col("prefix_nombre"))
+    grouped = kept.groupBy("organization_id", "caso_uso_nombre").agg(F.sort_array(F.collect_set(dest)).alias("_pairs"))
+    text = F.transform(
+        F.col("_pairs"),
+        lambda p: F.concat(F.coalesce(p["bucket_nombre"], F.lit("")), F.lit("/"), F.coalesce(p["prefix_nombre"], F.lit(""))),
+    )
     return grouped.where(F.size("_pairs") > 1).select(
         "organization_id",
         "caso_uso_nombre",
         F.size("_pairs").cast("bigint").alias("destinations"),
-        F.array_join(F.sort_array("_pairs"), " | ").alias("pairs"),
+        F.array_join(text, " | ").alias("pairs"),
     )
 
 

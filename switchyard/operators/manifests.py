@@ -288,7 +288,9 @@ def assemble_manifests(
         F.lit(day).alias("date"),
         F.size("ids").cast("bigint").alias("id_count"),
         "ids",
-        F.coalesce(F.transform(F.col("_stages"), lambda s: s["stage"]), F.array().cast("array<string>")).alias("stages"),
+        F.coalesce(F.sort_array(F.transform(F.col("_stages"), lambda s: s["stage"])), F.array().cast("array<string>")).alias(
+            "stages"
+        ),
         F.coalesce(F.col("failed_count"), F.lit(0)).cast("bigint").alias("failed_count"),
         "bucket_nombre",
         "prefix_nombre",

@@ -144,9 +144,11 @@ def parse_csv_export(path: str, content: bytes) -> list[dict]:
     position = {name: i for i, name in reversed(list(enumerate(header)))}
     id_col = position.get("conversationId", position.get("conversacion_id"))
     rows = []
-    for number, record in enumerate(reader, start=1):
+    number = 0
+    for record in reader:
         if not record:
             continue
+        number += 1
         if id_col is None or "Organizacion" not in position:
             return [{"source_path": path, "error": "missing id or Organizacion column"}]
 
