@@ -26,6 +26,25 @@ FROM call_segments s JOIN queues q
   ON lower(s.cola_atencion_id) = lower(q.cola_id) AND q.grabacion_estado = '1'
 """
 
+FIRST_ELIGIBLE_QUEUE_SQL = f"""
+SELECT conversacion_id, conversaciones_fecha_inicio, cola_nombre, caso_uso_nombre, bucket_nombre, prefix_nombre,
+       organizacion_id
+FROM (
+  SELECT lower(conversacion_id) AS conversacion_id, conversaciones_fecha_inicio, cola_nombre, caso_uso_nombre,
+         bucket_nombre, prefix_nombre, organizacion_id,
+         row_number() OVER (PARTITION BY lower(conversacion_id)
+                            ORDER BY conversaciones_fecha_inicio ASC NULLS LAST,
+                                     caso_uso_nombre ASC NULLS LAST, cola_nombre ASC NULLS LAST) AS rn
+  FROM ({JOIN_SEGMENTS_QUEUES_SQL}))
+WHERE rn = 1
+"""
+
+JOIN_SESSIONS_FIRST_QUEUE_SQL = f"""
+SELECT lower(s.conversacion_id) AS conversacion_id, s.cliente_prefijo, s.operacion_prefijo, f.cola_nombre,
+       f.caso_uso_nombre, f.bucket_nombre, f.prefix_nombre, f.organizacion_id
+FROM ({FILTER_RECORDED_SESSIONS_SQL}) s JOIN ({FIRST_ELIGIBLE_QUEUE_SQL}) f ON lower(s.conversacion_id) = f.conversacion_id
+"""
+
 ROUTED_ROWS_SQL = f"""
 WITH joined AS ({JOIN_SEGMENTS_QUEUES_SQL}),
 ranked AS (

@@ -36,6 +36,9 @@ def same_rows(spark_rows, duck):
 CASES = [
     (routing_jobs.filter_recorded_sessions, routing_jobs.FILTER_RECORDED_SESSIONS_SQL),
     (routing_jobs.join_segments_queues, routing_jobs.JOIN_SEGMENTS_QUEUES_SQL),
+    (routing_jobs.first_eligible_queue, routing_jobs.FIRST_ELIGIBLE_QUEUE_SQL),
+    (routing_jobs.join_sessions_first_queue, routing_jobs.JOIN_SESSIONS_FIRST_QUEUE_SQL),
+    (function_jobs.date_from_path, function_jobs.DATE_FROM_PATH_SQL),
     (routing_jobs.route_recorded_conversations, routing_jobs.ROUTED_ROWS_SQL),
     (routing_jobs.distinct_routed_rows, routing_jobs.ROUTED_ROWS_SQL),
     (function_jobs.concat_hash, function_jobs.CONCAT_HASH_SQL),
