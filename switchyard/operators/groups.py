@@ -115,11 +115,15 @@ def first_group_wins(rows: DataFrame, order: tuple[str, ...] = ("source_path", "
     """Mark rows displaced from their id's first use case within a tenant.
 
     Adds ``winning_caso_uso`` (the use case of the id's first row by
-    ``order``) and ``displaced`` (true when the row names another one).
+    ``order``) and ``displaced`` (true when the row names another one).  The
+    winner is an aggregate (``min_by``), so a hot id is reduced map-side
+    before the shuffle, and joined back on (tenant, id), which adaptive
+    execution splits when one id is skewed.
     """
-    w = Window.partitionBy("organization_id", "conversacion_id").orderBy(*[F.col(c).asc() for c in order])
-    first = F.first("caso_uso_nombre").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return rows.withColumn("winning_caso_uso", first).withColumn(
+    key = ["organization_id", "conversacion_id"]
+    rank = F.struct(*[F.col(c) for c in order])
+    winners = rows.groupBy(*key).agg(F.min_by("caso_uso_nombre", rank).alias("winning_caso_uso"))
+    return rows.join(winners, key, "inner").withColumn(
         "displaced", F.col("caso_uso_nombre") != F.col("winning_caso_uso")
     )
 
