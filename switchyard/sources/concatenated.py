@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.sources.documents import under_directory
+from switchyard.sources.documents import spread, under_directory
 
 RECORD_SCHEMA = "source_path string, ordinal bigint, json string, error string"
 _ARROW_SCHEMA = pa.schema(
@@ -94,7 +94,7 @@ def split_delivery_files(files: DataFrame, directory: str = "feeds/firehose", re
     ``require_objects`` a file holding any non-object record is rejected
     whole, decided inside the same pass so no shuffle is needed.
     """
-    listed = files.where(under_directory(F.col("path"), directory)).select("path", "content")
+    listed = spread(files.where(under_directory(F.col("path"), directory)).select("path", "content"))
     return listed.mapInArrow(_splitter(require_objects), RECORD_SCHEMA)
 
 

@@ -46,6 +46,22 @@ def object_files(spark: SparkSession, root: str, *globs: str) -> DataFrame:
     )
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread an under-partitioned listing over all cores before parsing.
+
+    Archive tables of small objects can arrive as a single Parquet row group,
+    which Spark reads as one task; parsing would then run on one core.  Only
+    when a listing has fewer partitions than the cluster has cores is it
+    redistributed (round-robin, after the key filters); large listings
+    already span many partitions and are left alone, so no raw bytes are
+    shuffled at scale.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def under_directory(path: Column, directory: str) -> Column:
     """True for keys strictly inside ``directory`` (so ``P2/`` is not under ``P``)."""
     return path.startswith(directory.rstrip("/") + "/")
@@ -63,6 +79,7 @@ def decode_documents(files: DataFrame, keep_doc: bool = True, extra: tuple[str,
     stays in the JVM: ``try_parse_json`` rejects repeated keys, and wrapping
     the text in brackets makes ``json_array_length`` reject trailing content.
     """
+    files = spread(files)
     content = F.col("content")
     decoded = F.try_validate_utf8(content.cast("string"))
     text = F.when(decoded.startswith(BOM), F.substring(decoded, 2, 1 << 30)).otherwise(decoded)

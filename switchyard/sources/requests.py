@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.jsonvalues import array_field, field, is_object, json_kind, nonempty_string, string_field
-from switchyard.sources.documents import scan_json_documents, under_directory
+from switchyard.sources.documents import scan_json_documents, spread, under_directory
 
 
 def _as_list(doc: Column, wrapper: str | None) -> Column:
@@ -174,7 +174,7 @@ def _csv_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def split_csv_exports(files: DataFrame, directory: str = "requests/csv", name_like: str = "%.csv") -> DataFrame:
     listed = files.where(under_directory(F.col("path"), directory) & F.lower(F.col("path")).like(name_like))
-    return listed.select("path", "content").mapInArrow(_csv_batches, CSV_SCHEMA)
+    return spread(listed.select("path", "content")).mapInArrow(_csv_batches, CSV_SCHEMA)
 
 
 def scan_csv_ids(
