@@ -47,4 +47,5 @@ def stream_contract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     output, checkpoint = _paths(spark, "ingest")
     stream = s.object_stream(spark, data_dir, "transcript_files")
-    return s.stream_contract_ingest(stream, _contract(spark, data_dir), RUN_ID, NOW, output, checkpoint)
+    best = s.stream_contract_ingest(stream, _contract(spark, data_dir), RUN_ID, NOW, output, checkpoint)
+    return best.select("interaccion_id", "conversacion_id", "interaccion_fecha_fin", "consumidor_nombre", "source_file")

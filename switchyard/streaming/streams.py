@@ -172,9 +172,8 @@ def stream_contract_ingest(
     Each micro-batch is ingested like the batch job (deduplicated within
     the batch) into ``output/core`` and ``output/attributes`` and its
     conversation ids into ``output/ids``, all keyed by batch id.  Returns the
-    accumulated core rows reduced once more by the keep-best rule:
-    ``interaccion_id, conversacion_id, interaccion_fecha_fin,
-    consumidor_nombre, source_file``.
+    accumulated core rows reduced once more by the keep-best rule, with
+    ``source_file``, the base name of the winning row's file.
     """
     from switchyard.plans.ingest import ingest_contract
 
@@ -193,14 +192,8 @@ def stream_contract_ingest(
         return result.ids
 
     _run(files, _batch_writer(ids_dir, per_batch), checkpoint)
-    accumulated = _read(spark, core_dir, "interaccion_id string")
-    if "source_path" not in accumulated.columns:
-        return spark.createDataFrame(
-            [], "interaccion_id string, conversacion_id string, interaccion_fecha_fin timestamp, "
-            "consumidor_nombre string, source_file string"
-        )
-    best = c.dedup_keep_best(accumulated, contract)
-    return best.select(
-        "interaccion_id", "conversacion_id", "interaccion_fecha_fin", "consumidor_nombre",
-        F.substring_index(F.col("source_path"), "/", -1).alias("source_file"),
-    )
+    accumulated = _read(spark, core_dir, "source_path string")
+    if "batch_id" not in accumulated.columns:
+        return accumulated.withColumn("source_file", F.lit(None).cast("string"))
+    best = c.dedup_keep_best(accumulated.drop("batch_id"), contract)
+    return best.withColumn("source_file", F.substring_index(F.col("source_path"), "/", -1)).drop("source_path")

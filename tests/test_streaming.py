@@ -73,3 +73,64 @@ def test_event_stream_equals_batch(spark, tmp_dir):
         rows = sorted(tuple(r) for r in got.collect())
     batch = sorted(tuple(r) for r in x.transcript_event_ids(listing(spark, objects))[0].collect())
     assert rows == batch and len(rows) == 3
+
+
+def test_unit_stream_dates_items_and_writes_manifests(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "archive")
+    os.makedirs(src)
+    units = {"endpoint": [{"id": "u1", "businessUnit": {"id": "b1"}}, {"id": "u2"}, "junk"]}
+    archive(src, "landing_files.parquet", {
+        "landing/management_units/org_id=1/year=2026/month=09/day=27/a.json": json.dumps(units),
+        "landing/management_units/org_id=1/year=2026/month=09/day=28/b.json": json.dumps({"endpoint": [{"id": "u1"}]}),
+        "landing/conversations_details/org_id=1/year=2026/month=09/day=27/c.json": json.dumps({"endpoint": []}),
+    })
+    flows = spark.createDataFrame([("mu", True, "funcionarios", "management_unit"), ("x", True, "t", "survey")],
+                                  "tag string, enabled boolean, domain string, id_kind string")
+    endpoints = spark.createDataFrame([("e", "mu", "init", "POST", "/v2/{mu_id}", "p", "jobId", None, None)],
+                                      "name string, tag string, type string, method string, url string, path string, "
+                                      "result_data string, body_template string, params_template string")
+    tenants = spark.createDataFrame([("org-1", "x1", "org_1", "sae1", "org_id=1/")],
+                                    "organization_id string, external_id string, server_key string, region_id string, "
+                                    "relative_path string")
+    out, ckpt, manifests = (os.path.join(tmp_dir, n) for n in ("out", "ckpt", "manifests"))
+    for _ in range(2):
+        got = s.stream_unit_lists(s.object_stream(spark, src, "landing_files"), flows, endpoints, tenants, out, ckpt,
+                                  manifests)
+        rows = sorted((r["date"].isoformat(), r["id_kind"], r["id"], r["id2"] or "") for r in got.collect())
+    assert rows == [
+        ("2026-09-27", "business_unit", "b1", ""), ("2026-09-27", "management_unit", "u1", ""),
+        ("2026-09-27", "management_unit", "u2", ""), ("2026-09-27", "management_unit_schedule", "u1", "b1"),
+        ("2026-09-28", "management_unit", "u1", ""),
+    ]
+    doc = json.load(open(os.path.join(manifests, "mu", "org-1.json")))
+    assert doc["ids"] == ["u1", "u2"] and "request_init" in doc
+
+
+def test_contract_stream_equals_batch(spark, tmp_dir):
+    from datetime import datetime, timezone
+
+    from switchyard.operators import contracts as c
+    from switchyard.plans.ingest import ingest_contract
+    from tests.test_contracts import SPEC, SRC, record
+
+    k = c.parse_contract("contracts/sample.json", json.dumps(SPEC))
+    now = datetime(2026, 10, 1, 6, tzinfo=timezone.utc)
+    src = os.path.join(tmp_dir, "archive")
+    os.makedirs(src)
+    first = {f"{SRC}/a.json": record("t1", "2026-08-16T15:53:07Z"), f"{SRC}/b.json": record("t2", "2026-08-16T15:53:07Z")}
+    second = {f"{SRC}/c.json": record("t1", "2026-08-17T15:53:07Z", name="Ana")}
+    archive(src, "transcript_files.parquet", first)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+
+    def run():
+        got = s.stream_contract_ingest(s.object_stream(spark, src, "transcript_files", files_per_batch=1), k, "r1", now,
+                                       out, ckpt)
+        return sorted((r["interaccion_id"], r["source_file"]) for r in got.collect())
+
+    assert run() == [("t1", "a.json"), ("t2", "b.json")]
+    archive(src, "transcript_files-0001.parquet", second)
+    assert run() == [("t1", "c.json"), ("t2", "b.json")]
+    assert run() == [("t1", "c.json"), ("t2", "b.json")]
+    batch = ingest_contract(listing(spark, {**first, **second}), k, "r1", now).kept
+    assert sorted((r["interaccion_id"], r["source_path"].rsplit("/", 1)[1]) for r in batch.collect()) == run()
+    assert spark.read.parquet(os.path.join(out, "core")).count() == 3
