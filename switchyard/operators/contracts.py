@@ -603,3 +603,27 @@ def conform_output_types(
         out.append(col.alias(name))
     out += [F.lit(None).cast("string").alias(n) for n in null_strings if n not in rows.columns]
     return rows.select(*out)
+
+
+def attribute_integrity(core: DataFrame, attributes: DataFrame, columns_per_record: int,
+                        key: str = "registro_id") -> DataFrame:
+    """Check that the core and attribute tables describe the same records.
+
+    One row: core and attribute row counts, the attribute rows expected
+    (core rows times contract columns), attribute keys without a core row,
+    core keys without attributes and keys whose attribute count is not the
+    number of contract columns.  All zero differences mean the two tables
+    agree.
+    """
+    per_key = attributes.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    core_keys = core.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    joined = core_keys.join(per_key, key, "full_outer")
+    return joined.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("core_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("attribute_rows"),
+        (F.coalesce(F.sum("_c"), F.lit(0)) * F.lit(columns_per_record)).cast("bigint").alias("expected_attribute_rows"),
+        F.count_if(F.col("_c").isNull()).cast("bigint").alias("orphan_attribute_keys"),
+        F.count_if(F.col("_n").isNull()).cast("bigint").alias("core_keys_without_attributes"),
+        F.count_if(F.col("_n").isNotNull() & F.col("_c").isNotNull() & (F.col("_n") != F.col("_c") * columns_per_record))
+        .cast("bigint").alias("keys_with_wrong_count"),
+    )

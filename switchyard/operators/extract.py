@@ -502,3 +502,33 @@ def lookup_requested_conversations(
     matched = elements.join(asked, ["organization_id", "date", "_cid"], "left_semi")
     items = extract_items(matched, conversation_items(F.col("e"), (kind,)), ("organization_id", "date"))
     return items.select("organization_id", "date", "id", "id2")
+
+
+def landing_quarantine_report(files: DataFrame, days, bases: tuple[str, ...] = (DETAILS_BASE, UNITS_BASE)) -> DataFrame:
+    """Read outcome of every landed file per tenant, folder and day.
+
+    One row per (organization_id, base, date) with files listed, read (with
+    an endpoint list) and skipped by reason: empty, not_utf8, invalid_json,
+    no_endpoint.  Operations use it to spot tenants whose landing is broken.
+    """
+    from switchyard.functions.paths import date_from_path
+
+    frames = []
+    for base in bases:
+        docs = landing_docs(files, base, days)
+        frames.append(docs.select(
+            "organization_id",
+            F.lit(base.rsplit("/", 1)[-1]).alias("base"),
+            date_from_path(F.col("source_path")).alias("date"),
+            F.coalesce(F.col("error"), F.when(~F.col("has_endpoint"), F.lit("no_endpoint"))).alias("outcome"),
+        ))
+    outcomes = frames[0]
+    for frame in frames[1:]:
+        outcomes = outcomes.unionByName(frame)
+    counts = [F.count_if(F.col("outcome") == F.lit(o)).cast("bigint").alias(o)
+              for o in ("empty", "not_utf8", "invalid_json", "no_endpoint")]
+    return outcomes.groupBy("organization_id", "base", "date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("files_listed"),
+        F.count_if(F.col("outcome").isNull()).cast("bigint").alias("files_read"),
+        *counts,
+    )

@@ -157,3 +157,15 @@ def write_partitioned_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     back = spark.read.schema(schema).parquet(path)
     return back.select("interaccion_id", "conversacion_id", "cliente_prefijo", "operacion_prefijo", "year", "month", "day")
+
+
+def attribute_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the packaged contract, then check its two tables against each other."""
+    contract = _contract(spark, data_dir)
+    root = work_path(spark, "ingest")
+    ingest.ingest_contract(
+        load(spark, data_dir, "transcript_files"), contract, RUN_ID, NOW, f"{root}/core", f"{root}/attributes"
+    )
+    core = spark.read.parquet(f"{root}/core")
+    attributes = spark.read.parquet(f"{root}/attributes")
+    return c.attribute_integrity(core, attributes, len(contract.columns))

@@ -143,3 +143,8 @@ def lookup_requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = scan_lookup_requests(spark, data_dir)
     found = x.lookup_requested_conversations(_landing(spark, data_dir), requests, LOOKUP_IDS_KIND)
     return found.select("organization_id", "id", "id2").distinct()
+
+
+def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read outcome of every landed file per tenant, folder and day."""
+    return x.landing_quarantine_report(_landing(spark, data_dir), SPAN)

@@ -63,6 +63,17 @@ SELECT DISTINCT lower(s.conversacion_id) AS conversacion_id, s.cliente_prefijo,
 FROM recorded s JOIN ranked f ON lower(s.conversacion_id) = f.conversacion_id AND f.rn = 1
 """
 
+ROUTING_COVERAGE_SQL = f"""
+WITH recorded AS (
+  SELECT DISTINCT cliente_prefijo, CAST(conversacion_fecha_inicio AT TIME ZONE 'UTC' AS DATE) AS date,
+         lower(conversacion_id) AS conv
+  FROM ({FILTER_RECORDED_SESSIONS_SQL})),
+routed AS (SELECT DISTINCT lower(conversacion_id) AS conv FROM ({JOIN_SEGMENTS_QUEUES_SQL}))
+SELECT r.cliente_prefijo, r.date, count(*) AS recorded, count(x.conv) AS routed, count(*) - count(x.conv) AS unrouted
+FROM recorded r LEFT JOIN routed x ON r.conv = x.conv
+GROUP BY r.cliente_prefijo, r.date
+"""
+
 
 def _tables(spark: SparkSession, data_dir: str):
     return load(spark, data_dir, "call_sessions"), load(spark, data_dir, "call_segments"), load(spark, data_dir, "queues")
@@ -97,3 +108,9 @@ def route_recorded_conversations(spark: SparkSession, data_dir: str) -> DataFram
     """Route every recorded conversation of the span (all tenants)."""
     sessions, segments, queues = _tables(spark, data_dir)
     return r.route_recorded_conversations(sessions, segments, queues, FIRST_DAY, LAST_DAY)
+
+
+def routing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded conversations per client and day, routed or not."""
+    sessions, segments, queues = _tables(spark, data_dir)
+    return r.routing_coverage(sessions, segments, queues, FIRST_DAY, LAST_DAY)

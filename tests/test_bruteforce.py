@@ -255,3 +255,28 @@ def test_keep_best_per_interaction(spark, sf001):
     want = {(k, v[1]) for k, v in best.items()}
     got = {(r["interaccion_id"], r["source_path"]) for r in contract_jobs.dedup_keep_best(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_landing_quarantine_report(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    want: dict = {}
+    pattern = re.compile(r"^landing/(conversations_details|management_units)/org_id=(\d+)/year=(\d{4})/month=(\d{2})/day=(\d{2})/[^/]+\.json$", re.I)
+    for path, content in objects(data_dir, "landing_files"):
+        m = pattern.match(path)
+        if not m or not path.startswith(f"landing/{m.group(1)}/org_id="):
+            continue
+        day = date(int(m.group(3)), int(m.group(4)), int(m.group(5)))
+        if not FIRST_DAY <= day <= LAST_DAY:
+            continue
+        doc, err = read_rule(content)
+        if err is None and not (isinstance(doc, dict) and isinstance(doc.get("endpoint"), list)):
+            err = "no_endpoint"
+        key = (f"org-{m.group(2)}", m.group(1), day)
+        row = want.setdefault(key, {"files_listed": 0, "files_read": 0, "empty": 0, "not_utf8": 0,
+                                    "invalid_json": 0, "no_endpoint": 0})
+        row["files_listed"] += 1
+        row["files_read" if err is None else err] += 1
+    got = {(r["organization_id"], r["base"], r["date"]): {k: r[k] for k in want.get((r["organization_id"], r["base"], r["date"]), {})} or r.asDict()
+           for r in landing_jobs.landing_quarantine_report(spark, data_dir).collect()}
+    assert got == want and got

@@ -215,3 +215,13 @@ def test_ingest_contracts_isolates_failures(spark, tmp_dir):
     assert core.count() == 1
     assert {r["cliente_prefijo"] for r in core.collect()} == {"ABC"}
     assert dict(core.dtypes)["year"] == "int"
+
+
+def test_attribute_integrity_flags_mismatches(spark):
+    core = spark.createDataFrame([("k1",), ("k2",), ("k3",)], "registro_id string")
+    attributes = spark.createDataFrame(
+        [("k1", "a"), ("k1", "b"), ("k2", "a"), ("k9", "a"), ("k9", "b")], "registro_id string, atributo_nombre string"
+    )
+    row = c.attribute_integrity(core, attributes, 2).first().asDict()
+    assert row == {"core_rows": 3, "attribute_rows": 5, "expected_attribute_rows": 6, "orphan_attribute_keys": 1,
+                   "core_keys_without_attributes": 1, "keys_with_wrong_count": 1}

@@ -41,6 +41,7 @@ CASES = [
     (function_jobs.date_from_path, function_jobs.DATE_FROM_PATH_SQL),
     (routing_jobs.route_recorded_conversations, routing_jobs.ROUTED_ROWS_SQL),
     (routing_jobs.distinct_routed_rows, routing_jobs.ROUTED_ROWS_SQL),
+    (routing_jobs.routing_coverage, routing_jobs.ROUTING_COVERAGE_SQL),
     (function_jobs.concat_hash, function_jobs.CONCAT_HASH_SQL),
     (function_jobs.source_file_name, function_jobs.SOURCE_FILE_NAME_SQL),
     (function_jobs.tenant_from_path, function_jobs.TENANT_FROM_PATH_SQL),
