@@ -40,6 +40,12 @@ def write_manifests(documents: DataFrame, root: str) -> list[str]:
         .text(staging)
     )
     fs, staging_path, jvm = _fs(spark, staging)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        staging_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    rename_options = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename_options, 1)
+    overwrite[0] = rename_options.OVERWRITE
     written: list[str] = []
     if not fs.exists(staging_path):
         return written
@@ -55,9 +61,8 @@ def write_manifests(documents: DataFrame, root: str) -> list[str]:
             continue
         target = jvm.org.apache.hadoop.fs.Path(f"{root}/{location}")
         fs.mkdirs(target.getParent())
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(parts[0], target)
+        # Replace the document at its key in one rename (no separate delete).
+        context.rename(parts[0], target, overwrite)
         written.append(location)
     # The staging folder was created above by this call.
     fs.delete(staging_path, True)
