@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.text import strip_whitespace
+from switchyard.operators.common import MAX_LIST_ITEMS, with_shards
 
 UNKNOWN_USE_CASE = "CASO_USO_UNKNOWN"
 PAIRS_LIKE = "pairs_%.csv"
@@ -132,21 +133,27 @@ def displaced_per_tenant(marked: DataFrame) -> DataFrame:
     return marked.groupBy("organization_id").agg(F.count_if(F.col("displaced")).alias("displaced_rows"))
 
 
-def group_by_use_case(marked: DataFrame) -> DataFrame:
+def group_by_use_case(marked: DataFrame, max_items: int = MAX_LIST_ITEMS) -> DataFrame:
     """One row per (tenant, use case) of non-displaced rows: the smallest
-    destination pair, ``id_count`` and the sorted distinct ids."""
+    destination pair, ``id_count`` and the sorted distinct ids.
+
+    Use cases with more than ``max_items`` ids are split into hash shards
+    (``shard``, ``shards``); the destination is the same on every shard.
+    """
+    key = ["organization_id", "caso_uso_nombre"]
     kept = marked.where(~F.col("displaced"))
-    grouped = kept.groupBy("organization_id", "caso_uso_nombre").agg(
-        F.min(F.struct("bucket_nombre", "prefix_nombre")).alias("_dest"),
-        F.sort_array(F.collect_set("conversacion_id")).alias("ids"),
-    )
-    return grouped.select(
+    dest = kept.groupBy(*key).agg(F.min(F.struct("bucket_nombre", "prefix_nombre")).alias("_dest"))
+    ids = with_shards(kept.select(*key, "conversacion_id").distinct(), key, ["conversacion_id"], max_items)
+    lists = ids.groupBy(*key, "shard", "shards").agg(F.sort_array(F.collect_list("conversacion_id")).alias("ids"))
+    return lists.join(dest, key, "inner").select(
         "organization_id",
         "caso_uso_nombre",
         F.col("_dest.bucket_nombre").alias("bucket_nombre"),
         F.col("_dest.prefix_nombre").alias("prefix_nombre"),
         F.size("ids").cast("bigint").alias("id_count"),
         "ids",
+        "shard",
+        "shards",
     )
 
 

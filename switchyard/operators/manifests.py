@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.paths import manifest_location
 from switchyard.functions.templates import render_template_text
-from switchyard.operators.common import PAIR_TYPE, dimension
+from switchyard.operators.common import MAX_LIST_ITEMS, PAIR_TYPE, dimension, with_shards
 
 # Kinds that "all" selects, the order of request stages in a flow, the
 # field names of two-part ids in manifests, and the regional API address.
@@ -136,13 +136,22 @@ def expand_request_stages(
     )
 
 
-def failed_tenant_report(split: DataFrame, tenant_ids: DataFrame) -> DataFrame:
-    """Failed (tag, tenant, error) with all of the tenant's ids, sorted, repeats kept."""
+def failed_tenant_report(split: DataFrame, tenant_ids: DataFrame, max_items: int = MAX_LIST_ITEMS) -> DataFrame:
+    """Failed (tag, tenant, error) with all of the tenant's ids, sorted, repeats kept.
+
+    A failed tenant with more than ``max_items`` ids gets several rows
+    (``shard``, ``shards``), each a bounded sorted list.
+    """
     failed = split.where(~F.col("servable")).select("tag", "organization_id", "error")
     joined = failed.join(tenant_ids.select("organization_id", "id", "id2"), "organization_id", "left")
+    sharded = with_shards(joined, ["tag", "organization_id", "error"], ["id", "id2"], max_items)
     item = F.when(F.col("id").isNotNull(), F.struct("id", "id2").cast(PAIR_TYPE))
-    grouped = joined.groupBy("tag", "organization_id", "error").agg(F.sort_array(F.collect_list(item)).alias("ids"))
-    return grouped.select("tag", "organization_id", "error", F.size("ids").cast("bigint").alias("id_count"), "ids")
+    grouped = sharded.groupBy("tag", "organization_id", "error", "shard", "shards").agg(
+        F.sort_array(F.collect_list(item)).alias("ids")
+    )
+    return grouped.select(
+        "tag", "organization_id", "error", F.size("ids").cast("bigint").alias("id_count"), "ids", "shard", "shards"
+    )
 
 
 # --------------------------------------------------------------------------
@@ -217,6 +226,7 @@ def assemble_manifests(
     split: DataFrame,
     failed: DataFrame,
     day: str,
+    max_items: int = MAX_LIST_ITEMS,
 ) -> DataFrame:
     """One manifest per (tag, group, servable tenant) with ids.
 
@@ -224,17 +234,20 @@ def assemble_manifests(
     stages, failed_count, bucket_nombre, prefix_nombre, id_kind, document``
     where ``document`` is the flat JSON manifest: tag, date, tenant, sorted
     ids, one field per stage, the tag's failed tenants with their ids, and
-    the group fields when grouped.
+    the group fields when grouped.  A manifest with more than ``max_items``
+    ids is split into hash shards, one document each (``part``/``parts``).
     """
     grouped = all(c in fanned.columns for c in GROUP_COLUMNS)
     keys = ["tag", "organization_id"] + (["caso_uso_nombre"] if grouped else [])
     served = split.where(F.col("servable")).select("tag", "organization_id")
     items = fanned.join(served, ["tag", "organization_id"], "left_semi")
+    distinct_cols = keys + ["id_kind", "id", "id2"] + (["bucket_nombre", "prefix_nombre"] if grouped else [])
+    sharded = with_shards(items.select(*distinct_cols).distinct(), keys, ["id", "id2"], max_items)
     pair = F.struct("id", "id2").cast(PAIR_TYPE)
     aggs = [F.sort_array(F.collect_set(pair)).alias("ids"), F.first("id_kind").alias("id_kind")]
     if grouped:
         aggs.append(F.min(F.struct("bucket_nombre", "prefix_nombre")).alias("_dest"))
-    lists = items.groupBy(*keys).agg(*aggs)
+    lists = sharded.groupBy(*keys, "shard", "shards").agg(*aggs)
     members = stage_json(stages).groupBy("tag", "organization_id").agg(
         F.sort_array(F.collect_list(F.struct("stage_rank", "stage", "member"))).alias("_stages")
     )
@@ -245,7 +258,10 @@ def assemble_manifests(
             "error",
             ids_json(F.col("ids"), F.lit(None).cast("string")).alias("ids_json"),
         ).alias("_f"),
-    ).groupBy("tag").agg(F.sort_array(F.collect_list("_f")).alias("_failed"), F.count(F.lit(1)).alias("failed_count"))
+    ).groupBy("tag").agg(
+        F.sort_array(F.collect_list("_f")).alias("_failed"),
+        F.count_distinct(F.col("_f.organization_id")).alias("failed_count"),
+    )
     joined = lists.join(members, ["tag", "organization_id"], "left").join(F.broadcast(failed_docs), "tag", "left")
     failed_json = F.concat(
         F.lit("["),
@@ -269,7 +285,7 @@ def assemble_manifests(
         else [F.lit(None).cast("string").alias(c) for c in GROUP_COLUMNS]
     )
     base = joined.select(
-        "tag", "organization_id", "id_kind", "ids", "_stages", "failed_count", *group_cols,
+        "tag", "organization_id", "id_kind", "ids", "_stages", "failed_count", "shard", "shards", *group_cols,
         failed_json.alias("_failed_json"), stage_members.alias("_stage_members"),
     )
     head = F.to_json(F.struct(F.col("tag"), F.lit(day).alias("date"), F.col("organization_id")), _KEEP_NULLS)
@@ -279,6 +295,7 @@ def assemble_manifests(
         _member("ids", ids_json(F.col("ids"), F.col("id_kind"))),
         F.col("_stage_members"),
         _member("failed_organizations", F.col("_failed_json")),
+        F.when(F.col("shards") > 1, _members(F.to_json(F.struct(F.col("shard").alias("part"), F.col("shards").alias("parts"))))),
         _members(groups) if grouped else F.lit(None).cast("string"),
     )
     return base.select(
@@ -295,6 +312,8 @@ def assemble_manifests(
         "bucket_nombre",
         "prefix_nombre",
         "id_kind",
+        "shard",
+        "shards",
         document.alias("document"),
     )
 
@@ -308,6 +327,9 @@ def with_locations(manifests: DataFrame, strict: bool = False) -> DataFrame:
     ``strict``, the job fails.
     """
     loc = manifest_location(F.col("tag"), F.col("caso_uso_nombre"), F.col("organization_id"))
+    if "shards" in manifests.columns:
+        part = F.concat(F.lit(".part-"), F.lpad(F.col("shard").cast("string"), 5, "0"), F.lit(".json"))
+        loc = F.when(F.col("shards") > 1, F.regexp_replace(loc, r"\.json$", part)).otherwise(loc)
     located = manifests.withColumn("location", loc)
     clashes = located.groupBy("location").agg(
         F.count_distinct(F.coalesce(F.col("caso_uso_nombre"), F.lit(""))).alias("_n")
@@ -327,7 +349,8 @@ def with_locations(manifests: DataFrame, strict: bool = False) -> DataFrame:
 def manifest_index(manifests: DataFrame, failed: DataFrame) -> DataFrame:
     """One small row per manifest: location, tag, tenant, stage names, the
     tag's failed tenants as (organization_id, id_count, error), group fields."""
-    summary = failed.select("tag", F.struct("organization_id", "id_count", "error").alias("_f")).groupBy("tag").agg(
+    per_tenant = failed.groupBy("tag", "organization_id", "error").agg(F.sum("id_count").cast("bigint").alias("id_count"))
+    summary = per_tenant.select("tag", F.struct("organization_id", "id_count", "error").alias("_f")).groupBy("tag").agg(
         F.sort_array(F.collect_list("_f")).alias("failed")
     )
     located = manifests if "location" in manifests.columns else with_locations(manifests)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchyard.operators.common import MAX_LIST_ITEMS
 from switchyard.operators.manifests import (
     Flow,
     assemble_manifests,
@@ -46,6 +47,7 @@ def build_manifests(
     day: str,
     token: str = "{token}",
     strict_locations: bool = False,
+    max_items: int = MAX_LIST_ITEMS,
 ) -> ManifestRun:
     """Compose fan-out, server split, request stages, failures and documents.
 
@@ -67,8 +69,8 @@ def build_manifests(
     split = split_servable_tenants(fanned, tenants)
     stages = expand_request_stages(split, endpoints, selected, token)
     tenant_ids = items.select("organization_id", "id", "id2")
-    failed = failed_tenant_report(split, tenant_ids)
-    located = with_locations(assemble_manifests(fanned, stages, split, failed, day), strict=strict_locations)
+    failed = failed_tenant_report(split, tenant_ids, max_items)
+    located = with_locations(assemble_manifests(fanned, stages, split, failed, day, max_items), strict=strict_locations)
     manifests = (located if strict_locations else located.where(~F.col("collision"))).drop("collision")
     collisions = located.where(F.col("collision")).select("tag", "caso_uso_nombre", "organization_id", "location")
     index = manifest_index(manifests, failed)

@@ -28,7 +28,7 @@ def ids_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's sorted id list."""
-    return x.ordered_id_lists(ids_by_tenant(spark, data_dir))
+    return x.ordered_id_lists(ids_by_tenant(spark, data_dir)).select("organization_id", "id_count", "ids")
 
 
 def scan_csv_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def first_group_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_by_use_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids grouped by tenant and use case with their destination."""
-    return g.group_by_use_case(g.first_group_wins(_use_case_rows(spark, data_dir)))
+    grouped = g.group_by_use_case(g.first_group_wins(_use_case_rows(spark, data_dir)))
+    return grouped.select("organization_id", "caso_uso_nombre", "bucket_nombre", "prefix_nombre", "id_count", "ids")
 
 
 def check_group_destinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,32 @@ def test_grouped_manifests_and_collisions(spark, config):
                                  strict_locations=True)
     with pytest.raises(Exception, match="share manifest location"):
         strict.manifests.collect()
+
+
+def test_large_lists_are_sharded(spark, config):
+    flows, endpoints, tenants = config
+    many = spark.createDataFrame(
+        [("org-1", "conversation", f"c{i:02d}", None) for i in range(9)] + [("org-9", "conversation", "z", None)],
+        "organization_id string, id_kind string, id string, id2 string",
+    )
+    run = job.build_manifests(many, m.select_flows(flows, ["conv"]), endpoints, tenants, "2026-08-16", max_items=4)
+    rows = run.manifests.collect()
+    assert {r["shards"] for r in rows} == {3}
+    assert sorted(r["location"] for r in rows) == [f"conv/org-1.part-0000{i}.json" for i in range(3)]
+    ids = [i for r in rows for i in json.loads(r["document"])["ids"]]
+    assert sorted(ids) == [f"c{i:02d}" for i in range(9)]
+    assert all(json.loads(r["document"])["ids"] == sorted(json.loads(r["document"])["ids"]) for r in rows)
+    assert {json.loads(r["document"])["parts"] for r in rows} == {3}
+
+
+def test_ordered_lists_shard_beyond_bound(spark):
+    from switchyard.operators.extract import ordered_id_lists
+
+    ids = spark.createDataFrame([("org-1", f"c{i}", None) for i in range(10)] + [("org-2", "a", None)],
+                                "organization_id string, id string, id2 string")
+    rows = ordered_id_lists(ids, max_items=4).collect()
+    small = [r for r in rows if r["organization_id"] == "org-2"]
+    assert len(small) == 1 and small[0]["shards"] == 1 and small[0]["id_count"] == 1
+    big = [r for r in rows if r["organization_id"] == "org-1"]
+    assert {r["shards"] for r in big} == {3}
+    assert sorted(p["id"] for r in big for p in r["ids"]) == sorted(f"c{i}" for i in range(10))
