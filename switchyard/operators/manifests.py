@@ -262,7 +262,10 @@ def assemble_manifests(
         F.sort_array(F.collect_list("_f")).alias("_failed"),
         F.count_distinct(F.col("_f.organization_id")).alias("failed_count"),
     )
-    joined = lists.join(members, ["tag", "organization_id"], "left").join(F.broadcast(failed_docs), "tag", "left")
+    # The failure lists hold ids, so their size is not bounded by
+    # configuration: the join is left to the planner (adaptive execution
+    # broadcasts it at run time when it turns out small).
+    joined = lists.join(members, ["tag", "organization_id"], "left").join(failed_docs, "tag", "left")
     failed_json = F.concat(
         F.lit("["),
         F.array_join(
@@ -354,7 +357,7 @@ def manifest_index(manifests: DataFrame, failed: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("_f")).alias("failed")
     )
     located = manifests if "location" in manifests.columns else with_locations(manifests)
-    joined = located.join(F.broadcast(summary), "tag", "left")
+    joined = located.join(summary, "tag", "left")
     empty = F.array().cast("array<struct<organization_id:string,id_count:bigint,error:string>>")
     return joined.select(
         "location", "tag", "organization_id", "stages", F.coalesce(F.col("failed"), empty).alias("failed"),
