@@ -120,9 +120,6 @@ def scan_quarantine(files: DataFrame, directory: str) -> DataFrame:
     )
 
 
-Days = "date | str | tuple[date | str, date | str]"
-
-
 def day_range(days) -> tuple[date, date]:
     """``(first, last)`` of a day or an inclusive ``(first, last)`` pair."""
     if isinstance(days, (tuple, list)):
