@@ -186,15 +186,23 @@ def landing_docs(files: DataFrame, base: str, day: date | str, tenant: str | Non
 
 
 def landing_day_ids(
-    files: DataFrame, day: date | str, kinds: tuple[str, ...] = CONVERSATION_KINDS, tenant: str | None = None
+    files: DataFrame, day, kinds: tuple[str, ...] = CONVERSATION_KINDS, tenant: str | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
-    """Ids of every conversation-fed kind for one landing day, all tenants, one pass.
+    """Ids of every conversation-fed kind for one landing day (or a range), all
+    tenants, one pass.
 
-    One row per distinct ``(organization_id, id_kind, id, id2)``.
+    One row per distinct ``(organization_id, id_kind, id, id2)``; with
+    ``by_day`` the landing ``day`` (from the folder) is kept as a column.
     """
+    from switchyard.functions.paths import date_from_path
+
     docs = landing_docs(files, DETAILS_BASE, day, tenant)
-    elements = endpoint_elements(docs.where(F.col("has_endpoint")))
-    return extract_items(elements, conversation_items(F.col("e"), kinds)).select(*ITEM_COLUMNS)
+    keep = ("organization_id", "day") if by_day else ("organization_id",)
+    if by_day:
+        docs = docs.withColumn("day", date_from_path(F.col("source_path")))
+    elements = endpoint_elements(docs.where(F.col("has_endpoint")), keep)
+    return extract_items(elements, conversation_items(F.col("e"), kinds), keep).select(*keep, *ITEM_COLUMNS[1:])
 
 
 def kind_ids(items: DataFrame, kind: str) -> DataFrame:

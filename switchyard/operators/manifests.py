@@ -83,7 +83,7 @@ def fan_out_flows(items: DataFrame, selected: DataFrame) -> DataFrame:
     ``items``: ``organization_id, id_kind, id, id2`` (plus optional group
     columns).  A tenant without ids of a flow's kind gets no row.
     """
-    extra = [c for c in items.columns if c in GROUP_COLUMNS]
+    extra = [c for c in items.columns if c in GROUP_COLUMNS + ("day",)]
     picked = F.broadcast(selected.select("tag", "id_kind"))
     return items.join(picked, "id_kind", "inner").select("tag", "organization_id", "id_kind", "id", "id2", *extra)
 
@@ -225,11 +225,15 @@ def assemble_manifests(
     stages: DataFrame,
     split: DataFrame,
     failed: DataFrame,
-    day: str,
+    day: str | None,
     max_items: int = MAX_LIST_ITEMS,
 ) -> DataFrame:
     """One manifest per (tag, group, servable tenant) with ids.
 
+    When the items carry a ``day`` column (a backfill over many landing
+    days), the day is part of the key and of each document instead of the
+    single ``day`` argument.
+
     Columns: ``tag, caso_uso_nombre, organization_id, date, id_count, ids,
     stages, failed_count, bucket_nombre, prefix_nombre, id_kind, document``
     where ``document`` is the flat JSON manifest: tag, date, tenant, sorted
@@ -238,7 +242,9 @@ def assemble_manifests(
     ids is split into hash shards, one document each (``part``/``parts``).
     """
     grouped = all(c in fanned.columns for c in GROUP_COLUMNS)
-    keys = ["tag", "organization_id"] + (["caso_uso_nombre"] if grouped else [])
+    dated = "day" in fanned.columns
+    keys = ["tag", "organization_id"] + (["caso_uso_nombre"] if grouped else []) + (["day"] if dated else [])
+    date_text = F.date_format(F.col("day"), "yyyy-MM-dd") if dated else F.lit(day)
     served = split.where(F.col("servable")).select("tag", "organization_id")
     items = fanned.join(served, ["tag", "organization_id"], "left_semi")
     distinct_cols = keys + ["id_kind", "id", "id2"] + (["bucket_nombre", "prefix_nombre"] if grouped else [])
@@ -289,9 +295,10 @@ def assemble_manifests(
     )
     base = joined.select(
         "tag", "organization_id", "id_kind", "ids", "_stages", "failed_count", "shard", "shards", *group_cols,
+        date_text.alias("_date"),
         failed_json.alias("_failed_json"), stage_members.alias("_stage_members"),
     )
-    head = F.to_json(F.struct(F.col("tag"), F.lit(day).alias("date"), F.col("organization_id")), _KEEP_NULLS)
+    head = F.to_json(F.struct(F.col("tag"), F.col("_date").alias("date"), F.col("organization_id")), _KEEP_NULLS)
     groups = F.to_json(F.struct(*[F.col(c) for c in GROUP_COLUMNS]), _KEEP_NULLS)
     document = json_object(
         _members(head),
@@ -305,7 +312,7 @@ def assemble_manifests(
         "tag",
         "caso_uso_nombre",
         "organization_id",
-        F.lit(day).alias("date"),
+        F.col("_date").alias("date"),
         F.size("ids").cast("bigint").alias("id_count"),
         "ids",
         F.coalesce(F.sort_array(F.transform(F.col("_stages"), lambda s: s["stage"])), F.array().cast("array<string>")).alias(
@@ -321,7 +328,7 @@ def assemble_manifests(
     )
 
 
-def with_locations(manifests: DataFrame, strict: bool = False) -> DataFrame:
+def with_locations(manifests: DataFrame, strict: bool = False, dated: bool = False) -> DataFrame:
     """Add ``location`` and ``collision``.
 
     Two use cases whose names differ only by ``/`` and ``-`` map to one key
@@ -330,6 +337,11 @@ def with_locations(manifests: DataFrame, strict: bool = False) -> DataFrame:
     ``strict``, the job fails.
     """
     loc = manifest_location(F.col("tag"), F.col("caso_uso_nombre"), F.col("organization_id"))
+    if dated:
+        # Backfills keep one folder per landing day: <tag>/<date>/...
+        loc = manifest_location(
+            F.concat_ws("/", F.col("tag"), F.col("date")), F.col("caso_uso_nombre"), F.col("organization_id")
+        )
     if "shards" in manifests.columns:
         part = F.concat(F.lit(".part-"), F.lpad(F.col("shard").cast("string"), 5, "0"), F.lit(".json"))
         loc = F.when(F.col("shards") > 1, F.regexp_replace(loc, r"\.json$", part)).otherwise(loc)

@@ -11,7 +11,16 @@ from switchyard.operators import groups as g
 from switchyard.operators import manifests as m
 from switchyard.operators import routing as r
 from switchyard.plans import manifests as job
-from switchyard.plans.catalog import DELIVERY_DAY, DELIVERY_FLOW, ID_LIST_FLOW, LANDING_DAY, NOW, RECORDINGS_FLOW, load
+from switchyard.plans.catalog import (
+    DELIVERY_DAY,
+    DELIVERY_FLOW,
+    ID_LIST_FLOW,
+    LANDING_DAY,
+    NOW,
+    RECORDINGS_FLOW,
+    SPAN,
+    load,
+)
 from switchyard.plans.request_jobs import ids_by_tenant
 from switchyard.session import work_path
 from switchyard.sinks.manifests import read_manifests
@@ -157,3 +166,12 @@ def recordings_by_date_manifests(spark: SparkSession, data_dir: str) -> DataFram
         "location", "tag", "organization_id", "caso_uso_nombre", "date", "id_count", "bucket_nombre",
         "prefix_nombre", "failed_count",
     )
+
+
+def landing_manifests_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill: manifests of every selectable flow for every landing day of the
+    span, one per flow, day and tenant (``<tag>/<date>/<tenant>.json``)."""
+    flows, endpoints, tenants = _config(spark, data_dir)
+    picked = m.select_flows(flows, "all", feeds=x.CONVERSATION_KINDS)
+    items = x.landing_day_ids(load(spark, data_dir, "landing_files"), SPAN, by_day=True)
+    return _summary(spark, job.build_manifests(items, picked, endpoints, tenants, None))

@@ -44,7 +44,7 @@ def build_manifests(
     flows: list[Flow],
     endpoints: DataFrame,
     tenants: DataFrame,
-    day: str,
+    day: str | None,
     token: str = "{token}",
     strict_locations: bool = False,
     max_items: int = MAX_LIST_ITEMS,
@@ -52,7 +52,8 @@ def build_manifests(
     """Compose fan-out, server split, request stages, failures and documents.
 
     ``items``: ``organization_id, id_kind, id, id2`` (plus group columns for
-    grouped sources).  ``flows`` is an already validated selection, so an
+    grouped sources, and ``day`` for a backfill of many landing days, which
+    then gives one manifest per flow, day and tenant under ``<tag>/<date>/``).  ``flows`` is an already validated selection, so an
     invalid selection has failed before this is called.  Manifests whose
     locations collide are set aside in ``collisions`` and not written
     (``strict_locations`` fails the job instead).
@@ -70,7 +71,10 @@ def build_manifests(
     stages = expand_request_stages(split, endpoints, selected, token)
     tenant_ids = items.select("organization_id", "id", "id2")
     failed = failed_tenant_report(split, tenant_ids, max_items)
-    located = with_locations(assemble_manifests(fanned, stages, split, failed, day, max_items), strict=strict_locations)
+    dated = "day" in items.columns
+    located = with_locations(
+        assemble_manifests(fanned, stages, split, failed, day, max_items), strict=strict_locations, dated=dated
+    )
     manifests = (located if strict_locations else located.where(~F.col("collision"))).drop("collision")
     collisions = located.where(F.col("collision")).select("tag", "caso_uso_nombre", "organization_id", "location")
     index = manifest_index(manifests, failed)

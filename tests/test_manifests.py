@@ -144,3 +144,17 @@ def test_ordered_lists_shard_beyond_bound(spark):
     big = [r for r in rows if r["organization_id"] == "org-1"]
     assert {r["shards"] for r in big} == {3}
     assert sorted(p["id"] for r in big for p in r["ids"]) == sorted(f"c{i}" for i in range(10))
+
+
+def test_backfill_by_day_matches_single_day(spark, sf001):
+    from switchyard.plans import manifest_jobs
+    from switchyard.plans.catalog import LANDING_DAY
+
+    day = LANDING_DAY.isoformat()
+    single = {(r["tag"], r["organization_id"]): (r["id_count"], tuple(r["stages"]))
+              for r in manifest_jobs.landing_day_manifests(spark, sf001).collect()}
+    backfill = manifest_jobs.landing_manifests_by_day(spark, sf001).collect()
+    on_day = {(r["tag"], r["organization_id"]): (r["id_count"], tuple(r["stages"])) for r in backfill if r["date"] == day}
+    assert on_day == single and single
+    assert all(r["location"] == f"{r['tag']}/{r['date']}/{r['organization_id']}.json" for r in backfill)
+    assert len({r["date"] for r in backfill}) > 10
