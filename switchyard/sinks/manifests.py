@@ -49,20 +49,21 @@ def write_manifests(documents: DataFrame, root: str) -> list[str]:
     written: list[str] = []
     if not fs.exists(staging_path):
         return written
-    for status in fs.listStatus(staging_path):
-        folder = status.getPath()
-        name = folder.getName()
-        if not status.isDirectory() or not name.startswith("location="):
-            continue
-        location = unquote(name[len("location="):])
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        parts = [p for p in parts if fs.getFileStatus(p).getLen() > 0] or parts
-        if not parts:
+    # One listing call for all committed documents, then one rename each.
+    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/location=*/part-*")) or []
+    made: set[str] = set()
+    for status in parts:
+        if status.getLen() == 0:
             continue
+        part = status.getPath()
+        location = unquote(part.getParent().getName()[len("location="):])
         target = jvm.org.apache.hadoop.fs.Path(f"{root}/{location}")
-        fs.mkdirs(target.getParent())
+        parent = target.getParent().toString()
+        if parent not in made:
+            fs.mkdirs(target.getParent())
+            made.add(parent)
         # Replace the document at its key in one rename (no separate delete).
-        context.rename(parts[0], target, overwrite)
+        context.rename(part, target, overwrite)
         written.append(location)
     # The staging folder was created above by this call.
     fs.delete(staging_path, True)

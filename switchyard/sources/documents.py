@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,13 @@ def object_files(spark: SparkSession, root: str, *globs: str) -> DataFrame:
     root = root.rstrip("/")
     targets = [f"{root}/{g.strip('/')}" for g in globs] or [root]
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(targets)
+    try:
+        files = reader.load(targets)
+    except AnalysisException as exc:
+        # A day with no landed files is empty, not an error.
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], "path string, modified_at timestamp, length bigint, content binary")
     relative = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
     root_plain = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root)
     return files.select(

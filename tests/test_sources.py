@@ -172,3 +172,5 @@ def test_object_files_lists_a_folder(spark, tmp_dir):
     from switchyard.operators.extract import landing_day_ids
 
     assert [tuple(r) for r in landing_day_ids(files, "2026-08-16").collect()] == [("org-1", "conversation", "c1", None)]
+
+    assert object_files(spark, root, "landing/conversations_details/org_id=*/year=2026/month=01/day=01").count() == 0
