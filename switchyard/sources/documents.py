@@ -34,6 +34,13 @@ def object_files(spark: SparkSession, root: str, *globs: str) -> DataFrame:
     root = root.rstrip("/")
     targets = [f"{root}/{g.strip('/')}" for g in globs] or [root]
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if "://" not in root or root.startswith("file:"):
+        # Landed names contain colons, which Hadoop's checksummed local file
+        # system cannot open (it derives a ".name.crc" path); local folders
+        # are read through the raw local file system for this read only.
+        reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option(
+            "fs.file.impl.disable.cache", "true"
+        )
     try:
         files = reader.load(targets)
     except AnalysisException as exc:
@@ -41,12 +48,8 @@ def object_files(spark: SparkSession, root: str, *globs: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], "path string, modified_at timestamp, length bigint, content binary")
-    relative = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    root_plain = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root)
     return files.select(
-        F.when(relative.startswith(root_plain + "/"), F.substring(relative, len(root_plain) + 2, 1 << 30))
-        .otherwise(F.col("path"))
-        .alias("path"),
+        relative_key(F.col("path"), root).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length"),
         F.col("content"),
@@ -69,6 +72,14 @@ def spread(files: DataFrame) -> DataFrame:
     return files
 
 
+def relative_key(path: Column, root: str) -> Column:
+    """An object's key below ``root`` from the absolute URI Spark lists."""
+    scheme = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+    plain_root = re.sub(scheme, "", root.rstrip("/")) + "/"
+    bare = F.regexp_replace(path, scheme, "")
+    return F.when(bare.startswith(plain_root), F.substring(bare, len(plain_root) + 1, 1 << 30)).otherwise(path)
+
+
 def under_directory(path: Column, directory: str) -> Column:
     """True for keys strictly inside ``directory`` (so ``P2/`` is not under ``P``)."""
     return path.startswith(directory.rstrip("/") + "/")

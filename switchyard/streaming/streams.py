@@ -14,7 +14,7 @@ from switchyard.operators import manifests as m
 from switchyard.plans import manifests as job
 from switchyard.sinks.parquet import write_partitioned_parquet
 from switchyard.sources.concatenated import scan_concatenated_json
-from switchyard.sources.documents import under_directory
+from switchyard.sources.documents import relative_key, under_directory
 
 OBJECT_SCHEMA = "path string, modified_at timestamp, length bigint, content binary"
 
@@ -27,15 +27,27 @@ def object_stream(
     With ``table``, reads the Parquet archive files of that table below
     ``archive_dir`` (``<table>.parquet`` and later ``<table>-<n>.parquet``
     files) as they appear; without it, reads raw objects below
-    ``archive_dir`` with the ``binaryFile`` source.
+    ``archive_dir`` with the ``binaryFile`` source, keyed relative to it.
     """
     if table is None:
-        reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+        reader = (
+            spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("recursiveFileLookup", "true")
+        )
+        if "://" not in archive_dir or archive_dir.startswith("file:"):
+            # Colons in landed names need the raw local file system (no .crc lookups).
+            reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option(
+                "fs.file.impl.disable.cache", "true"
+            )
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         raw = reader.load(archive_dir)
         return raw.select(
-            F.col("path"), F.col("modificationTime").alias("modified_at"), F.col("length"), F.col("content")
+            relative_key(F.col("path"), archive_dir).alias("path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length"),
+            F.col("content"),
         )
     reader = spark.readStream.schema(OBJECT_SCHEMA).option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
     if files_per_batch:

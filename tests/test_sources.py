@@ -165,12 +165,16 @@ def test_object_files_lists_a_folder(spark, tmp_dir):
         fh.write('{"endpoint": [{"conversationId": "c1"}]}')
     with open(os.path.join(day, "b.json"), "w") as fh:
         fh.write("")
+    with open(os.path.join(day, "details_2026-08-16T16:00:00_x.json"), "w") as fh:
+        fh.write('{"endpoint": [{"conversationId": "c2"}]}')
     files = object_files(spark, root, "landing/conversations_details/org_id=*/year=2026/month=08/day=16")
     paths = sorted(r["path"] for r in files.select("path").collect())
     # Spark's binaryFile source lists no row for an empty object.
-    assert paths == ["landing/conversations_details/org_id=1/year=2026/month=08/day=16/a.json"]
+    assert paths == ["landing/conversations_details/org_id=1/year=2026/month=08/day=16/a.json",
+                     "landing/conversations_details/org_id=1/year=2026/month=08/day=16/details_2026-08-16T16:00:00_x.json"]
     from switchyard.operators.extract import landing_day_ids
 
-    assert [tuple(r) for r in landing_day_ids(files, "2026-08-16").collect()] == [("org-1", "conversation", "c1", None)]
+    got = sorted(tuple(r) for r in landing_day_ids(files, "2026-08-16").collect())
+    assert got == [("org-1", "conversation", "c1", None), ("org-1", "conversation", "c2", None)]
 
     assert object_files(spark, root, "landing/conversations_details/org_id=*/year=2026/month=01/day=01").count() == 0

@@ -134,3 +134,14 @@ def test_contract_stream_equals_batch(spark, tmp_dir):
     batch = ingest_contract(listing(spark, {**first, **second}), k, "r1", now).kept
     assert sorted((r["interaccion_id"], r["source_path"].rsplit("/", 1)[1]) for r in batch.collect()) == run()
     assert spark.read.parquet(os.path.join(out, "core")).count() == 3
+
+
+def test_binary_file_stream_over_a_folder(spark, tmp_dir):
+    bucket = os.path.join(tmp_dir, "bucket", "feeds", "transcript_events", "org_id=4")
+    os.makedirs(bucket)
+    with open(os.path.join(bucket, "ev:1.json"), "w") as fh:
+        fh.write(json.dumps({"detail": {"eventBody": {"conversationId": "c", "communicationId": "m"}}}))
+    keyed = s.object_stream(spark, os.path.join(tmp_dir, "bucket"))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    rows = [tuple(r) for r in s.stream_event_files(keyed, out, ckpt).collect()]
+    assert rows == [("org-4", "ev:1", "c", "m")]
