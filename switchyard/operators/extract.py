@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.jsonvalues import array_field, is_json_true, is_object, nonempty_string, string_field
 from switchyard.functions.paths import file_name, tenant_from_path
-from switchyard.functions.text import strip_whitespace
 from switchyard.operators.common import (
     ITEM_TYPE,
     MAX_LIST_ITEMS,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from switchyard.operators import routing as r
 from switchyard.plans.catalog import FIRST_DAY, LAST_DAY, load

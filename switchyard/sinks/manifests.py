@@ -72,21 +72,14 @@ def write_manifests(documents: DataFrame, root: str) -> list[str]:
 
 def read_manifests(spark: SparkSession, root: str, locations: list[str]) -> DataFrame:
     """Read written manifests back: ``location`` and the document text."""
+    from switchyard.sources.documents import relative_key
+
     root = root.rstrip("/")
     if not locations:
         return spark.createDataFrame([], "location string, document string")
     paths = [f"{root}/{loc}" for loc in locations]
-    docs = spark.read.option("wholetext", "true").text(paths).withColumn("_file", F.input_file_name())
-    prefix_len = len(root) + 2
-    return docs.select(
-        F.regexp_extract(F.col("_file"), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?(.*)$", 1).alias("_p"),
-        F.col("value").alias("document"),
-    ).select(
-        F.expr(f"substring(_p, {len(_strip_scheme(root)) + 2})").alias("location"), "document"
-    )
-
-
-def _strip_scheme(path: str) -> str:
-    import re
-
-    return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", path)
+    docs = spark.read.option("wholetext", "true").text(paths)
+    # File URIs are percent-encoded (a use case may contain spaces).
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return docs.select(relative_key(decoded, root).alias("location"), F.col("value").alias("document"))

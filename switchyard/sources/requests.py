@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.functions.jsonvalues import array_field, field, is_object, json_kind, nonempty_string, string_field
+from switchyard.functions.jsonvalues import array_field, is_object, json_kind, string_field
 from switchyard.sources.documents import scan_json_documents, spread, under_directory
 
 

@@ -12,7 +12,6 @@ from switchyard.operators import contracts as c
 from switchyard.operators import extract as x
 from switchyard.operators import manifests as m
 from switchyard.plans import manifests as job
-from switchyard.sinks.parquet import write_partitioned_parquet
 from switchyard.sources.concatenated import scan_concatenated_json
 from switchyard.sources.documents import relative_key, under_directory
 

@@ -158,3 +158,11 @@ def test_backfill_by_day_matches_single_day(spark, sf001):
     assert on_day == single and single
     assert all(r["location"] == f"{r['tag']}/{r['date']}/{r['organization_id']}.json" for r in backfill)
     assert len({r["date"] for r in backfill}) > 10
+
+
+def test_read_back_names_with_spaces(spark, tmp_dir):
+    docs = spark.createDataFrame([("t/Fraude - Seguridad/org-3.json", '{"v":1}'), ("t/a+b/org-1.json", '{"v":2}')],
+                                 "location string, document string")
+    written = write_manifests(docs, tmp_dir)
+    back = {r["location"]: r["document"] for r in read_manifests(spark, tmp_dir, written).collect()}
+    assert back == {"t/Fraude - Seguridad/org-3.json": '{"v":1}', "t/a+b/org-1.json": '{"v":2}'}
