@@ -19,7 +19,7 @@ from switchyard.operators.manifests import (
     split_servable_tenants,
     with_locations,
 )
-from switchyard.session import checkpoint_root, work_path
+from switchyard.session import work_path
 from switchyard.sinks.manifests import write_manifests
 
 MANIFEST_SUMMARY_COLUMNS = ["location", "tag", "organization_id", "date", "id_count", "stages", "failed_count"]
@@ -60,11 +60,12 @@ def build_manifests(
     """
     spark = items.sparkSession
     # The id set feeds the fan-out, the server split, the failure report and
-    # the documents; it is written once to the checkpoint folder so the
-    # source is scanned and parsed once and every branch plans against a
-    # small table.
-    checkpoint_root(spark)
-    items = items.checkpoint(eager=True)
+    # the documents; it is written once as a table under the checkpoint
+    # folder so the source is scanned and parsed once, lineage is cut and
+    # every branch plans against a small table.
+    staged_items = work_path(spark, "manifest-items")
+    items.write.parquet(staged_items)
+    items = spark.read.parquet(staged_items)
     selected = flows_frame(spark, flows)
     fanned = fan_out_flows(items, selected)
     split = split_servable_tenants(fanned, tenants)
