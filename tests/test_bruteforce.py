@@ -280,3 +280,19 @@ def test_landing_quarantine_report(spark, data_root, folder):
     got = {(r["organization_id"], r["base"], r["date"]): {k: r[k] for k in want.get((r["organization_id"], r["base"], r["date"]), {})} or r.asDict()
            for r in landing_jobs.landing_quarantine_report(spark, data_dir).collect()}
     assert got == want and got
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
+    from switchyard.operators import extract as x
+    from switchyard.operators import routing as r
+    from switchyard.plans.catalog import load
+
+    files = load(spark, sf001, "landing_files").repartition(parts)
+    base = {tuple(row) for row in landing_jobs.landing_day_ids(spark, sf001).collect()}
+    assert {tuple(row) for row in x.landing_day_ids(files, (FIRST_DAY, LAST_DAY)).collect()} == base
+    tables = [load(spark, sf001, t).repartition(parts) for t in ("call_sessions", "call_segments", "queues")]
+    routed = {tuple(row) for row in r.route_recorded_conversations(*tables, FIRST_DAY, LAST_DAY).collect()}
+    from switchyard.plans import routing_jobs
+
+    assert routed == {tuple(row) for row in routing_jobs.route_recorded_conversations(spark, sf001).collect()}
