@@ -162,6 +162,11 @@ def ingest_contracts(
             return ingest_contract(files, parsed, run_id, now, core_path, atts_path, write_lock)
         except ContractError as exc:
             return IngestResult(contract_path=path, status="failed", error=str(exc), contract=parsed)
+        except Exception as exc:
+            # Any other failure of one contract's jobs is recorded too; the
+            # remaining contracts still run.
+            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+            return IngestResult(contract_path=path, status="failed", error=f"{path}: {message}", contract=parsed)
 
     # Contracts are independent Spark jobs; submitting them from a few
     # threads lets small contracts share the cluster instead of queueing.
