@@ -73,6 +73,7 @@ def ingest_contract(
     core_path: str | None = None,
     attributes_path: str | None = None,
     write_lock=None,
+    ids_path: str | None = None,
 ) -> IngestResult:
     """Ingest one contract; raises :class:`ContractError` on bad data.
 
@@ -98,7 +99,15 @@ def ingest_contract(
             raise ContractError(f"contract {contract.path} failed: {stats['why']}")
         clean = rows.where(readable).drop("error", "_error")
         ids = conversation_ids(clean, contract)
-        id_count = ids.count()
+        if ids_path is not None:
+            # Written once (a new folder per run), so later unions read the
+            # small id table instead of parsing the sources again.
+            counted = Observation(f"ids-{uuid.uuid4().hex}")
+            ids.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(ids_path)
+            id_count = int(counted.get.get("rows", 0))
+            ids = files.sparkSession.read.parquet(ids_path)
+        else:
+            id_count = ids.count()
         kept = dedup_keep_best(clean, contract)
         tech = add_technical_columns(kept, contract, run_id, now)
         core = core_output(tech, contract)
@@ -154,12 +163,13 @@ def ingest_contracts(
         path, parsed = item
         if isinstance(parsed, ContractError):
             return IngestResult(contract_path=path, status="failed", error=str(parsed))
-        core_path = atts_path = None
+        core_path = atts_path = ids_path = None
         if output_root is not None:
             core_path = _output_path(output_root, parsed.raw.get("output_core") or {}, "core")
             atts_path = _output_path(output_root, parsed.raw.get("output_atts") or {}, "atts")
+            ids_path = f"{output_root.rstrip('/')}/conversation_ids/{uuid.uuid4().hex}"
         try:
-            return ingest_contract(files, parsed, run_id, now, core_path, atts_path, write_lock)
+            return ingest_contract(files, parsed, run_id, now, core_path, atts_path, write_lock, ids_path)
         except ContractError as exc:
             return IngestResult(contract_path=path, status="failed", error=str(exc), contract=parsed)
         except Exception as exc:
