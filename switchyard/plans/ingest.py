@@ -87,6 +87,7 @@ def ingest_contract(
     is parsed once.
     """
     rows = prepare(files, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [rows]
     try:
         readable = F.col("error").isNull()
         stats = rows.agg(
@@ -110,6 +111,12 @@ def ingest_contract(
             id_count = ids.count()
         kept = dedup_keep_best(clean, contract)
         tech = add_technical_columns(kept, contract, run_id, now)
+        if attributes_path is not None:
+            # Both tables come from the kept records: keep them once instead
+            # of deduplicating (one shuffle) for each write, and release the
+            # larger pre-dedup rows.
+            tech = tech.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(tech)
         core = core_output(tech, contract)
         # Appends into one folder must not overlap: Spark's committer keeps
         # its scratch files in the target folder.
@@ -121,6 +128,8 @@ def ingest_contract(
                 core_rows = int(observed.get.get("rows", 0))
             else:
                 core_rows = core.count()
+            # The kept records are cached now; the pre-dedup rows are not needed.
+            rows.unpersist()
             if attributes_path is not None and core_rows > 0:
                 write_partitioned_parquet(eav_output(tech, contract), attributes_path, contract.partition_by, now,
                                           row_count=core_rows * len(contract.columns))
@@ -137,7 +146,8 @@ def ingest_contract(
             kept=kept,
         )
     finally:
-        rows.unpersist()
+        for frame in cached:
+            frame.unpersist()
 
 
 def ingest_contracts(
