@@ -210,30 +210,57 @@ def kind_ids(items: DataFrame, kind: str) -> DataFrame:
     return picked.select("organization_id", "id", "id2")
 
 
-def source_audit(files: DataFrame, day: date | str, items: DataFrame | None = None,
-                 kinds: tuple[str, ...] = CONVERSATION_KINDS) -> DataFrame:
+FILE_MARKER = "__file__"
+
+
+def source_audit(files: DataFrame, day, kinds: tuple[str, ...] = CONVERSATION_KINDS) -> DataFrame:
     """Files listed, read and skipped, and distinct ids per tenant and kind.
 
     One row per ``(organization_id, id_kind)`` for tenants with at least one
     listed file that day; ``files_read`` counts readable files with an
-    endpoint list.
+    endpoint list.  The files are parsed once: each file's first element
+    row also carries a marker item (its path and read outcome), so file
+    counts and id counts come out of a single aggregation.
     """
     docs = landing_docs(files, DETAILS_BASE, day)
-    per_tenant = docs.groupBy("organization_id").agg(
-        F.count(F.lit(1)).alias("files_listed"),
-        F.count_if(F.col("error").isNull() & F.col("has_endpoint")).alias("files_read"),
-    ).withColumn("files_skipped", F.col("files_listed") - F.col("files_read"))
-    if items is None:
-        items = landing_day_ids(files, day, kinds)
-    counts = items.groupBy("organization_id", "id_kind").agg(F.count(F.lit(1)).alias("id_count"))
-    grid = per_tenant.select("*", F.explode(F.array(*[F.lit(k) for k in kinds])).alias("id_kind"))
-    return grid.join(counts, ["organization_id", "id_kind"], "left").select(
+    read = F.col("error").isNull() & F.col("has_endpoint")
+    listed = docs.select(
+        "organization_id", "source_path", read.alias("_read"), F.when(read, endpoint_list(F.col("doc"))).alias("_list")
+    )
+    elements = listed.select(
+        "organization_id", "source_path", "_read", F.posexplode_outer("_list").alias("_pos", "e")
+    )
+    marker = F.struct(
+        F.lit(FILE_MARKER).alias("id_kind"),
+        F.col("source_path").alias("id"),
+        F.when(F.col("_read"), F.lit("read")).otherwise(F.lit("skipped")).alias("id2"),
+    )
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    found = F.when(F.col("e").isNotNull(), conversation_items(F.col("e"), kinds)).otherwise(empty_array(ITEM_TYPE))
+    items = F.when(first, F.concat(F.array(marker), found)).otherwise(found)
+    exploded = elements.select("organization_id", F.explode(items).alias("_i")).select(
+        "organization_id", "_i.id_kind", "_i.id", "_i.id2"
+    )
+    counted = exploded.groupBy("organization_id", "id_kind").agg(
+        F.count_distinct(F.struct("id", "id2")).alias("id_count"),
+        F.count_distinct(F.when(F.col("id2") == F.lit("read"), F.col("id"))).alias("files_read"),
+    )
+    # At most one row per tenant and kind: fold them into one small map per
+    # tenant, then lay out the kinds (no second scan, no self-join).
+    per_tenant = counted.groupBy("organization_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("id_kind", F.struct("id_count", "files_read")))).alias("_m")
+    )
+    files_listed = F.col("_m")[FILE_MARKER]["id_count"]
+    files_read = F.col("_m")[FILE_MARKER]["files_read"]
+    return per_tenant.select(
+        "organization_id", "_m", F.explode(F.array(*[F.lit(k) for k in kinds])).alias("id_kind")
+    ).select(
         "organization_id",
         "id_kind",
-        F.col("files_listed").cast("bigint"),
-        F.col("files_read").cast("bigint"),
-        F.col("files_skipped").cast("bigint"),
-        F.coalesce(F.col("id_count"), F.lit(0)).cast("bigint").alias("id_count"),
+        files_listed.cast("bigint").alias("files_listed"),
+        files_read.cast("bigint").alias("files_read"),
+        (files_listed - files_read).cast("bigint").alias("files_skipped"),
+        F.coalesce(F.col("_m")[F.col("id_kind")]["id_count"], F.lit(0)).cast("bigint").alias("id_count"),
     )
 
 
