@@ -517,7 +517,9 @@ def requested_landing_docs(files: DataFrame, requests: DataFrame, base: str = DE
     """
     from switchyard.functions.paths import date_from_path
 
-    days = dimension(requests.select("organization_id", "date").distinct())
+    # The requested tenant-days are few; adaptive execution broadcasts them
+    # at run time from their measured size, without an extra counting job.
+    days = requests.select("organization_id", "date").distinct()
     listed = files.where(
         F.col("path").startswith(base.rstrip("/") + "/org_id=")
         & F.col("path").rlike(r"/org_id=\d+/year=\d+/month=\d+/day=\d+/[^/]+\.(?i:json)$")
