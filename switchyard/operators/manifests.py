@@ -250,7 +250,7 @@ def assemble_manifests(
     distinct_cols = keys + ["id_kind", "id", "id2"] + (["bucket_nombre", "prefix_nombre"] if grouped else [])
     sharded = with_shards(items.select(*distinct_cols).distinct(), keys, ["id", "id2"], max_items)
     pair = F.struct("id", "id2").cast(PAIR_TYPE)
-    aggs = [F.sort_array(F.collect_set(pair)).alias("ids"), F.first("id_kind").alias("id_kind")]
+    aggs = [F.sort_array(F.collect_set(pair)).alias("ids"), F.min("id_kind").alias("id_kind")]
     if grouped:
         aggs.append(F.min(F.struct("bucket_nombre", "prefix_nombre")).alias("_dest"))
     lists = sharded.groupBy(*keys, "shard", "shards").agg(*aggs)
