@@ -296,3 +296,45 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
     from switchyard.plans import routing_jobs
 
     assert routed == {tuple(row) for row in routing_jobs.route_recorded_conversations(spark, sf001).collect()}
+
+
+def csv_rows(data_dir, prefix):
+    import csv
+    import io
+
+    out = []
+    for path, content in sorted(objects(data_dir, "request_files")):
+        name = path.rsplit("/", 1)[-1].lower()
+        if not path.startswith("requests/csv/") or not name.startswith(prefix) or not name.endswith(".csv"):
+            continue
+        try:
+            text = content.decode("utf-8-sig")
+        except UnicodeDecodeError:
+            continue
+        reader = csv.DictReader(io.StringIO(text, newline=""))
+        number = 0
+        for row in reader:
+            number += 1
+            out.append((path, number, row))
+    return out
+
+
+def strip(v):
+    return v.strip(WHITE) if isinstance(v, str) else v
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_route_by_use_case_csv(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    first = {}
+    for path, number, row in csv_rows(data_dir, "usecases_"):
+        org, conv = strip(row.get("Organizacion")), strip(row.get("conversacion_id") or row.get("conversationId"))
+        if not org or not conv:
+            continue
+        use_case = strip(row.get("caso_uso_nombre")) or "CASO_USO_UNKNOWN"
+        key = (org, conv)
+        if key not in first:
+            first[key] = (use_case, strip(row.get("bucket_nombre")), strip(row.get("prefix_nombre")))
+    want = {(o, u, c, b, p) for (o, c), (u, b, p) in first.items()}
+    got = {tuple(r) for r in request_jobs.route_by_use_case_csv(spark, data_dir).collect()}
+    assert got == want and got
