@@ -338,3 +338,22 @@ def test_route_by_use_case_csv(spark, data_root, folder):
     want = {(o, u, c, b, p) for (o, c), (u, b, p) in first.items()}
     got = {tuple(r) for r in request_jobs.route_by_use_case_csv(spark, data_dir).collect()}
     assert got == want and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_csv_export_ids(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    want = set()
+    for prefix, kind in (("pairs_", "transcript_session"), ("recordings_", "recording")):
+        rows = csv_rows(data_dir, prefix)
+        lacking = {path for path, _, row in rows if prefix == "pairs_" and "communicationId" not in row}
+        for path, _, row in rows:
+            if path in lacking:
+                continue
+            org = strip(row.get("Organizacion"))
+            conv = strip(row.get("conversationId") if "conversationId" in row else row.get("conversacion_id"))
+            comm = strip(row.get("communicationId")) if kind == "transcript_session" else None
+            if org and conv and (kind == "recording" or comm):
+                want.add((org, kind, conv, comm))
+    got = {tuple(r) for r in request_jobs.csv_export_ids(spark, data_dir).collect()}
+    assert got == want and got
