@@ -19,7 +19,7 @@ from switchyard.functions.timefmt import ISO_DATETIME, to_utc_timestamp, timesta
 from switchyard.functions.paths import file_name, tenant_from_path, date_from_path, manifest_location
 from switchyard.functions.hashing import concat_hash, surrogate_key
 from switchyard.functions.tenants import normalize_tenant_code, server_key, tenant_folder
-from switchyard.functions.templates import render_template, render_template_text, render_json_template
+from switchyard.functions.templates import fill_text, render_json_template, render_template_text
 
 __all__ = [
     "WHITE_SPACE", "strip_whitespace", "uppercase", "remove_accents",
@@ -28,5 +28,5 @@ __all__ = [
     "file_name", "tenant_from_path", "date_from_path", "manifest_location",
     "concat_hash", "surrogate_key",
     "normalize_tenant_code", "server_key", "tenant_folder",
-    "render_template", "render_template_text", "render_json_template",
+    "fill_text", "render_template_text", "render_json_template",
 ]

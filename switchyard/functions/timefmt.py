@@ -13,6 +13,8 @@ ISO_DATETIME = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
     r"([Zz]|[+-]\d{2}(:?\d{2})?)?$"
 )
+# The basic form, 20260816T205307 with an optional fraction and offset.
+_BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})((?:\.\d+)?(?:[Zz]|[+-]\d{2}:?(?:\d{2})?)?)$"
 _HAS_OFFSET = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
 _TIME_PART = r"[T ]\d{2}:\d{2}"
 
@@ -26,8 +28,10 @@ def to_utc_timestamp(text: Column) -> Column:
     """
     # Only the date-time part may carry the offset; a bare "-05" after the
     # date would otherwise look like one.
+    text = F.regexp_replace(text, _BASIC, "$1-$2-$3T$4:$5:$6$7")
     has_offset = F.regexp_extract(text, _TIME_PART + r".*" + _HAS_OFFSET, 0) != F.lit("")
-    explicit = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+    explicit = F.upper(F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))))
+    explicit = F.regexp_replace(explicit, r"([T ]\d{2}:\d{2})(Z|[+-])", "$1:00$2")  # the cast wants seconds
     return F.when(text.rlike(ISO_DATETIME), explicit.try_cast("timestamp"))
 
 

@@ -44,30 +44,3 @@ def empty_array(element_type: str) -> Column:
 def or_empty(arr: Column, element_type: str) -> Column:
     return F.coalesce(arr, empty_array(element_type))
 
-
-# Largest id list held in one row (one manifest document, one per-tenant
-# list).  Groups beyond it are split into hash shards of at most about this
-# many items, so no group is ever collected whole into one task.
-MAX_LIST_ITEMS = 1_000_000
-
-
-def with_shards(rows: DataFrame, group: list[str], hash_cols: list[str], max_items: int = MAX_LIST_ITEMS) -> DataFrame:
-    """Add ``shards`` (per group) and ``shard`` (per row) for bounded lists.
-
-    A group of ``n`` rows gets ``ceil(n / max_items)`` shards and each row
-    goes to the shard given by a hash of ``hash_cols``; groups within the
-    bound keep a single shard 0, so their list is the whole group.  The
-    per-group counts are an aggregate (one small row per group).
-    """
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    sized = counts.select(
-        *[F.col(c).alias(f"_g_{c}") for c in group],
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_items))).cast("int").alias("shards"),
-    )
-    cond = None
-    for c in group:
-        term = rows[c].eqNullSafe(sized[f"_g_{c}"])
-        cond = term if cond is None else cond & term
-    joined = rows.join(sized, cond, "inner").drop(*[f"_g_{c}" for c in group])
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in hash_cols]), F.col("shards").cast("long")).cast("int")
-    return joined.withColumn("shard", F.when(F.col("shards") == 1, F.lit(0)).otherwise(bucket))

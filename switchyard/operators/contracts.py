@@ -14,6 +14,7 @@ import json
 import re
 from dataclasses import dataclass, field
 from datetime import datetime
+from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -146,46 +147,44 @@ def parse_contract(path: str, text: str | bytes | None) -> Contract:
         atts_keep=tuple((raw.get("output_atts") or {}).get("technical_col_keep") or ()),
         raw=raw,
     )
-    check_references(contract)
+    technical_order(contract)  # rejects circles before any data is read
     return contract
 
 
-def check_references(contract: Contract) -> None:
-    """Walk technical-column references in resolution order (see
-    :class:`_TechnicalPlan`) and reject cycles before any data is read."""
-    specs = dict(contract.technical)
-    business = set(contract.business_names)
-    raw = contract.raw
-    done: set[str] = set()
-    stack: list[str] = []
-
-    def lookup(name: str) -> None:
-        ref = re.fullmatch(r"([^\[\]]+)\[([^\[\]]+)\]", name)
-        if name in done or name in business:
-            return
-        if ref and isinstance(raw.get(ref.group(1)), dict):
-            return
-        if name in raw and not isinstance(raw[name], (dict, list)):
-            return
-        if name in specs:
-            compute(name)
-
-    def compute(name: str) -> None:
-        if name in done:
-            return
-        if name in stack:
-            raise ContractError(f"{contract.path}: technical columns form a cycle through {name}")
-        stack.append(name)
-        spec = specs[name]
-        if spec.get("calculus_type") in ("concatetation", "field_mapping"):
-            for ref_name in spec.get("columns") or ():
-                if ref_name != NO_APPLY:
-                    lookup(ref_name)
-        stack.pop()
-        done.add(name)
+def _from_contract(raw: dict, name: str) -> tuple[bool, Any]:
+    """Whether a name stands for a contract field (``a`` or ``a[b]``), and its value."""
+    outer, bracket, inner = name.rstrip("]").partition("[")
+    if bracket and isinstance(raw.get(outer), dict):
+        return True, raw[outer].get(inner)
+    return name in raw and not isinstance(raw[name], (dict, list)), raw.get(name)
+
+
+def technical_order(contract: Contract) -> list[str]:
+    """Technical columns in the order to compute them: as declared, but each
+    after the ones that only it can take its values from.
 
+    Row fields and contract fields come before a technical column of the same
+    name, unless that column has been computed already.
+    """
+    specs = dict(contract.technical)
+    needs = {
+        name: [n for n in spec.get("columns") or () if n in specs and n not in contract.business_names
+               and not _from_contract(contract.raw, n)[0]]
+        if spec.get("calculus_type") in ("concatetation", "field_mapping") else []
+        for name, spec in specs.items()}
+    order: dict[str, None] = {}
     for name in specs:
-        compute(name)
+        branch, todo = {}, [name]
+        while todo:
+            at = todo.pop()
+            if at not in branch and at not in order:
+                branch[at] = [n for n in needs[at] if n not in order]
+                todo += branch[at]
+        try:
+            order.update(dict.fromkeys(TopologicalSorter(branch).static_order()))
+        except CycleError as exc:
+            raise ContractError(f"{contract.path}: technical columns form a cycle through {exc.args[1][0]}") from None
+    return list(order)
 
 
 def load_contracts(specs: DataFrame) -> list[tuple[str, Contract | ContractError]]:
@@ -201,6 +200,8 @@ def load_contracts(specs: DataFrame) -> list[tuple[str, Contract | ContractError
             out.append((row["path"], parse_contract(row["path"], row["content"])))
         except ContractError as exc:
             out.append((row["path"], exc))
+        except (AttributeError, KeyError, TypeError, ValueError) as exc:  # a part of another shape than expected
+            out.append((row["path"], ContractError(f"{row['path']}: malformed contract ({exc})")))
     return out
 
 
@@ -262,8 +263,10 @@ def _cast_one(c: ColumnSpec) -> tuple[Column, Column]:
     if c.type == "string":
         typed = raw
     elif c.type == "integer":
-        as_decimal = raw.try_cast("decimal(38,10)")
-        whole = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint"))
+        # 7, 7.0 and 7e0 are whole; no fraction is rounded away.
+        plain = F.when(raw.rlike(r"^[+-]?\d+(\.0*)?$"), F.regexp_extract(raw, r"^[+-]?\d+", 0).try_cast("bigint"))
+        real = raw.try_cast("double")
+        whole = F.coalesce(plain, F.when(raw.rlike("[eE]") & (real == F.floor(real)), real.try_cast("bigint")))
         literal = F.when(F.trim(raw).rlike(r"^[+-]?\d+$"), F.trim(raw).try_cast("bigint"))
         typed = F.when(kind == "STRING", literal).when(numeric, whole)
     elif c.type == "timestamp":
@@ -396,96 +399,54 @@ def _literal_text(value: Any) -> Column:
     return F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
-class _TechnicalPlan:
-    """Resolves technical columns to Column expressions.
+Lineage = dict[str, tuple[Column, Column]]  # value and text of each column
 
-    Names resolve in this order: an already computed technical column, a
-    row (business) field even when null, an ``a[b]`` reference into the
-    contract, a top-level contract field, a technical column computed on
-    demand, else null.  Declaration order therefore matters when names clash.
-    """
 
-    def __init__(self, contract: Contract, business: dict[str, Column], run_id: str, now: datetime):
-        self.contract = contract
-        self.business = business
-        self.types = {c.name: c.type for c in contract.columns}
-        self.specs = dict(contract.technical)
-        self.run_id = run_id
-        self.now = now
-        self.memo: dict[str, tuple[Column, Column, str]] = {}
-        self.stack: list[str] = []
-
-    def lookup(self, name: str) -> tuple[Column, Column]:
-        """(value, text) of a name referenced by a technical column."""
-        if name in self.memo:
-            value, text, _ = self.memo[name]
-            return value, text
-        if name in self.business:
-            col = self.business[name]
-            return col, value_text(col, self.types.get(name, "string"))
-        ref = re.fullmatch(r"([^\[\]]+)\[([^\[\]]+)\]", name)
-        raw = self.contract.raw
-        if ref and isinstance(raw.get(ref.group(1)), dict):
-            lit = _literal_text(raw[ref.group(1)].get(ref.group(2)))
-            return lit, lit
-        if name in raw and not isinstance(raw[name], (dict, list)):
-            lit = _literal_text(raw[name])
-            return lit, lit
-        if name in self.specs:
-            value, text, _ = self.compute(name)
-            return value, text
-        null = F.lit(None).cast("string")
-        return null, null
-
-    def compute(self, name: str) -> tuple[Column, Column, str]:
-        if name in self.memo:
-            return self.memo[name]
-        if name in self.stack:
-            raise ContractError(f"{self.contract.path}: technical columns form a cycle through {name}")
-        self.stack.append(name)
-        spec = self.specs[name]
-        kind = spec.get("calculus_type")
-        names = list(spec.get("columns") or ())
-        if kind == "execution_id":
-            value = F.lit(self.run_id)
-            result = (value, value, "string")
-        elif kind == "uniqe":
-            value = surrogate_key(self.run_id, F.lit(self.contract.path), F.col("source_path"))
-            result = (value, value, "string")
-        elif kind == "concatetation":
-            texts = [self.lookup(n)[1] for n in names]
-            value = concat_hash(texts, spec.get("delimiter", ""))
-            result = (value, value, "string")
-        elif kind == "field_mapping":
-            candidates = [self.lookup(n) for n in names if n != NO_APPLY]
-            if candidates:
-                value = F.coalesce(*[v.cast("string") for v, _ in candidates]) if len(candidates) > 1 else candidates[0][0].cast("string")
-                text = F.coalesce(*[t for _, t in candidates]) if len(candidates) > 1 else candidates[0][1]
-            else:
-                value = text = F.lit(None).cast("string")
-            result = (value, text, "string")
-        elif kind == "file_name":
-            value = file_name(F.col("source_path"))
-            result = (value, value, "string")
-        elif kind == "file_landing_date":
-            if name.endswith("_id"):
-                value = F.lit(date_text(self.now))
-                result = (value, value, "string")
-            else:
-                value = instant(self.now)
-                result = (value, timestamp_text(value), "timestamp")
-        else:
-            # Attribute kinds take a value per attribute row (attribute table only).
-            value = F.lit(None).cast("string")
-            result = (value, value, "string")
-        self.stack.pop()
-        self.memo[name] = result
-        return result
+def _constant(text: Column) -> tuple[Column, Column]:
+    return text, text
+
+
+def _load_date(name: str, now: datetime) -> tuple[Column, Column]:
+    if name.endswith("_id"):
+        return _constant(F.lit(date_text(now)))
+    return instant(now), timestamp_text(instant(now))
+
+
+def _first_value(found: list[tuple[Column, Column]]) -> tuple[Column, Column]:
+    nothing = F.lit(None).cast("string")
+    return F.coalesce(*[v.cast("string") for v, _ in found], nothing), F.coalesce(*[t for _, t in found], nothing)
+
+
+def lineage_columns(contract: Contract, run_id: str, now: datetime) -> Lineage:
+    """Value and text of every technical column over the business columns."""
+    fields = {c.name: (F.col(c.name), value_text(F.col(c.name), c.type)) for c in contract.columns}
+    done: Lineage = {}
+
+    def named(name: str) -> tuple[Column, Column]:
+        if name in done or name in fields:
+            return done.get(name) or fields[name]
+        known, value = _from_contract(contract.raw, name)
+        return _constant(_literal_text(value if known else None))
 
-    def resolve_all(self) -> dict[str, tuple[Column, Column, str]]:
-        for name, _ in self.contract.technical:
-            self.compute(name)
-        return self.memo
+    for name in technical_order(contract):
+        spec = dict(contract.technical)[name]
+        found = [named(n) for n in spec.get("columns") or () if n != NO_APPLY or spec["calculus_type"] == "concatetation"]
+        match spec["calculus_type"]:
+            case "execution_id":
+                done[name] = _constant(F.lit(run_id))
+            case "uniqe":
+                done[name] = _constant(surrogate_key(run_id, F.lit(contract.path), F.col("source_path")))
+            case "concatetation":
+                done[name] = _constant(concat_hash([text for _, text in found], spec.get("delimiter", "")))
+            case "field_mapping":
+                done[name] = _first_value(found)
+            case "file_name":
+                done[name] = _constant(file_name(F.col("source_path")))
+            case "file_landing_date":
+                done[name] = _load_date(name, now)
+            case _:  # filled per attribute row
+                done[name] = _constant(F.lit(None).cast("string"))
+    return done
 
 
 TECH_PREFIX = "_t_"
@@ -493,9 +454,8 @@ TECH_PREFIX = "_t_"
 
 def add_technical_columns(rows: DataFrame, contract: Contract, run_id: str, now: datetime) -> DataFrame:
     """Add every technical column as ``_t_<name>`` next to the business columns."""
-    plan = _TechnicalPlan(contract, {n: F.col(n) for n in contract.business_names}, run_id, now)
-    resolved = plan.resolve_all()
-    return rows.withColumns({TECH_PREFIX + name: value for name, (value, _, _) in resolved.items()})
+    lineage = lineage_columns(contract, run_id, now)
+    return rows.withColumns({TECH_PREFIX + name: value for name, (value, _) in lineage.items()})
 
 
 def technical_columns(rows: DataFrame, contract: Contract, run_id: str, now: datetime) -> DataFrame:
@@ -571,11 +531,10 @@ def eav_output(tech: DataFrame, contract: Contract, extra: tuple[str, ...] = ())
 
 def field_mapping(rows: DataFrame, contract: Contract, names: list[str]) -> Column:
     """First non-null of ``names`` resolved against the rows and the contract
-    (see :class:`_TechnicalPlan`); ``No apply`` entries are skipped."""
+    (see :func:`technical_order`); ``No apply`` entries are skipped."""
     spec = {"calculus_type": "field_mapping", "columns": list(names)}
     probe = Contract(**{**contract.__dict__, "technical": contract.technical + (("\u0000value", spec),)})
-    plan = _TechnicalPlan(probe, {n: F.col(n) for n in contract.business_names}, "", datetime(1970, 1, 1))
-    return plan.compute("\u0000value")[0]
+    return lineage_columns(probe, "", datetime(1970, 1, 1))["\u0000value"][0]
 
 
 def conform_output_types(

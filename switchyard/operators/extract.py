@@ -18,12 +18,10 @@ from switchyard.functions.jsonvalues import array_field, is_json_true, is_object
 from switchyard.functions.paths import file_name, tenant_from_path
 from switchyard.operators.common import (
     ITEM_TYPE,
-    MAX_LIST_ITEMS,
     PAIR_TYPE,
     dimension,
     empty_array,
     or_empty,
-    with_shards,
 )
 from switchyard.sources.documents import decode_documents, landing_day_listing, under_directory
 
@@ -487,20 +485,12 @@ def ids_by_tenant(ids: DataFrame) -> DataFrame:
     )
 
 
-def ordered_id_lists(ids: DataFrame, group: tuple[str, ...] = ("organization_id",),
-                     max_items: int = MAX_LIST_ITEMS) -> DataFrame:
-    """One row per group (and shard): distinct ``(id, id2)`` sorted by id then
-    id2 (null id2 first), ``id_count``, ``shard`` and ``shards``.
-
-    A group larger than ``max_items`` is split into hash shards (see
-    :func:`with_shards`), so no list ever holds an unbounded group; within
-    the bound each group is one row with its whole list.
-    """
-    distinct = ids.select(*group, "id", "id2").distinct()
-    sharded = with_shards(distinct, list(group), ["id", "id2"], max_items)
-    pairs = sharded.select(*group, "shard", "shards", F.struct(F.col("id"), F.col("id2")).cast(PAIR_TYPE).alias("_p"))
-    return pairs.groupBy(*group, "shard", "shards").agg(F.sort_array(F.collect_list("_p")).alias("ids")).select(
-        *group, F.size("ids").cast("bigint").alias("id_count"), "ids", "shard", "shards"
+def ordered_id_lists(ids: DataFrame, group: tuple[str, ...] = ("organization_id",)) -> DataFrame:
+    """One row per group: distinct ``(id, id2)`` sorted by id then id2 (null
+    id2 first), and ``id_count``."""
+    pairs = ids.select(*group, F.struct("id", "id2").cast(PAIR_TYPE).alias("_p")).distinct()
+    return pairs.groupBy(*group).agg(F.sort_array(F.collect_list("_p")).alias("ids")).select(
+        *group, F.size("ids").cast("bigint").alias("id_count"), "ids"
     )
 
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from switchyard.functions.tenants import normalize_tenant_code
 from switchyard.functions.text import strip_whitespace
-from switchyard.operators.common import MAX_LIST_ITEMS, with_shards
 
 UNKNOWN_USE_CASE = "CASO_USO_UNKNOWN"
-PAIRS_LIKE = "pairs_%.csv"
-RECORDINGS_LIKE = "recordings_%.csv"
-USECASES_LIKE = "usecases_%.csv"
+PAIRS_LIKE = r"pairs\_%.csv"
+RECORDINGS_LIKE = r"recordings\_%.csv"
+USECASES_LIKE = r"usecases\_%.csv"
 
 
 def _stripped(name: str):
@@ -133,18 +133,14 @@ def displaced_per_tenant(marked: DataFrame) -> DataFrame:
     return marked.groupBy("organization_id").agg(F.count_if(F.col("displaced")).alias("displaced_rows"))
 
 
-def group_by_use_case(marked: DataFrame, max_items: int = MAX_LIST_ITEMS) -> DataFrame:
+def group_by_use_case(marked: DataFrame) -> DataFrame:
     """One row per (tenant, use case) of non-displaced rows: the smallest
     destination pair, ``id_count`` and the sorted distinct ids.
-
-    Use cases with more than ``max_items`` ids are split into hash shards
-    (``shard``, ``shards``); the destination is the same on every shard.
     """
     key = ["organization_id", "caso_uso_nombre"]
     kept = marked.where(~F.col("displaced"))
     dest = kept.groupBy(*key).agg(F.min(F.struct("bucket_nombre", "prefix_nombre")).alias("_dest"))
-    ids = with_shards(kept.select(*key, "conversacion_id").distinct(), key, ["conversacion_id"], max_items)
-    lists = ids.groupBy(*key, "shard", "shards").agg(F.sort_array(F.collect_list("conversacion_id")).alias("ids"))
+    lists = kept.select(*key, "conversacion_id").distinct().groupBy(*key).agg(F.sort_array(F.collect_list("conversacion_id")).alias("ids"))
     return lists.join(dest, key, "inner").select(
         "organization_id",
         "caso_uso_nombre",
@@ -152,8 +148,6 @@ def group_by_use_case(marked: DataFrame, max_items: int = MAX_LIST_ITEMS) -> Dat
         F.col("_dest.prefix_nombre").alias("prefix_nombre"),
         F.size("ids").cast("bigint").alias("id_count"),
         "ids",
-        "shard",
-        "shards",
     )
 
 
@@ -202,3 +196,10 @@ def routed_use_case_rows(routed: DataFrame) -> DataFrame:
         strip_whitespace(F.col("prefix_nombre")).alias("prefix_nombre"),
         F.lit(False).alias("displaced"),
     ).where(F.col("organization_id").isNotNull())
+
+
+def catalog_use_cases(queues: DataFrame) -> DataFrame:
+    """Every ``(organization_id, caso_uso_nombre)`` that the queue catalog can route to."""
+    tenants = queues.withColumn("organizacion_id", normalize_tenant_code(F.col("organizacion_id")))
+    rows = routed_use_case_rows(tenants.withColumn("conversacion_id", F.lit(None).cast("string")))
+    return rows.select("organization_id", "caso_uso_nombre").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.paths import manifest_location
 from switchyard.functions.templates import render_template_text
-from switchyard.operators.common import MAX_LIST_ITEMS, PAIR_TYPE, dimension, with_shards
+from switchyard.operators.common import PAIR_TYPE, dimension
 
 # Kinds that "all" selects, the order of request stages in a flow, the
 # field names of two-part ids in manifests, and the regional API address.
@@ -136,22 +136,16 @@ def expand_request_stages(
     )
 
 
-def failed_tenant_report(split: DataFrame, tenant_ids: DataFrame, max_items: int = MAX_LIST_ITEMS) -> DataFrame:
-    """Failed (tag, tenant, error) with all of the tenant's ids, sorted, repeats kept.
-
-    A failed tenant with more than ``max_items`` ids gets several rows
-    (``shard``, ``shards``), each a bounded sorted list.
-    """
+def failed_tenant_report(split: DataFrame, tenant_ids: DataFrame) -> DataFrame:
+    """Failed (tag, tenant, error) with all of the tenant's ids, sorted, repeats kept."""
     failed = split.where(~F.col("servable")).select("tag", "organization_id", "error")
-    joined = failed.join(tenant_ids.select("organization_id", "id", "id2"), "organization_id", "left")
-    sharded = with_shards(joined, ["tag", "organization_id", "error"], ["id", "id2"], max_items)
     item = F.when(F.col("id").isNotNull(), F.struct("id", "id2").cast(PAIR_TYPE))
-    grouped = sharded.groupBy("tag", "organization_id", "error", "shard", "shards").agg(
-        F.sort_array(F.collect_list(item)).alias("ids")
-    )
-    return grouped.select(
-        "tag", "organization_id", "error", F.size("ids").cast("bigint").alias("id_count"), "ids", "shard", "shards"
-    )
+    ids = tenant_ids.join(dimension(failed.select("organization_id").distinct()), "organization_id", "left_semi")
+    lists = ids.groupBy("organization_id").agg(F.sort_array(F.collect_list(item)).alias("ids"))
+    ids = F.coalesce("ids", F.array().cast(f"array<{PAIR_TYPE}>"))
+    return failed.join(lists, "organization_id", "left").select(
+        "tag", "organization_id", "error", F.size(ids).cast("bigint").alias("id_count"), ids.alias("ids"))
+
 
 
 # --------------------------------------------------------------------------
@@ -226,7 +220,6 @@ def assemble_manifests(
     split: DataFrame,
     failed: DataFrame,
     day: str | None,
-    max_items: int = MAX_LIST_ITEMS,
 ) -> DataFrame:
     """One manifest per (tag, group, servable tenant) with ids.
 
@@ -238,8 +231,7 @@ def assemble_manifests(
     stages, failed_count, bucket_nombre, prefix_nombre, id_kind, document``
     where ``document`` is the flat JSON manifest: tag, date, tenant, sorted
     ids, one field per stage, the tag's failed tenants with their ids, and
-    the group fields when grouped.  A manifest with more than ``max_items``
-    ids is split into hash shards, one document each (``part``/``parts``).
+    the group fields when grouped.
     """
     grouped = all(c in fanned.columns for c in GROUP_COLUMNS)
     dated = "day" in fanned.columns
@@ -248,12 +240,11 @@ def assemble_manifests(
     served = split.where(F.col("servable")).select("tag", "organization_id")
     items = fanned.join(served, ["tag", "organization_id"], "left_semi")
     distinct_cols = keys + ["id_kind", "id", "id2"] + (["bucket_nombre", "prefix_nombre"] if grouped else [])
-    sharded = with_shards(items.select(*distinct_cols).distinct(), keys, ["id", "id2"], max_items)
     pair = F.struct("id", "id2").cast(PAIR_TYPE)
     aggs = [F.sort_array(F.collect_set(pair)).alias("ids"), F.min("id_kind").alias("id_kind")]
     if grouped:
         aggs.append(F.min(F.struct("bucket_nombre", "prefix_nombre")).alias("_dest"))
-    lists = sharded.groupBy(*keys, "shard", "shards").agg(*aggs)
+    lists = items.select(*distinct_cols).distinct().groupBy(*keys).agg(*aggs)
     members = stage_json(stages).groupBy("tag", "organization_id").agg(
         F.sort_array(F.collect_list(F.struct("stage_rank", "stage", "member"))).alias("_stages")
     )
@@ -294,7 +285,7 @@ def assemble_manifests(
         else [F.lit(None).cast("string").alias(c) for c in GROUP_COLUMNS]
     )
     base = joined.select(
-        "tag", "organization_id", "id_kind", "ids", "_stages", "failed_count", "shard", "shards", *group_cols,
+        "tag", "organization_id", "id_kind", "ids", "_stages", "failed_count", *group_cols,
         date_text.alias("_date"),
         failed_json.alias("_failed_json"), stage_members.alias("_stage_members"),
     )
@@ -305,7 +296,6 @@ def assemble_manifests(
         _member("ids", ids_json(F.col("ids"), F.col("id_kind"))),
         F.col("_stage_members"),
         _member("failed_organizations", F.col("_failed_json")),
-        F.when(F.col("shards") > 1, _members(F.to_json(F.struct(F.col("shard").alias("part"), F.col("shards").alias("parts"))))),
         _members(groups) if grouped else F.lit(None).cast("string"),
     )
     return base.select(
@@ -322,43 +312,28 @@ def assemble_manifests(
         "bucket_nombre",
         "prefix_nombre",
         "id_kind",
-        "shard",
-        "shards",
         document.alias("document"),
     )
 
 
-def with_locations(manifests: DataFrame, strict: bool = False, dated: bool = False) -> DataFrame:
-    """Add ``location`` and ``collision``.
+def with_locations(manifests: DataFrame, catalog: DataFrame | None = None, dated: bool = False) -> DataFrame:
+    """Add the ``location`` of every manifest; no two share one.
 
-    Two use cases whose names differ only by ``/`` and ``-`` map to one key
-    within a tag and tenant; such manifests are flagged (``collision``) so
-    they are reported instead of overwriting each other, or, with
-    ``strict``, the job fails.
+    Use cases of a tenant whose names differ only by ``/`` and ``-`` would
+    share a key.  A name without ``/`` keeps it; the others get a suffix made
+    from their full name.  Whether names clash is read from ``catalog``
+    (``organization_id, caso_uso_nombre``, by default the manifests), so that
+    locations do not depend on which use cases a day has.
     """
-    loc = manifest_location(F.col("tag"), F.col("caso_uso_nombre"), F.col("organization_id"))
-    if dated:
-        # Backfills keep one folder per landing day: <tag>/<date>/...
-        loc = manifest_location(
-            F.concat_ws("/", F.col("tag"), F.col("date")), F.col("caso_uso_nombre"), F.col("organization_id")
-        )
-    if "shards" in manifests.columns:
-        part = F.concat(F.lit(".part-"), F.lpad(F.col("shard").cast("string"), 5, "0"), F.lit(".json"))
-        loc = F.when(F.col("shards") > 1, F.regexp_replace(loc, r"\.json$", part)).otherwise(loc)
-    located = manifests.withColumn("location", loc)
-    clashes = located.groupBy("location").agg(
-        F.count_distinct(F.coalesce(F.col("caso_uso_nombre"), F.lit(""))).alias("_n")
-    )
-    checked = located.join(clashes, "location", "left").withColumn("collision", F.col("_n") > 1).drop("_n")
-    if strict:
-        checked = checked.withColumn(
-            "location",
-            F.when(
-                F.col("collision"),
-                F.raise_error(F.concat(F.lit("two use cases share manifest location "), F.col("location"))),
-            ).otherwise(F.col("location")),
-        )
-    return checked
+    dashed = F.replace("caso_uso_nombre", F.lit("/"), F.lit("-"))
+    names = (manifests if catalog is None else catalog).select("organization_id", "caso_uso_nombre").distinct()
+    shared = names.groupBy("organization_id", dashed.alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1")
+    located = manifests.withColumn("_key", dashed).join(shared, ["organization_id", "_key"], "left")
+    suffix = F.concat(F.lit("~"), F.substr(F.sha2("caso_uso_nombre", 256), F.lit(1), F.lit(12)))
+    own = F.when(F.contains("caso_uso_nombre", F.lit("/")) & F.col("_n").isNotNull(), F.concat("caso_uso_nombre", suffix))
+    folder = F.concat_ws("/", "tag", "date") if dated else F.col("tag")  # backfills keep a folder per day
+    location = manifest_location(folder, F.coalesce(own, F.col("caso_uso_nombre")), F.col("organization_id"))
+    return located.withColumn("location", location).drop("_key", "_n").select(*manifests.columns, "location")
 
 
 def manifest_index(manifests: DataFrame, failed: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from switchyard.plans.catalog import CONTRACT_PATH, NOW, RUN_ID, load
 from switchyard.session import work_path
 from switchyard.sources.documents import scan_json_documents
 
-TRANSCRIPTS_ROOT = "providers-landing/external/nexo/transacciones/voicebot/transcripciones"
 # Candidates of the packaged field-mapping job: a row field, a skipped
 # marker, a contract field and a reference into the contract's core output.
 FIELD_MAPPING_CANDIDATES = ["interaccion_resultado", "No apply", "channel_id", "output_core[output_name_file]"]

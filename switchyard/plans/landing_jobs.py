@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from switchyard.operators import extract as x
 from switchyard.plans.catalog import SPAN, load
-from switchyard.plans.contract_jobs import TRANSCRIPTS_ROOT
 from switchyard.sources import documents as d
 from switchyard.sources.requests import scan_lookup_requests as _scan_lookups
 
@@ -28,7 +27,7 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON object of the transcription, landing and request stores, with its read outcome."""
     parts = [
-        d.scan_json_documents(load(spark, data_dir, "transcript_files"), TRANSCRIPTS_ROOT),
+        d.scan_json_documents(load(spark, data_dir, "transcript_files"), ""),
         d.scan_json_documents(_landing(spark, data_dir), "landing"),
         d.scan_json_documents(load(spark, data_dir, "request_files"), "requests"),
     ]
@@ -37,7 +36,7 @@ def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read or skipped, with the reason, for every transcription and landed JSON file."""
-    return d.scan_quarantine(load(spark, data_dir, "transcript_files"), TRANSCRIPTS_ROOT).unionByName(
+    return d.scan_quarantine(load(spark, data_dir, "transcript_files"), "").unionByName(
         d.scan_quarantine(_landing(spark, data_dir), "landing")
     )
 

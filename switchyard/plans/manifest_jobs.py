@@ -77,11 +77,13 @@ def manifest_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Storage keys of the grouped recordings manifests and the landing day's manifests."""
-    grouped = _recordings_run(spark, data_dir)
-    plain = _landing_run(spark, data_dir).manifests
+    """Storage keys of the landing day's manifests, and of every use case the
+    queue catalog names under every enabled recording flow."""
+    flows = load(spark, data_dir, "flows").where("enabled and id_kind = 'recording'").select("tag")
+    use_cases = g.catalog_use_cases(load(spark, data_dir, "queues"))
+    grouped = m.with_locations(use_cases.crossJoin(F.broadcast(flows)), use_cases)  # both are small configuration
     cols = ["tag", "caso_uso_nombre", "organization_id", "location"]
-    return grouped.manifests.select(*cols).unionByName(plain.select(*cols))
+    return _landing_run(spark, data_dir).manifests.select(*cols).unionByName(grouped.select(*cols))
 
 
 def _written(spark: SparkSession, run: job.ManifestRun) -> DataFrame:
@@ -153,7 +155,8 @@ def _recordings_run(spark: SparkSession, data_dir: str) -> job.ManifestRun:
         "organization_id", F.lit("recording").alias("id_kind"), F.col("conversacion_id").alias("id"),
         F.lit(None).cast("string").alias("id2"), *m.GROUP_COLUMNS,
     )
-    run = job.build_manifests(items, picked, endpoints, tenants, DAY)
+    catalog = g.catalog_use_cases(load(spark, data_dir, "queues"))
+    run = job.build_manifests(items, picked, endpoints, tenants, DAY, use_cases=catalog)
     run.checks["destinations"] = g.check_group_destinations(grouped)
     return run
 

@@ -5,9 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from switchyard.operators.common import MAX_LIST_ITEMS
 from switchyard.operators.manifests import (
     Flow,
     assemble_manifests,
@@ -30,7 +28,6 @@ class ManifestRun:
     """Lazy outputs of a manifest run; ``written`` lists locations once written."""
 
     manifests: DataFrame
-    collisions: DataFrame
     index: DataFrame
     failed: DataFrame
     split: DataFrame
@@ -46,17 +43,16 @@ def build_manifests(
     tenants: DataFrame,
     day: str | None,
     token: str = "{token}",
-    strict_locations: bool = False,
-    max_items: int = MAX_LIST_ITEMS,
+    use_cases: DataFrame | None = None,
 ) -> ManifestRun:
     """Compose fan-out, server split, request stages, failures and documents.
 
     ``items``: ``organization_id, id_kind, id, id2`` (plus group columns for
     grouped sources, and ``day`` for a backfill of many landing days, which
     then gives one manifest per flow, day and tenant under ``<tag>/<date>/``).  ``flows`` is an already validated selection, so an
-    invalid selection has failed before this is called.  Manifests whose
-    locations collide are set aside in ``collisions`` and not written
-    (``strict_locations`` fails the job instead).
+    invalid selection has failed before this is called.  ``use_cases``
+    is the catalog that decides which use cases need a location of their own
+    (see :func:`with_locations`).
     """
     spark = items.sparkSession
     # The id set feeds the fan-out, the server split, the failure report and
@@ -71,16 +67,12 @@ def build_manifests(
     split = split_servable_tenants(fanned, tenants)
     stages = expand_request_stages(split, endpoints, selected, token)
     tenant_ids = items.select("organization_id", "id", "id2")
-    failed = failed_tenant_report(split, tenant_ids, max_items)
+    failed = failed_tenant_report(split, tenant_ids)
     dated = "day" in items.columns
-    located = with_locations(
-        assemble_manifests(fanned, stages, split, failed, day, max_items), strict=strict_locations, dated=dated
-    )
-    manifests = (located if strict_locations else located.where(~F.col("collision"))).drop("collision")
-    collisions = located.where(F.col("collision")).select("tag", "caso_uso_nombre", "organization_id", "location")
+    manifests = with_locations(assemble_manifests(fanned, stages, split, failed, day), use_cases, dated)
     index = manifest_index(manifests, failed)
     return ManifestRun(
-        manifests=manifests, collisions=collisions, index=index, failed=failed, split=split, stages=stages
+        manifests=manifests, index=index, failed=failed, split=split, stages=stages
     )
 
 

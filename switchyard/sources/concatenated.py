@@ -3,47 +3,73 @@
 Stream delivery services write records back to back with no separator, one
 per line, as one array or alone.  Spark's JSON readers keep only the first
 of ``{...}{...}`` and silently drop the rest, so splitting is done per file
-with Python's JSON scanner inside ``mapInArrow``: files are distributed over
+in Python inside ``mapInArrow``: files are distributed over
 tasks and each task streams Arrow batches.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.sources.documents import spread, under_directory
+from switchyard.sources.documents import under_directory
 
+BATCH_ROWS = 10_000  # rows passed on at once
 RECORD_SCHEMA = "source_path string, ordinal bigint, json string, error string"
 _ARROW_SCHEMA = pa.schema(
     [("source_path", pa.string()), ("ordinal", pa.int64()), ("json", pa.string()), ("error", pa.string())]
 )
-_WHITE = " \t\r\n"
+# Strings (whole, or a lone quote), brackets, and runs of anything else.
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*+"|["\[\]{}]|[^\s"\[\]{}]+', re.DOTALL)
+_DEPTH = {"{": 1, "[": 1, "}": -1, "]": -1}
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _unique(members: list[tuple]) -> dict:
+    found = dict(members)
+    if len(found) < len(members):
+        raise ValueError("repeated key")
+    return found
+
+
+def record_texts(text: str) -> Iterator[str]:
+    """Cut text where its brackets close: one piece per top-level value."""
+    depth, start = 0, 0
+    for token in _TOKEN.finditer(text):
+        if depth == 0:
+            start = token.start()
+        depth += _DEPTH.get(token[0], 0)
+        if depth == 0:
+            yield text[start:token.end()]
+        elif depth < 0:
+            raise ValueError("a bracket closes that was not opened")
+    if depth:
+        raise ValueError("the last record is cut off")
 
 
 def split_json_values(text: str) -> list[str]:
-    """Split text into JSON records; a top-level array yields its elements.
+    """The JSON records of a text; an array yields its elements.
 
-    Raises ``ValueError`` on malformed text anywhere in the file.
+    Raises ``ValueError`` on anything that is not JSON, a number such as
+    ``NaN`` and an object with a repeated key included.
     """
-    decoder = json.JSONDecoder()
     records: list[str] = []
-    pos, end = 0, len(text)
-    while True:
-        while pos < end and text[pos] in _WHITE:
-            pos += 1
-        if pos >= end:
-            return records
-        value, stop = decoder.raw_decode(text, pos)
+    for record in record_texts(text):
+        value = json.loads(record, parse_constant=_refuse, object_pairs_hook=_unique)
         if isinstance(value, list):
-            records.extend(json.dumps(v, ensure_ascii=False, separators=(",", ":")) for v in value)
+            records += [json.dumps(v, ensure_ascii=False, separators=(",", ":")) for v in value]
         else:
-            records.append(text[pos:stop])
-        pos = stop
+            records.append(record)
+    return records
 
 
 def _splitter(require_objects: bool):
@@ -53,37 +79,29 @@ def _splitter(require_objects: bool):
     return run
 
 
+def _file_rows(path: str, content: bytes | None, require_objects: bool) -> Iterator[dict]:
+    """A row per record of one file, or one row that says why it is rejected."""
+    reason = "not_utf8"
+    try:
+        text = (content or b"").decode("utf-8").removeprefix("\ufeff")
+        reason = "malformed"
+        records = split_json_values(text)
+    except (ValueError, RecursionError):
+        yield {"source_path": path, "error": reason}
+        return
+    if require_objects and any(not r.startswith("{") for r in records):
+        yield {"source_path": path, "error": "non-object record"}
+        return
+    for ordinal, record in enumerate(records):
+        yield {"source_path": path, "ordinal": ordinal, "json": record}
+
+
 def _split_batches(batches: Iterator[pa.RecordBatch], require_objects: bool = False) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out_path: list[str] = []
-        out_ord: list[int | None] = []
-        out_json: list[str | None] = []
-        out_err: list[str | None] = []
-        for path, content in zip(paths, contents):
-            try:
-                text = (content or b"").decode("utf-8")
-            except UnicodeDecodeError:
-                out_path.append(path), out_ord.append(None), out_json.append(None), out_err.append("not_utf8")
-                continue
-            if text.startswith("\ufeff"):
-                text = text[1:]
-            try:
-                records = split_json_values(text)
-            except ValueError:
-                out_path.append(path), out_ord.append(None), out_json.append(None), out_err.append("malformed")
-                continue
-            if require_objects and any(not r.startswith("{") for r in records):
-                out_path.append(path), out_ord.append(None), out_json.append(None), out_err.append("non-object record")
-                continue
-            for i, record in enumerate(records):
-                out_path.append(path), out_ord.append(i), out_json.append(record), out_err.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_path, pa.string()), pa.array(out_ord, pa.int64()),
-             pa.array(out_json, pa.string()), pa.array(out_err, pa.string())],
-            schema=_ARROW_SCHEMA,
-        )
+        files = zip(batch.column("path"), batch.column("content"))
+        rows = (row for p, c in files for row in _file_rows(p.as_py(), c.as_py(), require_objects))
+        while block := list(islice(rows, BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(block, schema=_ARROW_SCHEMA)
 
 
 def split_delivery_files(files: DataFrame, directory: str = "feeds/firehose", require_objects: bool = False) -> DataFrame:
@@ -94,7 +112,7 @@ def split_delivery_files(files: DataFrame, directory: str = "feeds/firehose", re
     ``require_objects`` a file holding any non-object record is rejected
     whole, decided inside the same pass so no shuffle is needed.
     """
-    listed = spread(files.where(under_directory(F.col("path"), directory)).select("path", "content"))
+    listed = files.where(under_directory(F.col("path"), directory)).select("path", "content")
     return listed.mapInArrow(_splitter(require_objects), RECORD_SCHEMA)
 
 

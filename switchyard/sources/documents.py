@@ -56,22 +56,6 @@ def object_files(spark: SparkSession, root: str, *globs: str) -> DataFrame:
     )
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Spread an under-partitioned listing over all cores before parsing.
-
-    Archive tables of small objects can arrive as a single Parquet row group,
-    which Spark reads as one task; parsing would then run on one core.  Only
-    when a listing has fewer partitions than the cluster has cores is it
-    redistributed (round-robin, after the key filters); large listings
-    already span many partitions and are left alone, so no raw bytes are
-    shuffled at scale.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
-
-
 def relative_key(path: Column, root: str) -> Column:
     """An object's key below ``root`` from the absolute URI Spark lists."""
     scheme = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
@@ -81,8 +65,9 @@ def relative_key(path: Column, root: str) -> Column:
 
 
 def under_directory(path: Column, directory: str) -> Column:
-    """True for keys strictly inside ``directory`` (so ``P2/`` is not under ``P``)."""
-    return path.startswith(directory.rstrip("/") + "/")
+    """True for keys strictly inside ``directory`` (so ``P2/`` is not
+    under ``P``); every key is under the empty directory."""
+    return path.startswith(directory.rstrip("/") + "/") if directory else F.lit(True)
 
 
 def json_name(path: Column) -> Column:
@@ -95,9 +80,9 @@ def decode_documents(files: DataFrame, keep_doc: bool = True, extra: tuple[str,
 
     ``doc`` is the parsed ``VARIANT`` (null unless the file reads).  Parsing
     stays in the JVM: ``try_parse_json`` rejects repeated keys, and wrapping
-    the text in brackets makes ``json_array_length`` reject trailing content.
+    the text in brackets must give an array of one value, and of two with
+    another one behind it, which no trailing content does.
     """
-    files = spread(files)
     content = F.col("content")
     decoded = F.try_validate_utf8(content.cast("string"))
     text = F.when(decoded.startswith(BOM), F.substring(decoded, 2, 1 << 30)).otherwise(decoded)
@@ -108,7 +93,8 @@ def decode_documents(files: DataFrame, keep_doc: bool = True, extra: tuple[str,
         text.alias("text"),
     )
     doc = F.try_parse_json(F.col("text"))
-    single = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == F.lit(1)
+    single = (F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1) & (
+        F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit(",0]"))) == 2)
     parsed = staged.withColumn("_doc", doc).withColumn(
         "error",
         F.when(F.col("_empty"), F.lit("empty"))

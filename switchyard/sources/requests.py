@@ -5,13 +5,14 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.jsonvalues import array_field, is_object, json_kind, string_field
-from switchyard.sources.documents import scan_json_documents, spread, under_directory
+from switchyard.sources.documents import scan_json_documents, under_directory
 
 
 def _as_list(doc: Column, wrapper: str | None) -> Column:
@@ -123,6 +124,7 @@ CSV_SCHEMA = (
     "organizacion string, caso_uso_nombre string, cola_nombre string, bucket_nombre string, "
     "prefix_nombre string, cliente_prefijo string, error string"
 )
+BATCH_ROWS = 10_000  # rows passed on at once
 _CSV_FIELDS = [f.strip().split(" ")[0] for f in CSV_SCHEMA.split(",")]
 _CSV_ARROW = pa.schema([(name, pa.int64() if name == "row_number" else pa.string()) for name in _CSV_FIELDS])
 
@@ -137,6 +139,7 @@ def parse_csv_export(path: str, content: bytes) -> list[dict]:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError:
         return [{"source_path": path, "error": "not_utf8"}]
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a value can be as long as its file
     reader = csv.reader(io.StringIO(text, newline=""), strict=False)
     header = next(reader, None)
     if header is None:
@@ -166,15 +169,15 @@ def parse_csv_export(path: str, content: bytes) -> list[dict]:
 
 def _csv_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: list[dict] = []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            rows.extend(parse_csv_export(path, content or b""))
-        yield pa.RecordBatch.from_pylist(rows, schema=_CSV_ARROW)
+        files = zip(batch.column("path"), batch.column("content"))
+        rows = (row for path, content in files for row in parse_csv_export(path.as_py(), content.as_py() or b""))
+        while block := list(islice(rows, BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(block, schema=_CSV_ARROW)
 
 
 def split_csv_exports(files: DataFrame, directory: str = "requests/csv", name_like: str = "%.csv") -> DataFrame:
     listed = files.where(under_directory(F.col("path"), directory) & F.lower(F.col("path")).like(name_like))
-    return spread(listed.select("path", "content")).mapInArrow(_csv_batches, CSV_SCHEMA)
+    return listed.select("path", "content").mapInArrow(_csv_batches, CSV_SCHEMA)
 
 
 def scan_csv_ids(

@@ -48,10 +48,11 @@ def object_stream(
             F.col("length"),
             F.col("content"),
         )
-    reader = spark.readStream.schema(OBJECT_SCHEMA).option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
+    # A table is one file, several files, or a folder of part files.
+    reader = spark.readStream.schema(OBJECT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(archive_dir)
+    return reader.parquet(f"{archive_dir.rstrip('/')}/{table}{{.parquet,-*.parquet}}")
 
 
 def _batch_writer(output: str, transform: Callable[[DataFrame, int], DataFrame | None]):

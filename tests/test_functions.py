@@ -14,7 +14,8 @@ from switchyard.functions import (
     manifest_location,
     normalize_tenant_code,
     remove_accents,
-    render_template,
+    fill_text,
+    render_json_template,
     render_template_text,
     server_key,
     strip_whitespace,
@@ -100,9 +101,13 @@ def test_normalize_tenant_code(spark):
 
 def test_render_templates(spark):
     values = {"a": "1", "b": "2"}
-    assert render_template("x{a}y{b}", values) == "x1y2"
-    assert render_template("x{a}y{c}", values) == "x{a}y{c}"
-    assert render_template({"k{a}": ["{a}", {"n": "{b}"}], "z": 3}, values) == {"k{a}": ["1", {"n": "2"}], "z": 3}
+    assert fill_text("x{a}y{b}", values) == "x1y2"
+    assert fill_text("x{a}y{c}", values) == "x{a}y{c}"
+    nested = spark.createDataFrame([('{"k{a}": ["{a}", {"n": "{b}: \\"{a}\\""}], "z": 3}',), (None,)], "t string")
+    assert [r[0] for r in nested.select(render_json_template(F.col("t"), values)).collect()] == [
+        '{"k{a}":["1",{"n":"2: \\"1\\""}],"z":3}', None]
+    looks_like_one = F.create_map(F.lit("a"), F.lit("{b}"), F.lit("b"), F.lit("X"))
+    assert spark.range(1).select(render_template_text(F.lit("{a}-{b}"), looks_like_one)).first()[0] == "{b}-X"
     df = spark.createDataFrame([("x{a}y{b}",), ("x{a}y{c}",), ("none",), (None,)], "t string")
     vmap = F.create_map(F.lit("a"), F.lit("1"), F.lit("b"), F.lit("2"))
     got = [r[0] for r in df.select(render_template_text(F.col("t"), vmap)).collect()]

@@ -107,43 +107,29 @@ def test_grouped_manifests_and_collisions(spark, config):
         "prefix_nombre string",
     )
     run = job.build_manifests(grouped, m.select_flows(flows, ["conv"]), endpoints, tenants, "2026-08-16")
-    assert [r["location"] for r in run.manifests.collect()] == ["conv/C/org-1.json"]
-    assert sorted(r["caso_uso_nombre"] for r in run.collisions.collect()) == ["A-B", "A/B"]
-    doc = json.loads(run.manifests.first()["document"])
-    assert (doc["caso_uso_nombre"], doc["bucket_nombre"], doc["prefix_nombre"]) == ("C", "bk", "p3")
-    strict = job.build_manifests(grouped, m.select_flows(flows, ["conv"]), endpoints, tenants, "2026-08-16",
-                                 strict_locations=True)
-    with pytest.raises(Exception, match="share manifest location"):
-        strict.manifests.collect()
-
-
-def test_large_lists_are_sharded(spark, config):
-    flows, endpoints, tenants = config
-    many = spark.createDataFrame(
-        [("org-1", "conversation", f"c{i:02d}", None) for i in range(9)] + [("org-9", "conversation", "z", None)],
-        "organization_id string, id_kind string, id string, id2 string",
-    )
-    run = job.build_manifests(many, m.select_flows(flows, ["conv"]), endpoints, tenants, "2026-08-16", max_items=4)
-    rows = run.manifests.collect()
-    assert {r["shards"] for r in rows} == {3}
-    assert sorted(r["location"] for r in rows) == [f"conv/org-1.part-0000{i}.json" for i in range(3)]
-    ids = [i for r in rows for i in json.loads(r["document"])["ids"]]
-    assert sorted(ids) == [f"c{i:02d}" for i in range(9)]
-    assert all(json.loads(r["document"])["ids"] == sorted(json.loads(r["document"])["ids"]) for r in rows)
-    assert {json.loads(r["document"])["parts"] for r in rows} == {3}
-
-
-def test_ordered_lists_shard_beyond_bound(spark):
-    from switchyard.operators.extract import ordered_id_lists
-
-    ids = spark.createDataFrame([("org-1", f"c{i}", None) for i in range(10)] + [("org-2", "a", None)],
-                                "organization_id string, id string, id2 string")
-    rows = ordered_id_lists(ids, max_items=4).collect()
-    small = [r for r in rows if r["organization_id"] == "org-2"]
-    assert len(small) == 1 and small[0]["shards"] == 1 and small[0]["id_count"] == 1
-    big = [r for r in rows if r["organization_id"] == "org-1"]
-    assert {r["shards"] for r in big} == {3}
-    assert sorted(p["id"] for r in big for p in r["ids"]) == sorted(f"c{i}" for i in range(10))
+    rows = {r["caso_uso_nombre"]: r for r in run.manifests.collect()}
+    assert rows["A-B"]["location"] == "conv/A-B/org-1.json" and rows["C"]["location"] == "conv/C/org-1.json"
+    assert rows["A/B"]["location"].startswith("conv/A-B~") and rows["A/B"]["location"].endswith("/org-1.json")
+    doc = json.loads(rows["A/B"]["document"])
+    assert (doc["caso_uso_nombre"], doc["prefix_nombre"], doc["ids"]) == ("A/B", "p1", ["c1"])
+    # Locations follow the catalog, not which use cases are there.
+    alone = grouped.where("caso_uso_nombre = 'A/B'")
+    again = job.build_manifests(alone, m.select_flows(flows, ["conv"]), endpoints, tenants, "2026-08-17", use_cases=grouped)
+    assert again.manifests.first()["location"] == rows["A/B"]["location"]
+
+
+def test_every_routed_conversation_is_written(spark, sf001):
+    from switchyard.operators import routing
+    from switchyard.plans import manifest_jobs
+    from switchyard.plans.catalog import LANDING_DAY, load
+
+    run = manifest_jobs._recordings_run(spark, sf001)
+    written = {(r["organization_id"], p["id"]) for r in run.manifests.collect() for p in r["ids"]}
+    routed = routing.route_recorded_conversations(
+        *[load(spark, sf001, t) for t in ("call_sessions", "call_segments", "queues")], LANDING_DAY, LANDING_DAY)
+    served = {r["organization_id"] for r in load(spark, sf001, "tenants").where("server_key is not null").collect()}
+    assert written == {(r["organizacion_id"], r["conversacion_id"]) for r in routed.collect() if r["organizacion_id"] in served}
+    assert written
 
 
 def test_backfill_by_day_matches_single_day(spark, sf001):
