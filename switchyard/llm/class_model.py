@@ -25,7 +25,7 @@ from switchyard.session import checkpoint_root
 
 CLASSED_WORDS = 1_000  # words that exchange clustering sorts
 CLASSES = 50
-SHARED_WORDS = 300_000  # frequent words whose counts every task holds (about 40 MB)
+SHARED_WORDS = 300_000  # at most so many frequent words' counts are held by every task (about 40 MB)
 SMOOTHING = 0.1  # added to every count, an unseen word's included
 END = b"\n"  # closes every text; no word contains it
 COUNTS_AT_ONCE = 2_000_000  # distinct keys a task holds before it passes counts on
@@ -68,7 +68,15 @@ def count_words(texts: DataFrame, shared_words: int = SHARED_WORDS) -> Vocabular
     """Count every word of ``texts(text)``."""
     counts = texts.mapInPandas(_word_counts, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(shared_words).toPandas()
+    # The lowest count that no more than shared_words words reach; how many
+    # words have each count is a short table.
+    least, total = tokens + 1, 0
+    for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        total += row.words
+        if total > shared_words:
+            break
+        least = row.n
+    top = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     return Vocabulary(counts, tokens, words, list(zip(map(bytes, top["word"]), top["n"].tolist())))
 
 
