@@ -66,7 +66,7 @@ def document_probability(features: DataFrame, names: list[str], labels: DataFram
     """
     chosen = labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("double").alias("label")).dropna()
     chosen = chosen.orderBy(F.xxhash64("_id"), "label").limit(training_rows)
-    rows = features.join(chosen, F.col("id") == F.col("_id")).select("label", *names).coalesce(4).cache()
+    rows = features.join(chosen, F.col("id") == F.col("_id")).select("label", *names).repartition(4).cache()
     total, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, total):
         return F.lit((good + 1) / (total + 2))
