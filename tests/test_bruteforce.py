@@ -138,9 +138,9 @@ def test_unit_list_ids(spark, data_root, folder):
 def test_quarantine_reasons(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     want = {}
-    for table, root in (("transcript_files", ""), ("landing_files", "landing")):
+    for table, root in (("transcript_files", ""), ("landing_files", "landing/")):
         for path, content in objects(data_dir, table):
-            if path.startswith(root + "/") and path.lower().endswith(".json"):
+            if path.startswith(root) and path.lower().endswith(".json"):
                 err = read_rule(content)[1]
                 want[path] = ("read" if err is None else "skipped", err)
     got = {r["source_path"]: (r["status"], r["reason"]) for r in landing_jobs.scan_quarantine(spark, data_dir).collect()}
