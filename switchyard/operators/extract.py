@@ -300,11 +300,23 @@ def unit_list_ids(files: DataFrame, kinds: tuple[str, ...] = UNIT_KINDS, base: s
     return extract_items(elements, unit_items(F.col("e"), kinds), keep)
 
 
-def landing_unit_ids(files: DataFrame, day: date | str, kinds: tuple[str, ...] = UNIT_KINDS) -> DataFrame:
-    """Unit ids of one landing day, all tenants."""
-    docs = landing_docs(files, UNITS_BASE, day)
-    elements = endpoint_elements(docs.where(F.col("has_endpoint")))
-    return extract_items(elements, unit_items(F.col("e"), kinds)).select(*ITEM_COLUMNS)
+def landing_unit_ids(files: DataFrame, day, kinds: tuple[str, ...] = UNIT_KINDS, by_day: bool = False) -> DataFrame:
+    """Unit ids of one landing day (or a range), all tenants; with ``by_day``
+    the landing ``day`` is kept as a column."""
+    from switchyard.functions.paths import date_from_path
+
+    docs = landing_docs(files, UNITS_BASE, day).where(F.col("has_endpoint"))
+    keep = ("organization_id", "day") if by_day else ("organization_id",)
+    if by_day:
+        docs = docs.withColumn("day", date_from_path(F.col("source_path")))
+    elements = endpoint_elements(docs, keep)
+    return extract_items(elements, unit_items(F.col("e"), kinds), keep).select(*keep, *ITEM_COLUMNS[1:])
+
+
+def skipped_landing_files(files: DataFrame, base: str, day) -> DataFrame:
+    """``organization_id, source_path, reason`` of landed files that give no ids."""
+    docs = landing_docs(files, base, day).where(F.col("error").isNotNull() | ~F.col("has_endpoint"))
+    return docs.select("organization_id", "source_path", F.coalesce("error", F.lit("no endpoint list")).alias("reason"))
 
 
 # --------------------------------------------------------------------------
@@ -524,22 +536,28 @@ def requested_landing_docs(files: DataFrame, requests: DataFrame, base: str = DE
     return docs.where(F.col("error").isNull())
 
 
-def lookup_requested_conversations(
-    files: DataFrame, requests: DataFrame, kind: str, base: str = DETAILS_BASE
+def requested_items(
+    files: DataFrame, requests: DataFrame, kinds: tuple[str, ...], base: str = DETAILS_BASE
 ) -> DataFrame:
-    """Ids of kind ``kind`` from only the requested conversations.
+    """Ids of several kinds from only the requested conversations, in one pass.
 
     A conversation is kept when its ``conversationId`` is a requested id of
     the same tenant and date.  One row per distinct
-    ``(organization_id, date, id, id2)``.
+    ``(organization_id, date, id_kind, id, id2)``.
     """
     docs = requested_landing_docs(files, requests, base)
     elements = endpoint_elements(docs, ("organization_id", "date"))
     elements = elements.withColumn("_cid", nonempty_string(F.col("e"), "$.conversationId"))
     asked = requests.select("organization_id", "date", F.col("id").alias("_cid")).distinct()
     matched = elements.join(asked, ["organization_id", "date", "_cid"], "left_semi")
-    items = extract_items(matched, conversation_items(F.col("e"), (kind,)), ("organization_id", "date"))
-    return items.select("organization_id", "date", "id", "id2")
+    return extract_items(matched, conversation_items(F.col("e"), kinds), ("organization_id", "date"))
+
+
+def lookup_requested_conversations(
+    files: DataFrame, requests: DataFrame, kind: str, base: str = DETAILS_BASE
+) -> DataFrame:
+    """``organization_id, date, id, id2`` of one kind; see :func:`requested_items`."""
+    return requested_items(files, requests, (kind,), base).select("organization_id", "date", "id", "id2")
 
 
 def landing_quarantine_report(files: DataFrame, days, bases: tuple[str, ...] = (DETAILS_BASE, UNITS_BASE)) -> DataFrame:

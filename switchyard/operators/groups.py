@@ -195,6 +195,7 @@ def routed_use_case_rows(routed: DataFrame) -> DataFrame:
         strip_whitespace(F.col("bucket_nombre")).alias("bucket_nombre"),
         strip_whitespace(F.col("prefix_nombre")).alias("prefix_nombre"),
         F.lit(False).alias("displaced"),
+        *[c for c in routed.columns if c == "day"],
     ).where(F.col("organization_id").isNotNull())
 
 

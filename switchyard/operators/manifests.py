@@ -88,15 +88,22 @@ def fan_out_flows(items: DataFrame, selected: DataFrame) -> DataFrame:
     return items.join(picked, "id_kind", "inner").select("tag", "organization_id", "id_kind", "id", "id2", *extra)
 
 
+def _day_column(frame: DataFrame) -> list[str]:
+    return ["day"] if "day" in frame.columns else []
+
+
 def split_servable_tenants(fanned: DataFrame, tenants: DataFrame) -> DataFrame:
-    """One row per (tag, tenant): servable with its server, or an error."""
+    """One row per (tag, tenant): servable with its server, or an error.
+
+    Items of many days (with a ``day`` column) give one row per day too.
+    """
     servers = dimension(tenants.select("organization_id", "server_key", "region_id", "relative_path"))
-    pairs = fanned.select("tag", "organization_id").distinct()
+    keys = ["tag", "organization_id", *_day_column(fanned)]
+    pairs = fanned.select(*keys).distinct()
     joined = pairs.join(servers, "organization_id", "left")
     servable = F.col("server_key").isNotNull()
     return joined.select(
-        "tag",
-        "organization_id",
+        *keys,
         servable.alias("servable"),
         *[F.when(servable, F.col(c)).alias(c) for c in ("server_key", "region_id", "relative_path")],
         F.when(~servable, F.concat(F.lit("no server for "), F.col("organization_id"))).alias("error"),
@@ -114,6 +121,8 @@ def expand_request_stages(
     eps = dimension(endpoints.where(F.col("tag").isNotNull()))
     domains = F.broadcast(selected.select("tag", "domain"))
     served = split.where(F.col("servable"))
+    if "day" in split.columns:
+        served = served.drop("day").distinct()
     joined = served.join(eps, "tag", "inner").join(domains, "tag", "inner")
     region = F.create_map(F.lit("region_id"), F.col("region_id"))
     return joined.select(
@@ -137,14 +146,20 @@ def expand_request_stages(
 
 
 def failed_tenant_report(split: DataFrame, tenant_ids: DataFrame) -> DataFrame:
-    """Failed (tag, tenant, error) with all of the tenant's ids, sorted, repeats kept."""
-    failed = split.where(~F.col("servable")).select("tag", "organization_id", "error")
+    """Failed (tag, tenant, error) with all of the tenant's ids, sorted, repeats kept.
+
+    With a ``day`` column in both inputs, each day reports only its own
+    failures and ids.
+    """
+    day = _day_column(split)
+    key = ["organization_id", *day]
+    failed = split.where(~F.col("servable")).select("tag", *key, "error")
     item = F.when(F.col("id").isNotNull(), F.struct("id", "id2").cast(PAIR_TYPE))
     ids = tenant_ids.join(dimension(failed.select("organization_id").distinct()), "organization_id", "left_semi")
-    lists = ids.groupBy("organization_id").agg(F.sort_array(F.collect_list(item)).alias("ids"))
+    lists = ids.groupBy(*key).agg(F.sort_array(F.collect_list(item)).alias("ids"))
     ids = F.coalesce("ids", F.array().cast(f"array<{PAIR_TYPE}>"))
-    return failed.join(lists, "organization_id", "left").select(
-        "tag", "organization_id", "error", F.size(ids).cast("bigint").alias("id_count"), ids.alias("ids"))
+    return failed.join(lists, key, "left").select(
+        "tag", *key, "error", F.size(ids).cast("bigint").alias("id_count"), ids.alias("ids"))
 
 
 
@@ -248,21 +263,22 @@ def assemble_manifests(
     members = stage_json(stages).groupBy("tag", "organization_id").agg(
         F.sort_array(F.collect_list(F.struct("stage_rank", "stage", "member"))).alias("_stages")
     )
+    day_key = ["day"] if dated else []
     failed_docs = failed.select(
-        "tag",
+        "tag", *day_key,
         F.struct(
             "organization_id",
             "error",
             ids_json(F.col("ids"), F.lit(None).cast("string")).alias("ids_json"),
         ).alias("_f"),
-    ).groupBy("tag").agg(
+    ).groupBy("tag", *day_key).agg(
         F.sort_array(F.collect_list("_f")).alias("_failed"),
         F.count_distinct(F.col("_f.organization_id")).alias("failed_count"),
     )
     # The failure lists hold ids, so their size is not bounded by
     # configuration: the join is left to the planner (adaptive execution
     # broadcasts it at run time when it turns out small).
-    joined = lists.join(members, ["tag", "organization_id"], "left").join(failed_docs, "tag", "left")
+    joined = lists.join(members, ["tag", "organization_id"], "left").join(failed_docs, ["tag", *day_key], "left")
     failed_json = F.concat(
         F.lit("["),
         F.array_join(
@@ -338,13 +354,18 @@ def with_locations(manifests: DataFrame, catalog: DataFrame | None = None, dated
 
 def manifest_index(manifests: DataFrame, failed: DataFrame) -> DataFrame:
     """One small row per manifest: location, tag, tenant, stage names, the
-    tag's failed tenants as (organization_id, id_count, error), group fields."""
-    per_tenant = failed.groupBy("tag", "organization_id", "error").agg(F.sum("id_count").cast("bigint").alias("id_count"))
-    summary = per_tenant.select("tag", F.struct("organization_id", "id_count", "error").alias("_f")).groupBy("tag").agg(
+    tag's failed tenants (of the manifest's day, if failures have one) as
+    (organization_id, id_count, error), group fields."""
+    key = ["tag"]
+    if "day" in failed.columns:
+        key.append("date")
+        failed = failed.withColumn("date", F.date_format("day", "yyyy-MM-dd"))
+    per_tenant = failed.groupBy(*key, "organization_id", "error").agg(F.sum("id_count").cast("bigint").alias("id_count"))
+    summary = per_tenant.select(*key, F.struct("organization_id", "id_count", "error").alias("_f")).groupBy(*key).agg(
         F.sort_array(F.collect_list("_f")).alias("failed")
     )
     located = manifests if "location" in manifests.columns else with_locations(manifests)
-    joined = located.join(summary, "tag", "left")
+    joined = located.join(summary, key, "left")
     empty = F.array().cast("array<struct<organization_id:string,id_count:bigint,error:string>>")
     return joined.select(
         "location", "tag", "organization_id", "stages", F.coalesce(F.col("failed"), empty).alias("failed"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,12 @@ MANIFEST_SUMMARY_COLUMNS = ["location", "tag", "organization_id", "date", "id_co
 
 @dataclass
 class ManifestRun:
-    """Lazy outputs of a manifest run; ``written`` lists locations once written."""
+    """Lazy outputs of a manifest run.
+
+    ``checks`` names reports on the input (rejected files, skipped rows and
+    the like).  Once written, ``written`` lists the manifests' locations and
+    ``reports`` the folder of each check's table.
+    """
 
     manifests: DataFrame
     index: DataFrame
@@ -34,6 +40,7 @@ class ManifestRun:
     stages: DataFrame
     written: list[str] | None = None
     checks: dict[str, DataFrame] = field(default_factory=dict)
+    reports: dict[str, str] = field(default_factory=dict)
 
 
 def build_manifests(
@@ -66,9 +73,9 @@ def build_manifests(
     fanned = fan_out_flows(items, selected)
     split = split_servable_tenants(fanned, tenants)
     stages = expand_request_stages(split, endpoints, selected, token)
-    tenant_ids = items.select("organization_id", "id", "id2")
-    failed = failed_tenant_report(split, tenant_ids)
     dated = "day" in items.columns
+    tenant_ids = items.select("organization_id", "id", "id2", *(["day"] if dated else []))
+    failed = failed_tenant_report(split, tenant_ids)
     manifests = with_locations(assemble_manifests(fanned, stages, split, failed, day), use_cases, dated)
     index = manifest_index(manifests, failed)
     return ManifestRun(
@@ -82,6 +89,8 @@ def write_run(run: ManifestRun, output_root: str) -> ManifestRun:
     The assembled manifests are first written once as a Parquet table under
     the checkpoint folder; documents, index and summaries are then read from
     that table, so the aggregation never runs twice and the lineage is cut.
+    Each of the run's checks becomes a Parquet table of its own under
+    ``_reports/<name>/``; tables of earlier runs stay.
     """
     spark = run.manifests.sparkSession
     staged_path = work_path(spark, "manifest-runs")
@@ -89,6 +98,9 @@ def write_run(run: ManifestRun, output_root: str) -> ManifestRun:
     run.manifests = spark.read.parquet(staged_path)
     run.index = manifest_index(run.manifests, run.failed)
     run.written = write_manifests(run.manifests.select("location", "document"), output_root)
+    for name, report in run.checks.items():
+        run.reports[name] = f"{output_root.rstrip('/')}/_reports/{name}/{uuid.uuid4().hex}"
+        report.write.parquet(run.reports[name])
     return run
 
 
