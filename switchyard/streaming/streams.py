@@ -12,6 +12,7 @@ from switchyard.operators import contracts as c
 from switchyard.operators import extract as x
 from switchyard.operators import manifests as m
 from switchyard.plans import manifests as job
+from switchyard.session import work_path
 from switchyard.sources.concatenated import scan_concatenated_json
 from switchyard.sources.documents import relative_key, under_directory
 
@@ -148,7 +149,8 @@ def stream_unit_lists(
 
     Each batch yields its files' unit items dated by the ``year=/month=/day=``
     path segments; with ``manifests_root`` the manifests of every enabled
-    flow of a unit kind are rewritten for the batch's tenants.
+    flow of a unit kind are rewritten for the batch's tenants, each from the
+    newest day that the batch has of that tenant.
     """
     spark = stream.sparkSession
     files = stream.where(under_directory(F.col("path"), x.UNITS_BASE))
@@ -160,10 +162,15 @@ def stream_unit_lists(
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         items = x.unit_list_ids(batch, keep=("organization_id", "date"))
         if manifests_root is not None and unit_flows:
-            latest = items.agg(F.max("date")).first()[0]
-            if latest is not None:
-                run = job.build_manifests(items.drop("date"), unit_flows, endpoints, tenants, latest.isoformat())
-                job.write_run(run, manifests_root)
+            staged = work_path(spark, "unit-items")
+            items.write.parquet(staged)
+            items = spark.read.parquet(staged)
+            newest = items.groupBy("organization_id").agg(F.max("date").alias("date"))
+            current = items.join(newest, ["organization_id", "date"])
+            # One run per date: most batches hold one, and there are never more than tenants.
+            for (day,) in newest.where(F.col("date").isNotNull()).select("date").distinct().orderBy("date").collect():
+                of_day = current.where(F.col("date") == F.lit(day)).drop("date")
+                job.write_run(job.build_manifests(of_day, unit_flows, endpoints, tenants, day.isoformat()), manifests_root)
         return items
 
     _run(files, _batch_writer(output, per_batch), checkpoint)

@@ -82,6 +82,7 @@ def test_unit_stream_dates_items_and_writes_manifests(spark, tmp_dir):
     archive(src, "landing_files.parquet", {
         "landing/management_units/org_id=1/year=2026/month=09/day=27/a.json": json.dumps(units),
         "landing/management_units/org_id=1/year=2026/month=09/day=28/b.json": json.dumps({"endpoint": [{"id": "u1"}]}),
+        "landing/management_units/org_id=2/year=2026/month=09/day=27/d.json": json.dumps({"endpoint": [{"id": "u9"}]}),
         "landing/conversations_details/org_id=1/year=2026/month=09/day=27/c.json": json.dumps({"endpoint": []}),
     })
     flows = spark.createDataFrame([("mu", True, "funcionarios", "management_unit"), ("x", True, "t", "survey")],
@@ -89,7 +90,7 @@ def test_unit_stream_dates_items_and_writes_manifests(spark, tmp_dir):
     endpoints = spark.createDataFrame([("e", "mu", "init", "POST", "/v2/{mu_id}", "p", "jobId", None, None)],
                                       "name string, tag string, type string, method string, url string, path string, "
                                       "result_data string, body_template string, params_template string")
-    tenants = spark.createDataFrame([("org-1", "x1", "org_1", "sae1", "org_id=1/")],
+    tenants = spark.createDataFrame([("org-1", "x1", "org_1", "sae1", "org_id=1/"), ("org-2", "x2", "org_2", "sae1", "org_id=2/")],
                                     "organization_id string, external_id string, server_key string, region_id string, "
                                     "relative_path string")
     out, ckpt, manifests = (os.path.join(tmp_dir, n) for n in ("out", "ckpt", "manifests"))
@@ -99,11 +100,13 @@ def test_unit_stream_dates_items_and_writes_manifests(spark, tmp_dir):
         rows = sorted((r["date"].isoformat(), r["id_kind"], r["id"], r["id2"] or "") for r in got.collect())
     assert rows == [
         ("2026-09-27", "business_unit", "b1", ""), ("2026-09-27", "management_unit", "u1", ""),
-        ("2026-09-27", "management_unit", "u2", ""), ("2026-09-27", "management_unit_schedule", "u1", "b1"),
+        ("2026-09-27", "management_unit", "u2", ""), ("2026-09-27", "management_unit", "u9", ""),
+        ("2026-09-27", "management_unit_schedule", "u1", "b1"),
         ("2026-09-28", "management_unit", "u1", ""),
     ]
-    doc = json.load(open(os.path.join(manifests, "mu", "org-1.json")))
-    assert doc["ids"] == ["u1", "u2"] and "request_init" in doc
+    docs = [json.load(open(os.path.join(manifests, "mu", f"org-{n}.json"))) for n in (1, 2)]
+    assert [(d["date"], d["ids"]) for d in docs] == [("2026-09-28", ["u1"]), ("2026-09-27", ["u9"])]
+    assert "request_init" in docs[0]
 
 
 def test_contract_stream_equals_batch(spark, tmp_dir):
