@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from switchyard.operators.contracts import (
     Contract,
@@ -49,6 +50,7 @@ class IngestResult:
     contract: Contract | None = None
     ids: DataFrame | None = field(default=None, repr=False)
     kept: DataFrame | None = field(default=None, repr=False)
+    core: DataFrame | None = field(default=None, repr=False)  # the core table, as stored if it was written
 
     def audit_row(self) -> tuple:
         return (
@@ -123,9 +125,12 @@ def ingest_contract(
         with write_lock or nullcontext():
             if core_path is not None:
                 observed = Observation(f"core-{uuid.uuid4().hex}")
-                write_partitioned_parquet(core.observe(observed, F.count(F.lit(1)).alias("rows")), core_path,
-                                          contract.partition_by, now)
+                keys = write_partitioned_parquet(core.observe(observed, F.count(F.lit(1)).alias("rows")), core_path,
+                                                 contract.partition_by, now)
                 core_rows = int(observed.get.get("rows", 0))
+                fields = [f for f in core.schema.fields if f.name not in keys]
+                stored = StructType(fields + [StructField(k, StringType()) for k in keys])
+                core = files.sparkSession.read.schema(stored).parquet(core_path)
             else:
                 core_rows = core.count()
             # The kept records are cached now; the pre-dedup rows are not needed.
@@ -144,6 +149,7 @@ def ingest_contract(
             contract=contract,
             ids=ids,
             kept=kept,
+            core=core,
         )
     finally:
         for frame in cached:
@@ -157,6 +163,7 @@ def ingest_contracts(
     now: datetime,
     output_root: str | None = None,
     parallelism: int = 4,
+    own_folders: bool = False,
 ) -> tuple[DataFrame, DataFrame, list[IngestResult]]:
     """Ingest every contract in path order, isolating failures.
 
@@ -164,7 +171,9 @@ def ingest_contracts(
     conversacion_id)`` of all succeeded contracts (contracts sharing a tenant
     are unioned without repeats), one audit row per contract, and the
     per-contract results.  Output tables go to
-    ``<output_root>/<output prefix>`` when a root is given.
+    ``<output_root>/<output prefix>`` when a root is given; with
+    ``own_folders`` each contract has its own root below that one, so that
+    tables that contracts share elsewhere stay apart.
     """
     spark = files.sparkSession
     write_lock = threading.Lock()
@@ -175,8 +184,9 @@ def ingest_contracts(
             return IngestResult(contract_path=path, status="failed", error=str(parsed))
         core_path = atts_path = ids_path = None
         if output_root is not None:
-            core_path = _output_path(output_root, parsed.raw.get("output_core") or {}, "core")
-            atts_path = _output_path(output_root, parsed.raw.get("output_atts") or {}, "atts")
+            root = f"{output_root.rstrip('/')}/{path}" if own_folders else output_root
+            core_path = _output_path(root, parsed.raw.get("output_core") or {}, "core")
+            atts_path = _output_path(root, parsed.raw.get("output_atts") or {}, "atts")
             ids_path = f"{output_root.rstrip('/')}/conversation_ids/{uuid.uuid4().hex}"
         try:
             return ingest_contract(files, parsed, run_id, now, core_path, atts_path, write_lock, ids_path)

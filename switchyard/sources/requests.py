@@ -24,29 +24,33 @@ def _as_list(doc: Column, wrapper: str | None) -> Column:
     return F.when(is_object(doc), F.array(doc)).otherwise(bare)
 
 
-def scan_id_lists(files: DataFrame, directory: str = "requests/id_lists") -> tuple[DataFrame, DataFrame]:
-    """Id-list files to ``(ids, rejected)``.
-
-    ``ids``: ``source_path, organization_id, id, id2``, one row per listed id,
-    repeats kept; an id is a string (``id2`` null) or an object with
-    ``conversationId`` and ``communicationId``.  A file is rejected whole when
-    it does not read, or any entry lacks ``organization_id`` or an ``ids`` array.
-    """
+def read_id_lists(files: DataFrame, directory: str = "requests/id_lists") -> DataFrame:
+    """``source_path, entries, reason`` of every id-list file; ``reason`` says why it is rejected."""
     docs = scan_json_documents(files, directory, keep_doc=True)
     entries = _as_list(F.col("doc"), "organizations")
     valid = F.forall(
         entries,
         lambda e: string_field(e, "$.organization_id").isNotNull() & array_field(e, "$.ids").isNotNull(),
     )
-    checked = docs.select(
+    return docs.select(
         "source_path",
-        F.col("error"),
         entries.alias("entries"),
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(entries.isNull(), F.lit("not a list of organizations"))
         .when(~valid, F.lit("entry without organization_id or ids"))
         .alias("reason"),
     )
+
+
+def scan_id_lists(files: DataFrame, directory: str = "requests/id_lists") -> tuple[DataFrame, DataFrame]:
+    """Id-list files to ``(ids, rejected)``.
+
+    ``ids``: ``source_path, organization_id, id, id2``, one row per listed id,
+    repeats kept; an id is a string (``id2`` null) or an object with
+    ``conversationId`` and ``communicationId``.  A file is rejected whole when
+    it does not read, or any entry lacks ``organization_id`` or an ``ids`` array.
+    """
+    checked = read_id_lists(files, directory)
     rejected = checked.where(F.col("reason").isNotNull()).select("source_path", "reason")
     entry = checked.where(F.col("reason").isNull()).select("source_path", F.explode("entries").alias("e"))
     item = entry.select(
@@ -66,14 +70,8 @@ def scan_id_lists(files: DataFrame, directory: str = "requests/id_lists") -> tup
     return ids, rejected
 
 
-def scan_lookup_requests(files: DataFrame, directory: str = "requests/lookups") -> tuple[DataFrame, DataFrame]:
-    """Lookup request files to ``(requests, rejected)``.
-
-    ``requests``: ``source_path, tag, date, organization_id, id``, one row per
-    requested id (repeats kept).  A file is rejected whole when unreadable or
-    when any request lacks ``organization_id``, an ``ids`` array or a
-    ``YYYY-MM-DD`` date.
-    """
+def read_lookup_requests(files: DataFrame, directory: str = "requests/lookups") -> DataFrame:
+    """``source_path, reqs, reason`` of every lookup file; ``reason`` says why it is rejected."""
     docs = scan_json_documents(files, directory, keep_doc=True)
     reqs = _as_list(F.col("doc"), None)
 
@@ -85,7 +83,7 @@ def scan_lookup_requests(files: DataFrame, directory: str = "requests/lookups")
             & F.coalesce(day.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(day, "yyyy-MM-dd").isNotNull(), F.lit(False))
         )
 
-    checked = docs.select(
+    return docs.select(
         "source_path",
         reqs.alias("reqs"),
         F.when(F.col("error").isNotNull(), F.col("error"))
@@ -93,6 +91,17 @@ def scan_lookup_requests(files: DataFrame, directory: str = "requests/lookups")
         .when(~F.forall(reqs, ok), F.lit("request without organization_id, ids or date"))
         .alias("reason"),
     )
+
+
+def scan_lookup_requests(files: DataFrame, directory: str = "requests/lookups") -> tuple[DataFrame, DataFrame]:
+    """Lookup request files to ``(requests, rejected)``.
+
+    ``requests``: ``source_path, tag, date, organization_id, id``, one row per
+    requested id (repeats kept).  A file is rejected whole when unreadable or
+    when any request lacks ``organization_id``, an ``ids`` array or a
+    ``YYYY-MM-DD`` date.
+    """
+    checked = read_lookup_requests(files, directory)
     rejected = checked.where(F.col("reason").isNotNull()).select("source_path", "reason")
     req = checked.where(F.col("reason").isNull()).select("source_path", F.explode("reqs").alias("r"))
     rows = req.select(
