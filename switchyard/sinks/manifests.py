@@ -11,11 +11,14 @@ through the driver, never document contents.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PARALLEL_RENAMES = 32
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -46,25 +49,22 @@ def write_manifests(documents: DataFrame, root: str) -> list[str]:
     rename_options = jvm.org.apache.hadoop.fs.Options.Rename
     overwrite = spark.sparkContext._gateway.new_array(rename_options, 1)
     overwrite[0] = rename_options.OVERWRITE
-    written: list[str] = []
     if not fs.exists(staging_path):
-        return written
-    # One listing call for all committed documents, then one rename each.
-    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/location=*/part-*")) or []
-    made: set[str] = set()
-    for status in parts:
-        if status.getLen() == 0:
-            continue
-        part = status.getPath()
+        return []
+
+    def publish(part) -> str:
         location = unquote(part.getParent().getName()[len("location="):])
         target = jvm.org.apache.hadoop.fs.Path(f"{root}/{location}")
-        parent = target.getParent().toString()
-        if parent not in made:
-            fs.mkdirs(target.getParent())
-            made.add(parent)
+        fs.mkdirs(target.getParent())
         # Replace the document at its key in one rename (no separate delete).
         context.rename(part, target, overwrite)
-        written.append(location)
+        return location
+
+    # One listing call for all committed documents, then one rename each;
+    # a rename mostly waits for the store, so many run at once.
+    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/location=*/part-*")) or []
+    with ThreadPoolExecutor(max_workers=PARALLEL_RENAMES) as pool:
+        written = list(pool.map(publish, [status.getPath() for status in parts if status.getLen() > 0]))
     # The staging folder was created above by this call.
     fs.delete(staging_path, True)
     return sorted(written)
