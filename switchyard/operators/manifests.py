@@ -233,7 +233,7 @@ def assemble_manifests(
     fanned: DataFrame,
     stages: DataFrame,
     split: DataFrame,
-    failed: DataFrame,
+    failed: DataFrame | None,
     day: str | None,
 ) -> DataFrame:
     """One manifest per (tag, group, servable tenant) with ids.
@@ -245,9 +245,12 @@ def assemble_manifests(
     Columns: ``tag, caso_uso_nombre, organization_id, date, id_count, ids,
     stages, failed_count, bucket_nombre, prefix_nombre, id_kind, document``
     where ``document`` is the flat JSON manifest: tag, date, tenant, sorted
-    ids, one field per stage, the tag's failed tenants with their ids, and
-    the group fields when grouped.
+    ids, one field per stage, the tag's failed tenants with their ids (left
+    out where ``failed`` is None), and the group fields when grouped.
     """
+    list_failures = failed is not None
+    if failed is None:
+        failed = failed_tenant_report(split.where("false"), fanned)
     grouped = all(c in fanned.columns for c in GROUP_COLUMNS)
     dated = "day" in fanned.columns
     keys = ["tag", "organization_id"] + (["caso_uso_nombre"] if grouped else []) + (["day"] if dated else [])
@@ -311,7 +314,7 @@ def assemble_manifests(
         _members(head),
         _member("ids", ids_json(F.col("ids"), F.col("id_kind"))),
         F.col("_stage_members"),
-        _member("failed_organizations", F.col("_failed_json")),
+        _member("failed_organizations", F.col("_failed_json")) if list_failures else F.lit(None).cast("string"),
         _members(groups) if grouped else F.lit(None).cast("string"),
     )
     return base.select(
@@ -332,6 +335,29 @@ def assemble_manifests(
     )
 
 
+def failed_items(items: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Work items of tenants without a server, with the ``error``; one row per item."""
+    served = dimension(tenants.where(F.col("server_key").isNotNull()).select("organization_id"))
+    return items.join(served, "organization_id", "left_anti").withColumn(
+        "error", F.concat(F.lit("no server for "), F.col("organization_id")))
+
+
+def refer_to_failures(manifests: DataFrame, failures: DataFrame, folder: str) -> DataFrame:
+    """Let dated manifests name their day's failure report instead of holding its ids.
+
+    ``failures`` are the rows of :func:`failed_items` with their ``day``, as
+    stored below ``folder``.  Adds ``failures_location``, ``failed_count``
+    (tenants) and ``failed_id_count`` to the rows and to the documents.
+    """
+    date = F.date_format("day", "yyyy-MM-dd")
+    per_day = failures.groupBy(date.alias("date"), "organization_id").agg(F.count("*").alias("_ids")).groupBy("date").agg(
+        F.count("*").alias("failed_count"), F.sum("_ids").alias("failed_id_count"))
+    located = per_day.withColumn("failures_location", F.concat(F.lit(f"{folder}/day="), F.col("date")))
+    joined = manifests.drop("failed_count").join(located, "date", "left").fillna(0, ["failed_count", "failed_id_count"])
+    reference = F.to_json(F.struct("failures_location", "failed_count", "failed_id_count"), _KEEP_NULLS)
+    return joined.withColumn("document", json_object(_members(F.col("document")), _members(reference)))
+
+
 def with_locations(manifests: DataFrame, catalog: DataFrame | None = None, dated: bool = False) -> DataFrame:
     """Add the ``location`` of every manifest; no two share one.
 

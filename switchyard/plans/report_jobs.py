@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,10 @@ from switchyard.operators import extract as x
 from switchyard.operators import groups as g
 from switchyard.operators import reports
 from switchyard.plans import contract_jobs, feed_jobs, ingest, routing_jobs
-from switchyard.plans.catalog import NOW, RUN_ID, load
+from switchyard.plans.catalog import ALL_DAYS, NOW, RUN_ID, load
 from switchyard.session import work_path
 from switchyard.sources.requests import split_csv_exports
 
-ALL_DAYS = (date.min, date.max)
 INTERACTION_COLUMNS = ("interaccion_id", "conversacion_id", "cliente_prefijo", "interaccion_resultado")
 
 
