@@ -155,12 +155,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, tile_rows:
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+                          shingle_words: int = 3, max_distance: int = 3, carried: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or by steps.
 
-    Returns ``(id_column, bits, component_id)`` with one row per input row:
-    the fingerprint as a signed 64-bit number and the smallest id of the
-    group, the document's own included.  Null and blank texts share the
+    Returns ``(id_column, bits, component_id, root)`` and the ``carried``
+    columns, with one row per input row: the fingerprint as a signed 64-bit
+    number, the smallest id of the group, the document's own included, and
+    the fingerprint that stands for the group, which tells groups apart even
+    where ids are null or repeated.  Null and blank texts share the
     fingerprint 0 and are grouped like any other; repeated rows stay
     repeated; a null id never names a group unless the group has no other.
     """
@@ -171,11 +173,11 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         values = np.fromiter((fingerprint(t, shingle_words) for t in texts), dtype=np.uint64, count=len(texts))
         return pd.Series(values.view(np.int64))
 
-    marked = documents.select(F.col(id_column).alias("id"), bits_of(F.col(text_column)).alias("bits")).checkpoint()
+    marked = documents.select(F.col(id_column).alias("id"), bits_of(F.col(text_column)).alias("bits"), *carried).checkpoint()
     nodes = marked.groupBy("bits").agg(F.min("id").alias("first"))
     roots = connected_components(fingerprint_links(nodes.select("bits"), max_distance))
     nodes = nodes.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
     nodes = nodes.withColumn("root", F.coalesce("root", "bits"))
     groups = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = nodes.join(groups, "root").select("bits", "component_id")
-    return marked.join(named, "bits").select(F.col("id").alias(id_column), "bits", "component_id")
+    named = nodes.join(groups, "root").select("bits", "component_id", "root")
+    return marked.join(named, "bits").select(F.col("id").alias(id_column), "bits", "component_id", "root", *carried)
