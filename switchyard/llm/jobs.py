@@ -105,9 +105,10 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(documents: DataFrame) -> DataFrame:
-    """Pack ``documents`` by their number of words; equal texts are one cluster."""
+    """Pack ``documents`` by their number of words; near copies are one cluster."""
     words = F.size(F.split(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")), WORD_GAP))
-    return packing.pack_documents(documents, words, F.col("source"), F.xxhash64(F.lower("text")), SEQUENCE_WORDS)
+    groups = simhash.near_duplicate_groups(documents.withColumn("n_words", words), carried=("n_words", "source"))
+    return packing.pack_documents(groups, F.col("n_words"), F.col("source"), F.col("root"), SEQUENCE_WORDS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
