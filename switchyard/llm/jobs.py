@@ -6,14 +6,31 @@ elsewhere, a DataFrame, and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import class_model, decontamination, fixity, packing, personal_data, quality_rules, simhash, site_quality, toxicity
+from switchyard.llm import (
+    class_model,
+    decontamination,
+    fixity,
+    length_packing,
+    packing,
+    personal_data,
+    quality_rules,
+    simhash,
+    site_quality,
+    source_divergence,
+    target_sampling,
+    toxicity,
+)
 from switchyard.llm.conversations import format_conversations, learned_texts, read_turns, thread_messages
 from switchyard.llm.words import WORD_GAP
 
 SEQUENCE_WORDS = 2_048
+VOCABULARY = "byte_bpe_50k.tiktoken"  # in the folder that TOKENIZER_DIR names
+DRAW_SEED = 2024
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -137,3 +154,27 @@ def site_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document from its text, its source and its language there."""
     documents, labels = (_table(spark, data_dir, t) for t in ("documents", "labels"))
     return site_quality.site_quality(documents, labels, ("source", "lang"))
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 1,024 tokens.
+
+    The tokens themselves stay in the table that :func:`length_packing.pack_tokens`
+    stores; their CRC-32 tells whether a piece was read back whole.
+    """
+    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    pieces = length_packing.pack_tokens(_table(spark, data_dir, "documents"), ranks_file)
+    return pieces.select("doc_id", "start", "length", F.col("checksum").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark; all are listed with their weights."""
+    documents, benchmark = (_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    drawn = target_sampling.draw_like_target(documents, benchmark, percent=10, least_words=20, seed=DRAW_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each language's sources lies apart, and the words that set each source off."""
+    compared = source_divergence.source_divergence(_table(spark, data_dir, "documents"))
+    return compared.select("lang", "source", "part", "item", "value", "rank")

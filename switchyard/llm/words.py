@@ -55,3 +55,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column], block:
 def bound(value: Column, body) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, like a local variable."""
     return F.transform(F.array(value), lambda v: body(v))[0]
+
+
+def word_table(kept: str) -> bytes:
+    """A table for ``bytes.translate`` after which ``split`` gives words.
+
+    Words are runs of the ASCII characters ``kept`` (A-Z read as lower case)
+    and of all others; any other ASCII character separates them.
+    """
+    return bytes(c if c > 127 or chr(c) in kept else 32 for c in bytes(range(256)).lower())
