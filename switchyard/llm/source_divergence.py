@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,33 +70,50 @@ def _fold(stripes_held: int):
     return fold
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join neighbouring stripes of one term; needs them in order."""
-    rows, key, n_documents, counts = [], None, 0, Counter()
-    for batch in batches:
-        for lang, term, n, sources, found in zip(*(column.to_pylist() for column in batch.columns)):
-            if (lang, term) != key:
-                if key:
-                    rows.append((*key, n_documents, list(counts), list(counts.values())))
-                key, n_documents, counts = (lang, term), 0, Counter()
-            n_documents += n
-            for source, count in zip(sources, found):
-                counts[source] += count
-        if rows:
-            yield _stripes(rows)
-            rows = []
-    if key:
-        yield _stripes([(*key, n_documents, list(counts), list(counts.values()))])
-
+def _merge(least_documents: int):
+    """Join neighbouring stripes of one term and keep terms in enough documents.
 
-def term_stripes(documents: DataFrame, stripes_held: int = STRIPES_HELD) -> DataFrame:
-    """One stripe per language and term of ``documents(lang, source, text)`` without nulls.
+    Needs the stripes in order.  Most terms are rare: their rows are summed
+    and dropped by the batch, and only the others are looked at one by one.
+    """
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, n_documents, counts = None, 0, Counter()
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lang, term, n, sources, found = batch.columns
+            changes = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1]))
+            starts = np.append(0, np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1)
+            ends = np.append(starts[1:], batch.num_rows)
+            frequent = np.add.reduceat(n.to_numpy(), starts) >= least_documents
+            frequent[[0, -1]] = True  # may go on in the batch before or after
+            rows = []
+            for start, end in zip(starts[frequent].tolist(), ends[frequent].tolist()):
+                if (run := (lang[start].as_py(), term[start].as_py())) != key:
+                    if n_documents >= least_documents:
+                        rows.append((*key, n_documents, list(counts), list(counts.values())))
+                    key, n_documents, counts = run, 0, Counter()
+                n_documents += pc.sum(n[start:end]).as_py()
+                for names, numbers in zip(sources[start:end].to_pylist(), found[start:end].to_pylist()):
+                    for source, count in zip(names, numbers):
+                        counts[source] += count
+            if rows:
+                yield _stripes(rows)
+        if key and n_documents >= least_documents:
+            yield _stripes([(*key, n_documents, list(counts), list(counts.values()))])
+
+    return merge
+
+
+def term_stripes(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, stripes_held: int = STRIPES_HELD) -> DataFrame:
+    """One stripe per language and term in at least ``least_documents`` of ``documents(lang, source, text)``, which has no nulls.
 
     A term comes from each task once for every time that its memory filled,
     so frequent terms don't gather in one task.
     """
     folded = documents.select("lang", "source", "text").mapInArrow(_fold(stripes_held), STRIPE)
-    return folded.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(_merge, STRIPE)
+    ordered = folded.repartition("lang", "term").sortWithinPartitions("lang", "term")
+    return ordered.mapInArrow(_merge(least_documents), STRIPE)
 
 
 def shares(counts: np.ndarray, totals: np.ndarray | int, terms: int) -> np.ndarray:
@@ -185,7 +203,7 @@ def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
     rows = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n)
                               for c, n in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))])
     path = work_path(spark, "stripes")
-    term_stripes(rows, stripes_held).where(F.col("n_documents") >= least_documents).write.parquet(path)
+    term_stripes(rows, max(1, least_documents), stripes_held).write.parquet(path)
     kept = spark.read.parquet(path)
 
     words = kept.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("s")).groupBy(
