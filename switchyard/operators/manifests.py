@@ -3,8 +3,8 @@ stages per flow, failure reports and one flat JSON document per manifest.
 
 Flows, endpoints and tenants are configuration tables: they are validated on
 the driver (so a bad flow selection fails before any data is read) and
-broadcast after a size check.  Ids stay distributed until the final
-per-manifest aggregation.
+broadcast after a size check.  Ids stay rows up to the files: a document is
+written line by line, so no tenant's ids are ever held in one value.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from switchyard.functions.paths import manifest_location
 from switchyard.functions.templates import render_template_text
 from switchyard.operators.common import PAIR_TYPE, dimension
+from switchyard.operators.ordering import store_in_order
 
 # Kinds that "all" selects, the order of request stages in a flow, the
 # field names of two-part ids in manifests, and the regional API address.
@@ -31,6 +32,7 @@ DEFAULT_PAIR_FIELDS = ("conversationId", "communicationId")
 BASE_URL_TEMPLATE = "https://api.{region_id}.cloud.example"
 DEFAULT_TOKEN = "{token}"
 GROUP_COLUMNS = ("caso_uso_nombre", "bucket_nombre", "prefix_nombre")
+PART_COLUMNS = ("part", "parts", "total_count")
 
 
 class FlowError(ValueError):
@@ -145,23 +147,29 @@ def expand_request_stages(
     )
 
 
-def failed_tenant_report(split: DataFrame, tenant_ids: DataFrame) -> DataFrame:
-    """Failed (tag, tenant, error) with all of the tenant's ids, sorted, repeats kept.
+def failed_tenants(split: DataFrame, items: DataFrame) -> DataFrame:
+    """Failed (tag, tenant, error) with the number of the tenant's ids of all kinds, repeats counted.
 
     With a ``day`` column in both inputs, each day reports only its own
     failures and ids.
     """
-    day = _day_column(split)
-    key = ["organization_id", *day]
+    key = ["organization_id", *_day_column(split)]
     failed = split.where(~F.col("servable")).select("tag", *key, "error")
-    item = F.when(F.col("id").isNotNull(), F.struct("id", "id2").cast(PAIR_TYPE))
-    ids = tenant_ids.join(dimension(failed.select("organization_id").distinct()), "organization_id", "left_semi")
-    lists = ids.groupBy(*key).agg(F.sort_array(F.collect_list(item)).alias("ids"))
-    ids = F.coalesce("ids", F.array().cast(f"array<{PAIR_TYPE}>"))
-    return failed.join(lists, key, "left").select(
-        "tag", *key, "error", F.size(ids).cast("bigint").alias("id_count"), ids.alias("ids"))
+    counts = items.groupBy(*key).agg(F.count("*").alias("id_count"))
+    return failed.join(counts, key, "left").fillna(0, ["id_count"]).select("tag", *key, "error", "id_count")
 
 
+def failed_tenant_report(split: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`failed_tenants` with the tenant's ids as one sorted list, for callers that want them in a row.
+
+    Manifests don't: they list failed ids line by line (:func:`manifest_fragments`).
+    """
+    failed = failed_tenants(split, items)
+    key = ["organization_id", *_day_column(split)]
+    ids = items.join(dimension(failed.select("organization_id").distinct()), "organization_id", "left_semi")
+    lists = ids.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("id", "id2").cast(PAIR_TYPE))).alias("ids"))
+    return failed.join(lists, key, "left").withColumn("ids", F.coalesce("ids", F.array().cast(f"array<{PAIR_TYPE}>")))
+
 
 # --------------------------------------------------------------------------
 # Documents
@@ -177,42 +185,25 @@ def _members(obj_json: Column) -> Column:
 
 def json_object(*members: Column) -> Column:
     """Join member lists (``"k":v,...``, empty or null ones skipped) into one object."""
-    parts = F.filter(F.array(*members), lambda m: m.isNotNull() & (m != F.lit("")))
-    return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
+    return F.concat(F.lit("{"), _member_list(*members), F.lit("}"))
 
 
-def _member(name: str, json_value: Column) -> Column:
-    return F.when(json_value.isNotNull(), F.concat(F.lit(f'"{name}":'), json_value))
-
+def _member_list(*members: Column) -> Column:
+    return F.array_join(F.filter(F.array(*members), lambda m: m.isNotNull() & (m != F.lit(""))), ",")
 
-def _pair_object(p: Column, names: tuple[str, str]) -> Column:
-    return F.struct(p["id"].alias(names[0]), p["id2"].alias(names[1]))
 
+def _member(name: str, json_value: Column) -> Column:
+    return F.when(json_value.isNotNull(), F.concat(F.lit(f'"{name}":'), json_value))
 
-def _pair_maker(names: tuple[str, str]):
-    return lambda p: _pair_object(p, names)
 
-
-def ids_json(ids: Column, kind: Column | str) -> Column:
-    """JSON array of ids: strings for single ids, objects for pairs.
-
-    Pair field names follow the kind (``conversationId``/``communicationId``
-    or ``managementUnitId``/``businessUnitId``).  With a null kind (lists
-    mixing kinds) each item is a string or a conversation pair by itself.
-    """
-    kind_col = F.lit(kind) if isinstance(kind, str) else kind
-    rendered = F.to_json(F.transform(ids, lambda p: p["id"]))
-    for k, names in PAIR_FIELDS.items():
-        pairs = F.to_json(F.transform(ids, _pair_maker(names)), _KEEP_NULLS)
-        rendered = F.when(kind_col == F.lit(k), pairs).otherwise(rendered)
-    items = F.transform(
-        ids,
-        lambda p: F.when(p["id2"].isNull(), _members(F.to_json(F.array(p["id"])))).otherwise(
-            F.to_json(_pair_object(p, DEFAULT_PAIR_FIELDS), _KEEP_NULLS)
-        ),
-    )
-    mixed = F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
-    return F.when(kind_col.isNull(), mixed).otherwise(rendered)
+def id_json(kind: Column) -> Column:
+    """JSON text of the id in ``id`` and ``id2``: a string, or an object with the kind's field names for pairs."""
+    text = _members(F.to_json(F.array("id")))
+    for names in set(PAIR_FIELDS.values()):
+        kinds = [k for k, n in PAIR_FIELDS.items() if n == names]
+        pair = F.to_json(F.struct(F.col("id").alias(names[0]), F.col("id2").alias(names[1])), _KEEP_NULLS)
+        text = F.when(kind.isin(kinds), pair).otherwise(text)
+    return text
 
 
 def stage_json(stages: DataFrame) -> DataFrame:
@@ -229,110 +220,126 @@ def stage_json(stages: DataFrame) -> DataFrame:
     )
 
 
-def assemble_manifests(
-    fanned: DataFrame,
-    stages: DataFrame,
-    split: DataFrame,
-    failed: DataFrame | None,
-    day: str | None,
-) -> DataFrame:
-    """One manifest per (tag, group, servable tenant) with ids.
+def _manifest_keys(fanned: DataFrame) -> list[str]:
+    return ["tag", "organization_id", *[c for c in (GROUP_COLUMNS[0], "day", *PART_COLUMNS) if c in fanned.columns]]
 
-    When the items carry a ``day`` column (a backfill over many landing
-    days), the day is part of the key and of each document instead of the
-    single ``day`` argument.
 
-    Columns: ``tag, caso_uso_nombre, organization_id, date, id_count, ids,
-    stages, failed_count, bucket_nombre, prefix_nombre, id_kind, document``
-    where ``document`` is the flat JSON manifest: tag, date, tenant, sorted
-    ids, one field per stage, the tag's failed tenants with their ids (left
-    out where ``failed`` is None), and the group fields when grouped.
+def number_parts(fanned: DataFrame, part_ids: int) -> DataFrame:
+    """Deal the distinct ids of each (tag, tenant) in their order to parts of ``part_ids`` ids.
+
+    Adds ``part`` (from 1), ``parts`` and ``total_count``; only the last part
+    may hold fewer ids.  An id's number comes from its position in one order
+    of all ids, so a tenant's ids are neither sorted nor counted in one task.
+    """
+    keys = ["tag", "organization_id"]
+    ordered = store_in_order(fanned.select(*keys, "id_kind", "id", "id2").distinct(), *keys, "id", "id2")
+    totals = ordered.groupBy(*keys).agg(F.min("position").alias("_first"), F.count("*").alias("total_count"))
+    part = F.floor((F.col("position") - F.col("_first")) / part_ids) + 1
+    return ordered.join(totals, keys).select(
+        *keys, "id_kind", "id", "id2", part.alias("part"), F.ceil(F.col("total_count") / part_ids).alias("parts"), "total_count")
+
+
+def assemble_manifests(fanned: DataFrame, stages: DataFrame, split: DataFrame, failed: DataFrame | None, day: str | None) -> DataFrame:
+    """One row per manifest: (tag, group, servable tenant) with ids, but never the ids themselves.
+
+    ``fanned`` holds an id once for every time that it is to be listed.  When
+    it carries a ``day`` column (a backfill over many landing days), the day
+    is part of the key and of each document instead of the single ``day``
+    argument.  With the columns of :func:`number_parts`, each part is a
+    manifest of its own.
+
+    Columns: ``tag, caso_uso_nombre, organization_id, date, id_count, stages,
+    failed_count, bucket_nombre, prefix_nombre, id_kind`` and the JSON members
+    ``opening`` (tag, date, tenant), ``requests`` (one per stage) and
+    ``closing`` (the group, or null).  :func:`manifest_fragments` makes the
+    documents of them.  ``failed`` (:func:`failed_tenants`) gives the counts.
     """
-    list_failures = failed is not None
+    grouped = GROUP_COLUMNS[0] in fanned.columns
+    keys = _manifest_keys(fanned)
+    served = split.where(F.col("servable")).select(*[c for c in ("tag", "organization_id", "day") if c in split.columns])
+    place = F.min(F.struct(*GROUP_COLUMNS[1:])).alias("_dest") if grouped else F.lit(None).alias("_dest")
+    counted = fanned.groupBy(*keys).agg(F.count("*").alias("id_count"), F.min("id_kind").alias("id_kind"), place)
+    counted = counted.join(served, served.columns, "left_semi")
+    members = stage_json(stages).groupBy("tag", "organization_id").agg(
+        F.sort_array(F.collect_list(F.struct("stage_rank", "stage", "member"))).alias("_stages"))
+    joined = counted.join(members, ["tag", "organization_id"], "left")
     if failed is None:
-        failed = failed_tenant_report(split.where("false"), fanned)
-    grouped = all(c in fanned.columns for c in GROUP_COLUMNS)
-    dated = "day" in fanned.columns
-    keys = ["tag", "organization_id"] + (["caso_uso_nombre"] if grouped else []) + (["day"] if dated else [])
-    date_text = F.date_format(F.col("day"), "yyyy-MM-dd") if dated else F.lit(day)
-    served = split.where(F.col("servable")).select("tag", "organization_id")
-    items = fanned.join(served, ["tag", "organization_id"], "left_semi")
-    distinct_cols = keys + ["id_kind", "id", "id2"] + (["bucket_nombre", "prefix_nombre"] if grouped else [])
-    pair = F.struct("id", "id2").cast(PAIR_TYPE)
-    aggs = [F.sort_array(F.collect_set(pair)).alias("ids"), F.min("id_kind").alias("id_kind")]
+        joined = joined.withColumn("failed_count", F.lit(0).cast("bigint"))
+    else:
+        per_run = ["tag", *_day_column(fanned)]
+        tenants = failed.groupBy(*per_run).agg(F.count_distinct("organization_id").alias("failed_count"))
+        joined = joined.join(tenants, per_run, "left").fillna(0, ["failed_count"])
     if grouped:
-        aggs.append(F.min(F.struct("bucket_nombre", "prefix_nombre")).alias("_dest"))
-    lists = items.select(*distinct_cols).distinct().groupBy(*keys).agg(*aggs)
-    members = stage_json(stages).groupBy("tag", "organization_id").agg(
-        F.sort_array(F.collect_list(F.struct("stage_rank", "stage", "member"))).alias("_stages")
-    )
-    day_key = ["day"] if dated else []
-    failed_docs = failed.select(
-        "tag", *day_key,
-        F.struct(
-            "organization_id",
-            "error",
-            ids_json(F.col("ids"), F.lit(None).cast("string")).alias("ids_json"),
-        ).alias("_f"),
-    ).groupBy("tag", *day_key).agg(
-        F.sort_array(F.collect_list("_f")).alias("_failed"),
-        F.count_distinct(F.col("_f.organization_id")).alias("failed_count"),
-    )
-    # The failure lists hold ids, so their size is not bounded by
-    # configuration: the join is left to the planner (adaptive execution
-    # broadcasts it at run time when it turns out small).
-    joined = lists.join(members, ["tag", "organization_id"], "left").join(failed_docs, ["tag", *day_key], "left")
-    failed_json = F.concat(
-        F.lit("["),
-        F.array_join(
-            F.transform(
-                F.coalesce(F.col("_failed"), F.array().cast("array<struct<organization_id:string,error:string,ids_json:string>>")),
-                lambda f: json_object(
-                    _members(F.to_json(F.struct(f["organization_id"].alias("organization_id")))),
-                    _member("ids", f["ids_json"]),
-                    _members(F.to_json(F.struct(f["error"].alias("error")), _KEEP_NULLS)),
-                ),
-            ),
-            ",",
-        ),
-        F.lit("]"),
-    )
-    stage_members = F.array_join(F.transform(F.coalesce(F.col("_stages"), F.array()), lambda s: s["member"]), ",")
-    group_cols = (
-        [F.col("caso_uso_nombre"), F.col("_dest.bucket_nombre").alias("bucket_nombre"), F.col("_dest.prefix_nombre").alias("prefix_nombre")]
-        if grouped
-        else [F.lit(None).cast("string").alias(c) for c in GROUP_COLUMNS]
-    )
-    base = joined.select(
-        "tag", "organization_id", "id_kind", "ids", "_stages", "failed_count", *group_cols,
-        date_text.alias("_date"),
-        failed_json.alias("_failed_json"), stage_members.alias("_stage_members"),
-    )
-    head = F.to_json(F.struct(F.col("tag"), F.col("_date").alias("date"), F.col("organization_id")), _KEEP_NULLS)
-    groups = F.to_json(F.struct(*[F.col(c) for c in GROUP_COLUMNS]), _KEEP_NULLS)
-    document = json_object(
-        _members(head),
-        _member("ids", ids_json(F.col("ids"), F.col("id_kind"))),
-        F.col("_stage_members"),
-        _member("failed_organizations", F.col("_failed_json")) if list_failures else F.lit(None).cast("string"),
-        _members(groups) if grouped else F.lit(None).cast("string"),
-    )
-    return base.select(
-        "tag",
-        "caso_uso_nombre",
-        "organization_id",
-        F.col("_date").alias("date"),
-        F.size("ids").cast("bigint").alias("id_count"),
-        "ids",
-        F.coalesce(F.sort_array(F.transform(F.col("_stages"), lambda s: s["stage"])), F.array().cast("array<string>")).alias(
-            "stages"
-        ),
-        F.coalesce(F.col("failed_count"), F.lit(0)).cast("bigint").alias("failed_count"),
-        "bucket_nombre",
-        "prefix_nombre",
-        "id_kind",
-        document.alias("document"),
-    )
+        joined = joined.withColumns({c: F.col("_dest")[c] for c in GROUP_COLUMNS[1:]})
+    else:
+        joined = joined.withColumns({c: F.lit(None).cast("string") for c in GROUP_COLUMNS})
+    date_text = F.date_format("day", "yyyy-MM-dd") if "day" in keys else F.lit(day)
+    stage_list = F.coalesce("_stages", F.array())
+    parts = [c for c in PART_COLUMNS if c in keys]
+    head = F.to_json(F.struct("tag", date_text.alias("date"), "organization_id", *parts), _KEEP_NULLS)
+    return joined.select(
+        "tag", "caso_uso_nombre", "organization_id", date_text.alias("date"), *parts, "id_count",
+        F.coalesce(F.sort_array(F.transform(stage_list, lambda s: s["stage"])), F.array().cast("array<string>")).alias("stages"),
+        "failed_count", "bucket_nombre", "prefix_nombre", "id_kind", _members(head).alias("opening"),
+        F.array_join(F.transform(stage_list, lambda s: s["member"]), ",").alias("requests"),
+        (_members(F.to_json(F.struct(*GROUP_COLUMNS), _KEEP_NULLS)) if grouped else F.lit(None).cast("string")).alias("closing"))
+
+
+def with_id_lists(manifests: DataFrame, fanned: DataFrame) -> DataFrame:
+    """Manifests with their distinct ids as one sorted list, for callers that want them in a row."""
+    keys = _manifest_keys(fanned)
+    lists = fanned.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct("id", "id2").cast(PAIR_TYPE))).alias("ids"))
+    if "day" in keys:
+        lists = lists.withColumn("date", F.date_format("day", "yyyy-MM-dd")).drop("day")
+    return manifests.join(lists, [c for c in lists.columns if c != "ids"])
+
+
+FRAGMENT_ORDER = ("section", "tenant", "part", "id", "id2")
+
+
+def manifest_fragments(manifests: DataFrame, fanned: DataFrame, failed: DataFrame | None = None,
+                       items: DataFrame | None = None) -> DataFrame:
+    """The documents of located manifests as rows: opening, one row per id, and closing.
+
+    ``location``, ``text`` and the columns of ``FRAGMENT_ORDER``, by which the
+    rows of a location make a JSON object once commas stand between them.  No
+    row grows with a tenant.  With ``failed`` and ``items``
+    (:func:`failed_tenants` and the ids it counted) a document lists its
+    run's failed tenants with their ids of all kinds.
+    """
+    def rows(frame, section, text, tenant=F.lit(None), part=F.lit(0), ids=False):
+        id_columns = [F.col(c) if ids else F.lit(None).cast("string").alias(c) for c in ("id", "id2")]
+        return frame.select("location", F.lit(section).alias("section"), tenant.cast("string").alias("tenant"),
+                            part.alias("part"), *id_columns, text.alias("text"))
+
+    keys = _manifest_keys(fanned)
+    places = manifests.select("location", *[F.to_date("date").alias("day") if c == "day" else F.col(c) for c in keys])
+    listed = fanned.join(dimension(places), keys)
+    heads = manifests.where(F.col("location").isNotNull())
+    parts = [
+        rows(heads, 0, F.concat(F.lit("{"), _member_list(F.col("opening"), F.lit('"ids":[')))),
+        rows(listed, 1, id_json(F.col("id_kind")), ids=True),
+        rows(heads, 2, F.concat(F.lit("]"), F.when(F.col("requests") != "", F.concat(F.lit(","), "requests")).otherwise(""))),
+        rows(heads, 5, F.concat(_member_list(F.col("closing")), F.lit("}"))),
+    ]
+    if failed is not None:
+        run = ["tag", *_day_column(fanned)]
+        in_run = failed.join(dimension(places.select("location", *run)), run)
+        of_tenant = ["organization_id", *_day_column(fanned)]
+        failed_ids = items.join(dimension(in_run.select("location", *of_tenant)), of_tenant)
+        tenant = F.col("organization_id")
+        opening = F.concat(F.lit("{"), _members(F.to_json(F.struct("organization_id"))), F.lit(',"ids":['))
+        parts += [
+            rows(heads, 3, F.lit('"failed_organizations":[')),
+            rows(in_run, 4, opening, tenant),
+            rows(failed_ids, 4, id_json(F.col("id_kind")), tenant, F.lit(1), ids=True),
+            rows(in_run, 4, F.concat(F.lit("],"), _members(F.to_json(F.struct("error"), _KEEP_NULLS)), F.lit("}")), tenant, F.lit(2)),
+            rows(heads, 5, F.lit("]"), part=F.lit(-1)),
+        ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def failed_items(items: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -347,7 +354,7 @@ def refer_to_failures(manifests: DataFrame, failures: DataFrame, folder: str) ->
 
     ``failures`` are the rows of :func:`failed_items` with their ``day``, as
     stored below ``folder``.  Adds ``failures_location``, ``failed_count``
-    (tenants) and ``failed_id_count`` to the rows and to the documents.
+    (tenants) and ``failed_id_count`` to the rows and to the end of the documents.
     """
     date = F.date_format("day", "yyyy-MM-dd")
     per_day = failures.groupBy(date.alias("date"), "organization_id").agg(F.count("*").alias("_ids")).groupBy("date").agg(
@@ -355,7 +362,7 @@ def refer_to_failures(manifests: DataFrame, failures: DataFrame, folder: str) ->
     located = per_day.withColumn("failures_location", F.concat(F.lit(f"{folder}/day="), F.col("date")))
     joined = manifests.drop("failed_count").join(located, "date", "left").fillna(0, ["failed_count", "failed_id_count"])
     reference = F.to_json(F.struct("failures_location", "failed_count", "failed_id_count"), _KEEP_NULLS)
-    return joined.withColumn("document", json_object(_members(F.col("document")), _members(reference)))
+    return joined.withColumn("closing", _member_list(F.col("closing"), _members(reference)))
 
 
 def with_locations(manifests: DataFrame, catalog: DataFrame | None = None, dated: bool = False) -> DataFrame:

@@ -31,6 +31,8 @@ CONTRACT_PATH = "contracts/ctl_trx_bva_sac_transcripciones.json"
 ID_LIST_FLOW = "encuestas"
 RECORDINGS_FLOW = "grabaciones"
 DELIVERY_FLOW = "eventos_transcripcion"
+# Most ids in one document of a manifest that is written in parts.
+PART_IDS = 1_000
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -50,7 +50,7 @@ def failed_tenant_references(spark: SparkSession, data_dir: str, selection="all"
     path = work_path(spark, "manifest-runs")
     m.refer_to_failures(manifests, failures, folder).write.parquet(path)
     written = spark.read.parquet(path)
-    write_manifests(written.select("location", "document"), work_path(spark, "manifests"))
+    write_manifests(m.manifest_fragments(written, fanned), work_path(spark, "manifests"), m.FRAGMENT_ORDER)
     return written.select("location", "tag", "organization_id", "date", "id_count", "failures_location", "failed_count",
                           "failed_id_count")
 

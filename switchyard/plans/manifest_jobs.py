@@ -60,12 +60,14 @@ def expand_request_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_tenant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed tenants with their ids."""
-    return _landing_run(spark, data_dir).failed.select("tag", "organization_id", "error", "id_count", "ids")
+    run = _landing_run(spark, data_dir)
+    return m.failed_tenant_report(run.split, run.items).select("tag", "organization_id", "error", "id_count", "ids")
 
 
 def assemble_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One manifest row per flow and servable tenant of the landing day."""
-    return _landing_run(spark, data_dir).manifests.select(
+    run = _landing_run(spark, data_dir)
+    return m.with_id_lists(run.manifests, run.fanned).select(
         "tag", "caso_uso_nombre", "organization_id", "date", "id_count", "ids", "stages", "failed_count",
         "bucket_nombre", "prefix_nombre",
     )

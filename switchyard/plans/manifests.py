@@ -6,14 +6,18 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from switchyard.operators.manifests import (
+    FRAGMENT_ORDER,
+    GROUP_COLUMNS,
     Flow,
     assemble_manifests,
     expand_request_stages,
-    failed_tenant_report,
+    failed_tenants,
     fan_out_flows,
     flows_frame,
+    manifest_fragments,
     manifest_index,
     split_servable_tenants,
     with_locations,
@@ -28,8 +32,10 @@ MANIFEST_SUMMARY_COLUMNS = ["location", "tag", "organization_id", "date", "id_co
 class ManifestRun:
     """Lazy outputs of a manifest run.
 
+    ``manifests`` has a row per manifest, ``items`` the ids of the run and
+    ``fanned`` those of each flow.
     ``checks`` names reports on the input (rejected files, skipped rows and
-    the like).  Once written, ``written`` lists the manifests' locations and
+    the like).  Once written, ``written`` lists the manifests' locations below ``root`` and
     ``reports`` the folder of each check's table.
     """
 
@@ -38,6 +44,9 @@ class ManifestRun:
     failed: DataFrame
     split: DataFrame
     stages: DataFrame
+    items: DataFrame
+    fanned: DataFrame
+    root: str | None = None
     written: list[str] | None = None
     checks: dict[str, DataFrame] = field(default_factory=dict)
     reports: dict[str, str] = field(default_factory=dict)
@@ -51,21 +60,28 @@ def build_manifests(
     day: str | None,
     token: str = "{token}",
     use_cases: DataFrame | None = None,
+    repeats: bool = False,
 ) -> ManifestRun:
     """Compose fan-out, server split, request stages, failures and documents.
 
     ``items``: ``organization_id, id_kind, id, id2`` (plus group columns for
     grouped sources, and ``day`` for a backfill of many landing days, which
-    then gives one manifest per flow, day and tenant under ``<tag>/<date>/``).  ``flows`` is an already validated selection, so an
-    invalid selection has failed before this is called.  ``use_cases``
-    is the catalog that decides which use cases need a location of their own
-    (see :func:`with_locations`).
+    then gives one manifest per flow, day and tenant under ``<tag>/<date>/``).
+    A repeated id is listed once, unless ``repeats`` are to stay.  ``flows`` is
+    an already validated selection, so an invalid selection has failed before
+    this is called.  ``use_cases`` is the catalog that decides which use cases
+    need a location of their own (see :func:`with_locations`).
     """
     spark = items.sparkSession
     # The id set feeds the fan-out, the server split, the failure report and
     # the documents; it is written once as a table under the checkpoint
     # folder so the source is scanned and parsed once, lineage is cut and
     # every branch plans against a small table.
+    if not repeats:
+        destination = [c for c in GROUP_COLUMNS[1:] if c in items.columns]
+        keys = [c for c in items.columns if c not in destination]
+        place = F.min(F.struct(*destination)).alias("_dest") if destination else None
+        items = items.groupBy(*keys).agg(place).select(*keys, "_dest.*") if destination else items.distinct()
     staged_items = work_path(spark, "manifest-items")
     items.write.parquet(staged_items)
     items = spark.read.parquet(staged_items)
@@ -74,21 +90,19 @@ def build_manifests(
     split = split_servable_tenants(fanned, tenants)
     stages = expand_request_stages(split, endpoints, selected, token)
     dated = "day" in items.columns
-    tenant_ids = items.select("organization_id", "id", "id2", *(["day"] if dated else []))
-    failed = failed_tenant_report(split, tenant_ids)
+    failed = failed_tenants(split, items)
     manifests = with_locations(assemble_manifests(fanned, stages, split, failed, day), use_cases, dated)
     index = manifest_index(manifests, failed)
-    return ManifestRun(
-        manifests=manifests, index=index, failed=failed, split=split, stages=stages
-    )
+    return ManifestRun(manifests=manifests, index=index, failed=failed, split=split, stages=stages, items=items, fanned=fanned)
 
 
 def write_run(run: ManifestRun, output_root: str) -> ManifestRun:
     """Write every manifest document to its location under ``output_root``.
 
-    The assembled manifests are first written once as a Parquet table under
-    the checkpoint folder; documents, index and summaries are then read from
-    that table, so the aggregation never runs twice and the lineage is cut.
+    The rows of the manifests (not their ids) are first written once as a
+    Parquet table under the checkpoint folder; documents, index and summaries
+    are then read from that table, so the aggregation never runs twice and the
+    lineage is cut.
     Each of the run's checks becomes a Parquet table of its own under
     ``_reports/<name>/``; tables of earlier runs stay.
     """
@@ -97,7 +111,9 @@ def write_run(run: ManifestRun, output_root: str) -> ManifestRun:
     run.manifests.write.parquet(staged_path)
     run.manifests = spark.read.parquet(staged_path)
     run.index = manifest_index(run.manifests, run.failed)
-    run.written = write_manifests(run.manifests.select("location", "document"), output_root)
+    fragments = manifest_fragments(run.manifests, run.fanned, run.failed, run.items)
+    run.root = output_root
+    run.written = write_manifests(fragments, output_root, FRAGMENT_ORDER)
     for name, report in run.checks.items():
         run.reports[name] = f"{output_root.rstrip('/')}/_reports/{name}/{uuid.uuid4().hex}"
         report.write.parquet(run.reports[name])

@@ -1,8 +1,8 @@
 """One JSON document per manifest location.
 
-Documents are rendered to JSON text inside Spark (``to_json`` keeping null
-fields) and written through Spark's committer into a fresh staging folder,
-partitioned by location.  The committed part files are then moved to their
+Documents come as rows, each a piece of JSON text, and are written line by
+line through Spark's committer into a fresh staging folder, partitioned by
+location.  The committed part files are then moved to their
 exact keys with the Hadoop file system API, so a rerun replaces exactly the
 locations it writes and leaves all others in place.  Only file names pass
 through the driver, never document contents.
@@ -14,7 +14,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PARALLEL_RENAMES = 32
@@ -26,22 +26,26 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def write_manifests(documents: DataFrame, root: str) -> list[str]:
-    """Write each ``(location, document)`` row to ``<root>/<location>``.
+def write_manifests(fragments: DataFrame, root: str, order: tuple[str, ...] = ()) -> list[str]:
+    """Write one JSON document per ``location`` to ``<root>/<location>``, a line per row.
 
-    ``document`` is JSON text.  Locations must be unique.  Returns the
-    written locations; with no rows nothing is touched.
+    ``text`` of a row is a piece of JSON; the rows of a location are sorted by
+    ``order`` and get a comma where the JSON needs one.  Sorting spills to
+    disk and lines are written one by one, so a document may be far larger
+    than a task's memory.  Returns the written locations; with no rows nothing
+    is touched.
     """
-    spark = documents.sparkSession
+    spark = fragments.sparkSession
     root = root.rstrip("/")
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    (
-        documents.select("location", "document")
-        .repartition("location")
-        .write.partitionBy("location")
-        .mode("overwrite")
-        .text(staging)
-    )
+    # Null locations have no place to go; the type must not be nullable, or
+    # Spark's writer sorts once more and may mix up a document's lines.
+    rows = fragments.where(F.col("location").isNotNull()).withColumn("location", F.coalesce("location", F.lit("")))
+    ordered = Window.partitionBy("location").orderBy(*order or [F.lit(0)])
+    before = F.lag("text").over(ordered)
+    joined = ~before.rlike(r"[\[{,]\z") & ~F.col("text").rlike(r"\A[\]}]")
+    lines = rows.withColumn("text", F.when(joined, F.concat(F.lit(","), "text")).otherwise(F.col("text")))
+    lines.sortWithinPartitions("location", *order).select("location", "text").write.partitionBy("location").text(staging)
     fs, staging_path, jvm = _fs(spark, staging)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         staging_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
@@ -70,6 +74,14 @@ def write_manifests(documents: DataFrame, root: str) -> list[str]:
     return sorted(written)
 
 
+def list_manifests(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Locations below ``root`` that match a glob ``pattern``."""
+    root = root.rstrip("/")
+    fs, path, _ = _fs(spark, f"{root}/{pattern}")
+    base = _fs(spark, root)[1].toUri().getPath()
+    return sorted(s.getPath().toUri().getPath()[len(base) + 1:] for s in fs.globStatus(path) or [])
+
+
 def read_manifests(spark: SparkSession, root: str, locations: list[str]) -> DataFrame:
     """Read written manifests back: ``location`` and the document text."""
     from switchyard.sources.documents import relative_key

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -52,3 +53,12 @@ def listing(spark, files: dict[str, bytes | str]):
     """A file listing DataFrame (``path, content``) from a dict of objects."""
     rows = [(p, c.encode("utf-8") if isinstance(c, str) else c) for p, c in files.items()]
     return spark.createDataFrame(rows, "path string, content binary")
+
+
+def written_documents(run) -> dict[str, dict]:
+    """The manifests that a run has written, parsed, by location."""
+    out = {}
+    for location in run.written:
+        with open(os.path.join(run.root, location), encoding="utf-8") as file:
+            out[location] = json.load(file)
+    return out

@@ -42,13 +42,13 @@ def test_rerun_writes_known_tenants_and_reports_the_rest(spark, tmp_dir):
 def test_manifests_point_to_their_days_failures(spark):
     day = F.to_date(F.lit("2026-08-01"))
     failures = spark.createDataFrame([("org-8", "b"), ("org-9", "c"), ("org-9", "c")], "organization_id string, id string")
-    manifests = spark.createDataFrame([("2026-08-01", 0, '{"ids":["a"]}'), ("2026-08-02", 0, '{"ids":["b"]}')],
-                                      "date string, failed_count bigint, document string")
+    manifests = spark.createDataFrame([("2026-08-01", 0, '"ids":["a"]'), ("2026-08-02", 0, None)],
+                                      "date string, failed_count bigint, closing string")
     got = {r["date"]: r for r in m.refer_to_failures(manifests, failures.withColumn("day", day), "root").collect()}
-    assert json.loads(got["2026-08-01"]["document"]) == {
+    assert json.loads("{" + got["2026-08-01"]["closing"] + "}") == {
         "ids": ["a"], "failures_location": "root/day=2026-08-01", "failed_count": 2, "failed_id_count": 3}
-    assert json.loads(got["2026-08-02"]["document"]) == {
-        "ids": ["b"], "failures_location": None, "failed_count": 0, "failed_id_count": 0}
+    assert json.loads("{" + got["2026-08-02"]["closing"] + "}") == {
+        "failures_location": None, "failed_count": 0, "failed_id_count": 0}
 
 
 def test_stored_failures_are_those_of_the_landing_days(spark, sf001):

@@ -6,11 +6,14 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from switchyard.operators import manifests as m
 from switchyard.plans import manifests as job
 from switchyard.sinks.manifests import read_manifests, write_manifests
 
+from conftest import written_documents
+
 
 # Made-up flows, endpoints, tenants and ids for the test.
 @pytest.fixture
@@ -69,8 +72,10 @@ def test_manifest_run(spark, config, tmp_dir):
     assert sorted(manifests) == ["conv/org-1.json", "surv/org-1.json"]
     conv = manifests["conv/org-1.json"]
     assert conv["stages"] == ["request_context", "request_url"] and conv["failed_count"] == 1
-    doc = json.loads(conv["document"])
-    assert doc["ids"] == ["c1", "c2"] and doc["date"] == "2026-08-16"
+    written = job.write_run(run, tmp_dir).written
+    assert written == ["conv/org-1.json", "surv/org-1.json"]
+    doc = written_documents(run)["conv/org-1.json"]
+    assert doc["tag"] == "conv" and doc["ids"] == ["c1", "c2"] and doc["date"] == "2026-08-16"
     assert doc["request_context"]["payload"] == {"a": "{x}"} and "params" not in doc["request_context"]
     assert doc["request_url"]["params"] == {"format": "{format}"}
     assert doc["failed_organizations"] == [{"organization_id": "org-9", "ids": ["c9", "s9"], "error": "no server for org-9"}]
@@ -80,17 +85,13 @@ def test_manifest_run(spark, config, tmp_dir):
     index = {r["location"]: r for r in run.index.collect()}
     assert [tuple(f) for f in index["conv/org-1.json"]["failed"]] == [("org-9", 2, "no server for org-9")]
 
-    written = job.write_run(run, tmp_dir).written
-    assert written == ["conv/org-1.json", "surv/org-1.json"]
-    assert json.load(open(os.path.join(tmp_dir, "conv", "org-1.json")))["tag"] == "conv"
-
 
 def test_write_replaces_only_written_locations(spark, tmp_dir):
-    first = spark.createDataFrame([("t/a.json", '{"v":1}'), ("t/b.json", '{"v":1}')], "location string, document string")
+    first = spark.createDataFrame([("t/a.json", '{"v":1}'), ("t/b.json", '{"v":1}')], "location string, text string")
     write_manifests(first, tmp_dir)
-    second = spark.createDataFrame([("t/a.json", '{"v":2,"n":null}')], "location string, document string")
+    second = spark.createDataFrame([("t/a.json", '{"v":2,"n":null}')], "location string, text string")
     write_manifests(second, tmp_dir)
-    write_manifests(spark.createDataFrame([], "location string, document string"), tmp_dir)
+    write_manifests(spark.createDataFrame([], "location string, text string"), tmp_dir)
     assert json.load(open(os.path.join(tmp_dir, "t", "a.json"))) == {"v": 2, "n": None}
     assert json.load(open(os.path.join(tmp_dir, "t", "b.json"))) == {"v": 1}
     back = {r["location"]: r["document"] for r in read_manifests(spark, tmp_dir, ["t/a.json", "t/b.json"]).collect()}
@@ -98,7 +99,7 @@ def test_write_replaces_only_written_locations(spark, tmp_dir):
     assert sorted(os.listdir(tmp_dir)) == ["t"]
 
 
-def test_grouped_manifests_and_collisions(spark, config):
+def test_grouped_manifests_and_collisions(spark, config, tmp_dir):
     flows, endpoints, tenants = config
     grouped = spark.createDataFrame(
         [("org-1", "conversation", "c1", None, "A/B", "bk", "p1"), ("org-1", "conversation", "c2", None, "A-B", "bk", "p2"),
@@ -110,7 +111,7 @@ def test_grouped_manifests_and_collisions(spark, config):
     rows = {r["caso_uso_nombre"]: r for r in run.manifests.collect()}
     assert rows["A-B"]["location"] == "conv/A-B/org-1.json" and rows["C"]["location"] == "conv/C/org-1.json"
     assert rows["A/B"]["location"].startswith("conv/A-B~") and rows["A/B"]["location"].endswith("/org-1.json")
-    doc = json.loads(rows["A/B"]["document"])
+    doc = written_documents(job.write_run(run, tmp_dir))[rows["A/B"]["location"]]
     assert (doc["caso_uso_nombre"], doc["prefix_nombre"], doc["ids"]) == ("A/B", "p1", ["c1"])
     # Locations follow the catalog, not which use cases are there.
     alone = grouped.where("caso_uso_nombre = 'A/B'")
@@ -118,13 +119,37 @@ def test_grouped_manifests_and_collisions(spark, config):
     assert again.manifests.first()["location"] == rows["A/B"]["location"]
 
 
-def test_every_routed_conversation_is_written(spark, sf001):
+def test_ids_stay_in_order_when_sorts_spill(spark, config, tmp_dir):
+    """Many ids for one tenant, sorted in pieces on disk; pairs and repeats too."""
+    flows, endpoints, tenants = config
+    ids = spark.range(30_000).select(
+        F.lit("org-1").alias("organization_id"), F.lit("conversation").alias("id_kind"),
+        F.sha2(F.col("id").cast("string"), 256).alias("id"), F.lit(None).cast("string").alias("id2"))
+    failing = ids.where("id < '1'").withColumn("organization_id", F.lit("org-9"))
+    pairs = spark.createDataFrame([("org-1", "survey", "b[", None), ("org-1", "survey", '"{', None), ("org-1", "survey", "b[", None)], ids.schema)
+    everything = ids.unionByName(failing).unionByName(pairs)
+    limits = {"spark.sql.windowExec.buffer.in.memory.threshold": "100", "spark.sql.windowExec.buffer.spill.threshold": "500"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        run = job.build_manifests(everything, m.select_flows(flows, ["conv", "surv"]), endpoints, tenants, "2026-08-16", repeats=True)
+        docs = written_documents(job.write_run(run, tmp_dir))
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    expected = sorted(r["id"] for r in ids.collect())
+    assert docs["conv/org-1.json"]["ids"] == expected
+    assert docs["surv/org-1.json"]["ids"] == ['"{', "b[", "b["]
+    assert docs["conv/org-1.json"]["failed_organizations"][0]["ids"] == [i for i in expected if i < "1"]
+
+
+def test_every_routed_conversation_is_written(spark, sf001, tmp_dir):
     from switchyard.operators import routing
     from switchyard.plans import manifest_jobs
     from switchyard.plans.catalog import LANDING_DAY, load
 
     run = manifest_jobs._recordings_run(spark, sf001)
-    written = {(r["organization_id"], p["id"]) for r in run.manifests.collect() for p in r["ids"]}
+    written = {(d["organization_id"], i) for d in written_documents(job.write_run(run, tmp_dir)).values() for i in d["ids"]}
     routed = routing.route_recorded_conversations(
         *[load(spark, sf001, t) for t in ("call_sessions", "call_segments", "queues")], LANDING_DAY, LANDING_DAY)
     served = {r["organization_id"] for r in load(spark, sf001, "tenants").where("server_key is not null").collect()}
@@ -148,7 +173,7 @@ def test_backfill_by_day_matches_single_day(spark, sf001):
 
 def test_read_back_names_with_spaces(spark, tmp_dir):
     docs = spark.createDataFrame([("t/Fraude - Seguridad/org-3.json", '{"v":1}'), ("t/a+b/org-1.json", '{"v":2}')],
-                                 "location string, document string")
+                                 "location string, text string")
     written = write_manifests(docs, tmp_dir)
     back = {r["location"]: r["document"] for r in read_manifests(spark, tmp_dir, written).collect()}
     assert back == {"t/Fraude - Seguridad/org-3.json": '{"v":1}', "t/a+b/org-1.json": '{"v":2}'}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,16 +13,21 @@ from switchyard.plans import manifests as job
 from switchyard.plans import source_manifest_jobs as jobs
 from switchyard.plans.catalog import LANDING_DAY, load
 
+from conftest import written_documents
+
 
 def served(spark, data_dir) -> set[str]:
     return {r["organization_id"] for r in load(spark, data_dir, "tenants").where("server_key is not null").collect()}
 
 
 def ids_written(run, *columns) -> set[tuple]:
-    return {(*[r[c] for c in columns], p["id"], p["id2"]) for r in run.manifests.collect() for p in r["ids"]}
+    """The ids in a run's documents, pairs as two values, with fields of their manifests."""
+    documents = written_documents(run)
+    return {(*[r[c] for c in columns], *(i.values() if isinstance(i, dict) else (i, None)))
+            for r in run.manifests.collect() for i in documents[r["location"]]["ids"]}
 
 
-def test_failures_belong_to_their_day(spark):
+def test_failures_belong_to_their_day(spark, tmp_dir):
     items = spark.createDataFrame(
         [("org-1", "conversation", "c1", None, "2026-08-01"), ("org-1", "conversation", "c2", None, "2026-08-02"),
          ("org-9", "conversation", "c9", None, "2026-08-02")],
@@ -37,8 +40,9 @@ def test_failures_belong_to_their_day(spark):
     run = job.build_manifests(items, [m.Flow("t", "conversation", "d")], endpoints, tenants, None)
     rows = {r["date"]: r for r in run.manifests.collect()}
     assert {d: r["failed_count"] for d, r in rows.items()} == {"2026-08-01": 0, "2026-08-02": 1}
-    assert json.loads(rows["2026-08-01"]["document"])["failed_organizations"] == []
-    assert json.loads(rows["2026-08-02"]["document"])["failed_organizations"][0]["ids"] == ["c9"]
+    documents = written_documents(job.write_run(run, tmp_dir))
+    assert documents["t/2026-08-01/org-1.json"]["failed_organizations"] == []
+    assert documents["t/2026-08-02/org-1.json"]["failed_organizations"][0]["ids"] == ["c9"]
     assert all(r["stages"] == ["request_url"] for r in rows.values())
     assert {r["location"]: len(r["failed"] or []) for r in run.index.collect()} == {
         "t/2026-08-01/org-1.json": 0, "t/2026-08-02/org-1.json": 1}
@@ -69,9 +73,11 @@ def test_unit_lists_keep_days_apart(spark, sf001):
     whole = jobs.unit_list_run(spark, sf001)
     day = whole.manifests.agg(F.min("date")).first()[0]
     alone = jobs.unit_list_run(spark, sf001, (day, day))
-    columns = [*job.MANIFEST_SUMMARY_COLUMNS, "document"]
+    columns = job.MANIFEST_SUMMARY_COLUMNS
     assert sorted(alone.manifests.select(*columns).collect()) == sorted(
         whole.manifests.where(F.col("date") == day).select(*columns).collect()) != []
+    documents = written_documents(whole)
+    assert all(documents[location] == document for location, document in written_documents(alone).items())
     files = load(spark, sf001, "landing_files").where(F.col("path").startswith(x.UNITS_BASE))
     assert spark.read.parquet(whole.reports["skipped_files"]).count() <= files.count()
 
