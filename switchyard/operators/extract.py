@@ -169,10 +169,11 @@ def landing_docs(files: DataFrame, base: str, day: date | str, tenant: str | Non
     """Listed files of a landing day with their read outcome.
 
     ``organization_id, source_path, error, doc, has_endpoint``; ``doc`` is
-    null for files that do not read.
+    null for files that do not read.  A very large file gives several rows,
+    each with a part of its endpoint list.
     """
     listed = landing_day_listing(files, base, day, tenant)
-    docs = decode_documents(listed.select("path", "content"), keep_doc=True)
+    docs = decode_documents(listed.drop("organization_id"), keep_doc=True, list_field="endpoint")
     return docs.select(
         tenant_from_path(F.col("source_path")).alias("organization_id"),
         "source_path",
@@ -576,6 +577,7 @@ def landing_quarantine_report(files: DataFrame, days, bases: tuple[str, ...] = (
             "organization_id",
             F.lit(base.rsplit("/", 1)[-1]).alias("base"),
             date_from_path(F.col("source_path")).alias("date"),
+            "source_path",
             F.coalesce(F.col("error"), F.when(~F.col("has_endpoint"), F.lit("no_endpoint"))).alias("outcome"),
         ))
     outcomes = frames[0]
@@ -583,7 +585,8 @@ def landing_quarantine_report(files: DataFrame, days, bases: tuple[str, ...] = (
         outcomes = outcomes.unionByName(frame)
     counts = [F.count_if(F.col("outcome") == F.lit(o)).cast("bigint").alias(o)
               for o in ("empty", "not_utf8", "invalid_json", "no_endpoint")]
-    return outcomes.groupBy("organization_id", "base", "date").agg(
+    # A large file has several rows with one outcome.
+    return outcomes.distinct().groupBy("organization_id", "base", "date").agg(
         F.count(F.lit(1)).cast("bigint").alias("files_listed"),
         F.count_if(F.col("outcome").isNull()).cast("bigint").alias("files_read"),
         *counts,

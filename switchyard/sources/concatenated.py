@@ -9,8 +9,7 @@ tasks and each task streams Arrow batches.
 
 from __future__ import annotations
 
-import json
-import re
+from array import array
 from collections.abc import Iterator
 from itertools import islice
 
@@ -19,57 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.sources.documents import under_directory
+from switchyard.sources.json_text import records
 
 BATCH_ROWS = 10_000  # rows passed on at once
 RECORD_SCHEMA = "source_path string, ordinal bigint, json string, error string"
 _ARROW_SCHEMA = pa.schema(
     [("source_path", pa.string()), ("ordinal", pa.int64()), ("json", pa.string()), ("error", pa.string())]
 )
-# Strings (whole, or a lone quote), brackets, and runs of anything else.
-_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*+"|["\[\]{}]|[^\s"\[\]{}]+', re.DOTALL)
-_DEPTH = {"{": 1, "[": 1, "}": -1, "]": -1}
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _unique(members: list[tuple]) -> dict:
-    found = dict(members)
-    if len(found) < len(members):
-        raise ValueError("repeated key")
-    return found
-
-
-def record_texts(text: str) -> Iterator[str]:
-    """Cut text where its brackets close: one piece per top-level value."""
-    depth, start = 0, 0
-    for token in _TOKEN.finditer(text):
-        if depth == 0:
-            start = token.start()
-        depth += _DEPTH.get(token[0], 0)
-        if depth == 0:
-            yield text[start:token.end()]
-        elif depth < 0:
-            raise ValueError("a bracket closes that was not opened")
-    if depth:
-        raise ValueError("the last record is cut off")
 
 
 def split_json_values(text: str) -> list[str]:
-    """The JSON records of a text; an array yields its elements.
+    """The JSON records of a text as they are written there; an array yields its elements.
 
     Raises ``ValueError`` on anything that is not JSON, a number such as
     ``NaN`` and an object with a repeated key included.
     """
-    records: list[str] = []
-    for record in record_texts(text):
-        value = json.loads(record, parse_constant=_refuse, object_pairs_hook=_unique)
-        if isinstance(value, list):
-            records += [json.dumps(v, ensure_ascii=False, separators=(",", ":")) for v in value]
-        else:
-            records.append(record)
-    return records
+    return [text[start:end] for start, end in records(text)]
 
 
 def _splitter(require_objects: bool):
@@ -80,20 +44,26 @@ def _splitter(require_objects: bool):
 
 
 def _file_rows(path: str, content: bytes | None, require_objects: bool) -> Iterator[dict]:
-    """A row per record of one file, or one row that says why it is rejected."""
+    """A row per record of one file, or one row that says why it is rejected.
+
+    The whole file is checked first; only the places of its records are kept
+    until they are passed on.
+    """
     reason = "not_utf8"
+    places = array("q")
     try:
         text = (content or b"").decode("utf-8").removeprefix("\ufeff")
         reason = "malformed"
-        records = split_json_values(text)
+        for place in records(text):
+            places.extend(place)
     except (ValueError, RecursionError):
         yield {"source_path": path, "error": reason}
         return
-    if require_objects and any(not r.startswith("{") for r in records):
+    if require_objects and any(text[start] != "{" for start in places[::2]):
         yield {"source_path": path, "error": "non-object record"}
         return
-    for ordinal, record in enumerate(records):
-        yield {"source_path": path, "ordinal": ordinal, "json": record}
+    for ordinal, (start, end) in enumerate(zip(places[::2], places[1::2])):
+        yield {"source_path": path, "ordinal": ordinal, "json": text[start:end]}
 
 
 def _split_batches(batches: Iterator[pa.RecordBatch], require_objects: bool = False) -> Iterator[pa.RecordBatch]:
@@ -121,6 +91,6 @@ def scan_concatenated_json(
 ) -> tuple[DataFrame, DataFrame]:
     """``(records, rejected)``: ``source_path, ordinal, json`` and ``source_path, reason``."""
     split = split_delivery_files(files, directory, require_objects)
-    records = split.where(F.col("error").isNull()).select("source_path", "ordinal", "json")
+    rows = split.where(F.col("error").isNull()).select("source_path", "ordinal", "json")
     rejected = split.where(F.col("error").isNotNull()).select("source_path", F.col("error").alias("reason"))
-    return records, rejected
+    return rows, rejected

@@ -18,6 +18,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("switchyard-tests")
+        .config("spark.driver.memory", "3g")  # Spark copies a file of 135 MB several times
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -12,8 +12,7 @@ from switchyard.operators import extract as x
 from switchyard.operators import manifests as m
 from switchyard.plans import feed_jobs, part_jobs, source_manifest_jobs
 from switchyard.plans.catalog import ALL_DAYS, load
-
-from conftest import written_documents
+from tests.conftest import written_documents
 
 ITEM = "organization_id string, id_kind string, id string, id2 string"
 

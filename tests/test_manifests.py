@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from switchyard.operators import manifests as m
 from switchyard.plans import manifests as job
 from switchyard.sinks.manifests import read_manifests, write_manifests
-
-from conftest import written_documents
+from tests.conftest import written_documents
 
 
 # Made-up flows, endpoints, tenants and ids for the test.

@@ -12,8 +12,7 @@ from switchyard.plans import contract_jobs, landing_jobs, request_jobs
 from switchyard.plans import manifests as job
 from switchyard.plans import source_manifest_jobs as jobs
 from switchyard.plans.catalog import LANDING_DAY, load
-
-from conftest import written_documents
+from tests.conftest import written_documents
 
 
 def served(spark, data_dir) -> set[str]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql.utils import CapturedException
 
 from switchyard.sources import (
+    documents,
     scan_concatenated_json,
     scan_csv_ids,
     scan_id_lists,
@@ -178,3 +181,46 @@ def test_object_files_lists_a_folder(spark, tmp_dir):
     assert got == [("org-1", "conversation", "c1", None), ("org-1", "conversation", "c2", None)]
 
     assert object_files(spark, root, "landing/conversations_details/org_id=*/year=2026/month=01/day=01").count() == 0
+
+
+def test_delivery_records_keep_their_text(spark):
+    # A made-up record with half of a surrogate pair, which has no UTF-8 form.
+    files = listing(spark, {"feeds/firehose/a": '[{"a":"\\ud83d"}, {"b": 1.0}]', "feeds/firehose/b": '{"a":1}{"a":1,"a":2}', "feeds/firehose/c": "1 2\n3"})
+    records, rejected = scan_concatenated_json(files)
+    assert [(r.source_path[-1], r.ordinal, r.json) for r in records.orderBy("source_path", "ordinal").collect()] == [
+        ("a", 0, '{"a":"\\ud83d"}'), ("a", 1, '{"b": 1.0}'), ("c", 0, "1"), ("c", 1, "2"), ("c", 2, "3")]
+    assert [(r.source_path[-1], r.reason) for r in rejected.collect()] == [("b", "malformed")]
+
+
+def test_large_documents_read_like_small_ones(spark, sf001, monkeypatch):
+    from switchyard.operators import extract as x
+    from switchyard.plans.catalog import ALL_DAYS, load
+
+    files = load(spark, sf001, "landing_files")
+    jobs = {
+        "ids": lambda f: x.landing_day_ids(f, ALL_DAYS, by_day=True),
+        "audit": lambda f: x.source_audit(f, ALL_DAYS),
+        "skipped": lambda f: x.skipped_landing_files(f, x.DETAILS_BASE, ALL_DAYS),
+        "texts": lambda f: documents.scan_json_documents(f, "landing"),
+    }
+    small = {name: sorted(map(repr, job(files).collect())) for name, job in jobs.items()}
+    monkeypatch.setattr(documents, "LARGE_BYTES", 3_000)
+    monkeypatch.setattr(documents, "PIECE_CHARS", 1_000)
+    for given in (files, files.drop("length")):
+        assert {name: sorted(map(repr, job(given).collect())) for name, job in jobs.items()} == small
+
+
+def test_landing_file_beyond_the_limit_of_variants(spark, tmp_dir):
+    """Made-up conversations of 135 MB in one landed file."""
+    from switchyard.operators import extract as x
+
+    day = os.path.join(tmp_dir, "landing", "conversations_details", "org_id=1", "year=2026", "month=08", "day=16")
+    os.makedirs(day)
+    count, padding = 1_350, "x" * 100_000
+    with open(os.path.join(day, "big.json"), "w") as file:
+        file.write('{"pageSize":1,"endpoint":[')
+        for i in range(count):
+            file.write(f'{"," if i else ""}{{"conversationId":"c{i}","note":"{padding}"}}')
+        file.write("]}")
+    ids = x.landing_day_ids(documents.object_files(spark, tmp_dir), "2026-08-16", ("conversation",))
+    assert ids.count() == count
