@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -26,7 +24,7 @@ from switchyard.operators.contracts import (
     eav_output,
     load_contracts,
 )
-from switchyard.sinks.parquet import write_partitioned_parquet
+from switchyard.sinks.parquet import write_partitioned_parquet, written_together
 from switchyard.sources.documents import scan_json_documents
 
 AUDIT_SCHEMA = (
@@ -74,7 +72,6 @@ def ingest_contract(
     now: datetime,
     core_path: str | None = None,
     attributes_path: str | None = None,
-    write_lock=None,
     ids_path: str | None = None,
 ) -> IngestResult:
     """Ingest one contract; raises :class:`ContractError` on bad data.
@@ -83,7 +80,8 @@ def ingest_contract(
     and counted), map and strictly cast the columns, apply the text rules,
     take conversation ids before deduplication, keep the best row per
     record key, add lineage columns, and append the core and attribute
-    tables partitioned by the contract's columns and the processing date.
+    tables as one step, partitioned by the contract's columns and the
+    processing date.  ``attributes_path`` needs a ``core_path``.
     One aggregate counts the files and decides whether the contract fails
     before anything is written; the typed rows are persisted so the source
     is parsed once.
@@ -120,24 +118,24 @@ def ingest_contract(
             tech = tech.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(tech)
         core = core_output(tech, contract)
-        # Appends into one folder must not overlap: Spark's committer keeps
-        # its scratch files in the target folder.
-        with write_lock or nullcontext():
-            if core_path is not None:
+        if core_path is None:
+            core_rows = core.count()
+        else:
+            # Attributes become visible first, so a core row never lacks them.
+            tables = [attributes_path, core_path] if attributes_path is not None else [core_path]
+            with written_together(files.sparkSession, *tables) as folders:
                 observed = Observation(f"core-{uuid.uuid4().hex}")
-                keys = write_partitioned_parquet(core.observe(observed, F.count(F.lit(1)).alias("rows")), core_path,
-                                                 contract.partition_by, now)
+                counted = core.observe(observed, F.count(F.lit(1)).alias("rows"))
+                keys = write_partitioned_parquet(counted, folders[-1], contract.partition_by, now)
                 core_rows = int(observed.get.get("rows", 0))
-                fields = [f for f in core.schema.fields if f.name not in keys]
-                stored = StructType(fields + [StructField(k, StringType()) for k in keys])
-                core = files.sparkSession.read.schema(stored).parquet(core_path)
-            else:
-                core_rows = core.count()
-            # The kept records are cached now; the pre-dedup rows are not needed.
-            rows.unpersist()
-            if attributes_path is not None and core_rows > 0:
-                write_partitioned_parquet(eav_output(tech, contract), attributes_path, contract.partition_by, now,
-                                          row_count=core_rows * len(contract.columns))
+                # The kept records are cached now; the pre-dedup rows are not needed.
+                rows.unpersist()
+                if attributes_path is not None:
+                    write_partitioned_parquet(eav_output(tech, contract), folders[0], contract.partition_by, now,
+                                              row_count=core_rows * len(contract.columns))
+            fields = [f for f in core.schema.fields if f.name not in keys]
+            stored = StructType(fields + [StructField(k, StringType()) for k in keys])
+            core = files.sparkSession.read.schema(stored).parquet(core_path)
         return IngestResult(
             contract_path=contract.path,
             status="ok",
@@ -176,7 +174,6 @@ def ingest_contracts(
     tables that contracts share elsewhere stay apart.
     """
     spark = files.sparkSession
-    write_lock = threading.Lock()
 
     def run(item: tuple[str, Contract | ContractError]) -> IngestResult:
         path, parsed = item
@@ -189,7 +186,7 @@ def ingest_contracts(
             atts_path = _output_path(root, parsed.raw.get("output_atts") or {}, "atts")
             ids_path = f"{output_root.rstrip('/')}/conversation_ids/{uuid.uuid4().hex}"
         try:
-            return ingest_contract(files, parsed, run_id, now, core_path, atts_path, write_lock, ids_path)
+            return ingest_contract(files, parsed, run_id, now, core_path, atts_path, ids_path)
         except ContractError as exc:
             return IngestResult(contract_path=path, status="failed", error=str(exc), contract=parsed)
         except Exception as exc:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 from collections.abc import Iterator
@@ -138,42 +139,37 @@ _CSV_FIELDS = [f.strip().split(" ")[0] for f in CSV_SCHEMA.split(",")]
 _CSV_ARROW = pa.schema([(name, pa.int64() if name == "row_number" else pa.string()) for name in _CSV_FIELDS])
 
 
-def parse_csv_export(path: str, content: bytes) -> list[dict]:
-    """Rows of one headed CSV export (quoted values may span lines).
-
-    Returns one dict per data record, or a single dict with ``error`` set
-    when the file cannot be used.
-    """
+def _is_utf8(content: bytes, step: int = 1 << 20) -> bool:
+    decoder = codecs.getincrementaldecoder("utf-8")()
     try:
-        text = content.decode("utf-8-sig")
+        for at in range(0, len(content), step):
+            decoder.decode(content[at:at + step])
+        decoder.decode(b"", final=True)
     except UnicodeDecodeError:
-        return [{"source_path": path, "error": "not_utf8"}]
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a value can be as long as its file
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-    header = next(reader, None)
-    if header is None:
-        return []
-    position = {name: i for i, name in reversed(list(enumerate(header)))}
+        return False
+    return True
+
+
+def parse_csv_export(path: str, content: bytes) -> Iterator[dict]:
+    """Rows of one headed CSV export (quoted values may span lines), one by one.
+
+    Gives one dict per data record, or a single dict with ``error`` set when
+    the file cannot be used.  Text and rows are decoded as they are needed.
+    """
+    if not _is_utf8(content):
+        yield {"source_path": path, "error": "not_utf8"}
+        return
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))  # a value can be as long as its file
+    reader = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""), strict=False)
+    position = {name: i for i, name in reversed(list(enumerate(next(reader, ()))))}
     id_col = position.get("conversationId", position.get("conversacion_id"))
-    rows = []
-    number = 0
-    for record in reader:
-        if not record:
-            continue
-        number += 1
+    for number, record in enumerate(filter(None, reader), start=1):
         if id_col is None or "Organizacion" not in position:
-            return [{"source_path": path, "error": "missing id or Organizacion column"}]
-
-        def value(i: int | None) -> str | None:
-            if i is None:
-                return None
-            return record[i] if i < len(record) else ""
-
-        row = {"source_path": path, "row_number": number, "conversation_id": value(id_col)}
-        for out, name in CSV_COLUMNS:
-            row[out] = value(position.get(name))
-        rows.append(row)
-    return rows
+            yield {"source_path": path, "error": "missing id or Organizacion column"}
+            return
+        places = {"conversation_id": id_col, **{out: position.get(name) for out, name in CSV_COLUMNS}}
+        yield {"source_path": path, "row_number": number,
+               **{out: None if i is None else record[i] if i < len(record) else "" for out, i in places.items()}}
 
 
 def _csv_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

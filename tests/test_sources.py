@@ -141,7 +141,7 @@ def test_csv_exports(spark):
         '"c2\nmore",CMF,org-2\r\n'
         '"c""3",,\r\n'
     )
-    rows = parse_csv_export("requests/csv/recordings_1.csv", text.encode())
+    rows = list(parse_csv_export("requests/csv/recordings_1.csv", text.encode()))
     assert [(r["row_number"], r["conversation_id"], r["organizacion"], r["communication_id"]) for r in rows] == [
         (1, " c1 ", "org-1", None), (2, "c2\nmore", "org-2", None), (3, 'c"3', "", None),
     ]
