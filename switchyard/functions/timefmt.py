@@ -13,10 +13,38 @@ ISO_DATETIME = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
     r"([Zz]|[+-]\d{2}(:?\d{2})?)?$"
 )
-# The basic form, 20260816T205307 with an optional fraction and offset.
-_BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})((?:\.\d+)?(?:[Zz]|[+-]\d{2}:?(?:\d{2})?)?)$"
 _HAS_OFFSET = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
 _TIME_PART = r"[T ]\d{2}:\d{2}"
+# All forms: the date by month (2026-08-16 or 20260816), week (2026-W33-7) or
+# day of the year (2026-228); the time down to hours, minutes or seconds, with
+# or without colons, and a fraction after a point or comma.
+_ANY_FORM = (
+    r"^(\d{4})(?:-(\d\d)-(\d\d)|(\d\d)(\d\d)|-?W(\d\d)-?([1-7])|-?(\d{3}))"
+    r"[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,9}))?)?)?([Zz]|[+-]\d\d(?::?\d\d)?)?$"
+)
+
+
+def _from_any_form(text: Column) -> Column:
+    """The same date-time as ``2026-08-16T20:53:07.5Z``; null if there is none."""
+    def part(*groups: int) -> Column:
+        return F.coalesce(*[F.nullif(F.regexp_extract(text, _ANY_FORM, g), F.lit("")) for g in groups])
+
+    def number(*groups: int) -> Column:
+        return part(*groups).cast("int")
+
+    new_year = F.try_to_date(F.concat(part(1), F.lit("-01-01")), "yyyy-MM-dd")
+    by_month = F.try_to_date(F.concat_ws("-", part(1), part(2, 4), part(3, 5)), "yyyy-MM-dd")
+    # The week with January 4th is the first one.
+    by_week = F.date_add(F.trunc(F.date_add(new_year, 3), "week"), 7 * (number(6) - 1) + number(7) - 1)
+    by_week = F.when(F.extract(F.lit("YEAROFWEEK"), by_week) == number(1), by_week)
+    by_day = F.date_add(new_year, number(8) - 1)
+    by_day = F.when(F.year(by_day) == number(1), by_day)
+    day = F.when(part(2, 4).isNotNull(), by_month).when(part(6).isNotNull(), by_week).otherwise(by_day)
+    clock = F.concat_ws(":", part(9), F.coalesce(part(10), F.lit("00")), F.coalesce(part(11), F.lit("00")))
+    fraction = F.coalesce(part(12), F.lit("0"))
+    midnight = (clock == "24:00:00") & fraction.rlike("^0+$")  # the end of the day
+    return F.concat(F.when(midnight, F.date_add(day, 1)).otherwise(day).cast("string"), F.lit("T"),
+                    F.when(midnight, F.lit("00:00:00")).otherwise(clock), F.lit("."), fraction, F.upper(F.coalesce(part(13), F.lit("Z"))))
 
 
 def to_utc_timestamp(text: Column) -> Column:
@@ -28,11 +56,11 @@ def to_utc_timestamp(text: Column) -> Column:
     """
     # Only the date-time part may carry the offset; a bare "-05" after the
     # date would otherwise look like one.
-    text = F.regexp_replace(text, _BASIC, "$1-$2-$3T$4:$5:$6$7")
     has_offset = F.regexp_extract(text, _TIME_PART + r".*" + _HAS_OFFSET, 0) != F.lit("")
     explicit = F.upper(F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))))
     explicit = F.regexp_replace(explicit, r"([T ]\d{2}:\d{2})(Z|[+-])", "$1:00$2")  # the cast wants seconds
-    return F.when(text.rlike(ISO_DATETIME), explicit.try_cast("timestamp"))
+    usual = F.when(text.rlike(ISO_DATETIME), explicit.try_cast("timestamp"))
+    return F.coalesce(usual, _from_any_form(text).try_cast("timestamp"))
 
 
 def timestamp_text(ts: Column) -> Column:

@@ -1,4 +1,8 @@
-"""Packaged jobs over event files and delivery files."""
+"""Packaged jobs over event files and delivery files.
+
+Jobs with a ``reports`` argument write what they rejected or skipped to that
+folder (see :func:`switchyard.plans.reported.with_reports`).
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,8 @@ from pyspark.sql import functions as F
 
 from switchyard.operators import extract as x
 from switchyard.plans.catalog import load
-from switchyard.sources.concatenated import scan_concatenated_json as _scan_delivery
+from switchyard.plans.reported import staged, with_reports
+from switchyard.sources.concatenated import records_and_rejections, split_delivery_files
 from switchyard.sources.documents import scan_json_documents
 
 
@@ -21,9 +26,10 @@ def event_session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.event_session_pairs(docs)
 
 
-def transcript_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete events per tenant and event id."""
-    return x.transcript_event_ids(_feeds(spark, data_dir))[0]
+def transcript_event_ids(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Complete events per tenant and event id; reports ``skipped_events`` (unreadable or incomplete)."""
+    pairs, problems = x.transcript_event_ids(_feeds(spark, data_dir))
+    return with_reports(pairs, reports, skipped_events=problems)
 
 
 def resolve_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,27 +39,31 @@ def resolve_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.resolve_event_ids(_feeds(spark, data_dir), requested)
 
 
-def scan_concatenated_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every accepted delivery file."""
-    return _scan_delivery(_feeds(spark, data_dir), x.DELIVERY_BASE)[0]
+def _deliveries(spark: SparkSession, data_dir: str, require_objects: bool, directory: str = x.DELIVERY_BASE) -> tuple[DataFrame, DataFrame]:
+    """Records of the accepted delivery files and the rejected files, each file parsed once."""
+    return records_and_rejections(staged(split_delivery_files(_feeds(spark, data_dir), directory, require_objects), "deliveries"))
 
 
-def _accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scan_delivery(_feeds(spark, data_dir), x.DELIVERY_BASE, require_objects=True)[0]
+def scan_concatenated_json(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Every record of every accepted delivery file; reports ``rejected_files``."""
+    records, rejected = _deliveries(spark, data_dir, require_objects=False)
+    return with_reports(records, reports, rejected_files=rejected)
 
 
-def delivery_record_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct tenant pairs of delivery records."""
-    return x.delivery_record_pairs(_accepted_records(spark, data_dir), load(spark, data_dir, "tenants"))[0]
+def delivery_record_pairs(spark: SparkSession, data_dir: str, reports: str | None = None, directory: str = x.DELIVERY_BASE) -> DataFrame:
+    """Distinct tenant pairs of delivery records; reports ``rejected_files`` and ``unknown_tenants``."""
+    records, rejected = _deliveries(spark, data_dir, require_objects=True, directory=directory)
+    pairs, unknown = x.delivery_record_pairs(records, load(spark, data_dir, "tenants"))
+    return with_reports(pairs, reports, rejected_files=rejected, unknown_tenants=unknown)
 
 
-def delivery_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct tenant pairs over all accepted delivery files."""
-    return delivery_record_pairs(spark, data_dir)
+def delivery_file_ids(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Distinct tenant pairs over all accepted delivery files, with the reports of :func:`delivery_record_pairs`."""
+    return delivery_record_pairs(spark, data_dir, reports)
 
 
 def map_tenant_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct delivery tenant id mapped to its tenant."""
-    records = _scan_delivery(_feeds(spark, data_dir), x.DELIVERY_BASE)[0]
+    records = _deliveries(spark, data_dir, require_objects=False)[0]
     values = x.delivery_entries(records).select("external_id").where(F.col("external_id").isNotNull()).distinct()
     return x.map_tenant_alias(values, load(spark, data_dir, "tenants")).select("external_id", "organization_id", "known")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators import extract as x
-from switchyard.plans.catalog import SPAN, load
+from switchyard.plans.catalog import ALL_DAYS, load
+from switchyard.plans.reported import with_reports
 from switchyard.sources import documents as d
 from switchyard.sources.requests import scan_lookup_requests as _scan_lookups
 
@@ -21,7 +22,7 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable detail documents of every landing day, with ``doc``."""
-    return d.scan_landing_day(_landing(spark, data_dir), x.DETAILS_BASE, SPAN, keep_doc=True)
+    return d.scan_landing_day(_landing(spark, data_dir), x.DETAILS_BASE, ALL_DAYS, keep_doc=True)
 
 
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable detail and unit-list files of every landing day."""
     files = _landing(spark, data_dir)
-    return d.scan_landing_day(files, x.DETAILS_BASE, SPAN).unionByName(d.scan_landing_day(files, x.UNITS_BASE, SPAN))
+    return d.scan_landing_day(files, x.DETAILS_BASE, ALL_DAYS).unionByName(d.scan_landing_day(files, x.UNITS_BASE, ALL_DAYS))
 
 
 def scan_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +55,14 @@ def scan_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.scan_landing_file(files, named)
 
 
-def unnest_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every element of every detail document's endpoint list."""
-    return x.unnest_envelope(_details(spark, data_dir))[0]
+def unnest_envelope(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Every element of every detail document's endpoint list; reports ``skipped_files`` without one."""
+    elements, skipped = x.unnest_envelope(_details(spark, data_dir))
+    return with_reports(elements, reports, skipped_files=skipped)
 
 
 def _kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    items = x.landing_day_ids(_landing(spark, data_dir), SPAN, (kind,))
+    items = x.landing_day_ids(_landing(spark, data_dir), ALL_DAYS, (kind,))
     ids = x.kind_ids(items, kind)
     return ids if kind == "transcript_session" else ids.select("organization_id", "id")
 
@@ -85,14 +87,15 @@ def recorded_conversation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kind(spark, data_dir, "recording")
 
 
-def landing_day_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids of every conversation-fed kind, one pass over the landed details."""
-    return x.landing_day_ids(_landing(spark, data_dir), SPAN)
+def landing_day_ids(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Ids of every conversation-fed kind; reports ``files``, read and skipped per tenant and day."""
+    files = _landing(spark, data_dir)
+    return with_reports(x.landing_day_ids(files, ALL_DAYS), reports, files=x.landing_quarantine_report(files, ALL_DAYS, (x.DETAILS_BASE,)))
 
 
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files listed, read and skipped and ids per tenant and kind."""
-    return x.source_audit(_landing(spark, data_dir), SPAN)
+    return x.source_audit(_landing(spark, data_dir), ALL_DAYS)
 
 
 def union_ids_across_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,7 @@ def union_ids_across_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _units(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    items = x.landing_unit_ids(_landing(spark, data_dir), SPAN, (kind,))
+    items = x.landing_unit_ids(_landing(spark, data_dir), ALL_DAYS, (kind,))
     ids = x.kind_ids(items, kind)
     return ids if kind == "management_unit_schedule" else ids.select("organization_id", "id")
 
@@ -126,9 +129,10 @@ def unit_list_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.unit_list_ids(_landing(spark, data_dir)).select(*x.ITEM_COLUMNS)
 
 
-def scan_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requested ids of every accepted lookup file."""
-    return _scan_lookups(load(spark, data_dir, "request_files"))[0]
+def scan_lookup_requests(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Requested ids of every accepted lookup file; reports ``rejected_files``."""
+    requests, rejected = _scan_lookups(load(spark, data_dir, "request_files"))
+    return with_reports(requests, reports, rejected_files=rejected)
 
 
 def lookup_requested_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +141,13 @@ def lookup_requested_conversations(spark: SparkSession, data_dir: str) -> DataFr
     return x.lookup_requested_conversations(_landing(spark, data_dir), requests, LOOKUP_CONVERSATIONS_KIND)
 
 
-def lookup_requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ids of one kind over all accepted lookup requests."""
-    requests = scan_lookup_requests(spark, data_dir)
+def lookup_requested_ids(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Distinct ids of one kind over all accepted lookup requests; reports ``rejected_files``."""
+    requests = scan_lookup_requests(spark, data_dir, reports)
     found = x.lookup_requested_conversations(_landing(spark, data_dir), requests, LOOKUP_IDS_KIND)
     return found.select("organization_id", "id", "id2").distinct()
 
 
 def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read outcome of every landed file per tenant, folder and day."""
-    return x.landing_quarantine_report(_landing(spark, data_dir), SPAN)
+    return x.landing_quarantine_report(_landing(spark, data_dir), ALL_DAYS)

@@ -12,19 +12,19 @@ from switchyard.operators import manifests as m
 from switchyard.operators import routing as r
 from switchyard.plans import manifests as job
 from switchyard.plans.catalog import (
+    ALL_DAYS,
     DELIVERY_DAY,
     DELIVERY_FLOW,
     ID_LIST_FLOW,
     LANDING_DAY,
     NOW,
     RECORDINGS_FLOW,
-    SPAN,
     load,
 )
+from switchyard.plans.feed_jobs import delivery_record_pairs
 from switchyard.plans.request_jobs import ids_by_tenant
 from switchyard.session import work_path
 from switchyard.sinks.manifests import read_manifests
-from switchyard.sources.concatenated import scan_concatenated_json
 
 DAY = LANDING_DAY.isoformat()
 
@@ -125,24 +125,20 @@ def id_list_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, job.build_manifests(items, picked, endpoints, tenants, date_text(NOW)))
 
 
-def _delivery_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    feeds = load(spark, data_dir, "feed_files")
-    day = DELIVERY_DAY
-    day_dir = f"{x.DELIVERY_BASE}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
-    records = scan_concatenated_json(feeds, day_dir, require_objects=True)[0]
-    pairs = x.delivery_record_pairs(records, load(spark, data_dir, "tenants"))[0]
-    return pairs.select(
-        "organization_id", F.lit("transcript_event").alias("id_kind"),
-        F.col("conversation_id").alias("id"), F.col("communication_id").alias("id2"),
-    )
-
-
 def delivery_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transcript-event manifests from the landing day's delivery files."""
+    """Transcript-event manifests from the packaged day's delivery files.
+
+    Rejected files and unknown tenants are reported under ``_reports`` beside the manifests.
+    """
     flows, endpoints, tenants = _config(spark, data_dir)
     picked = m.select_flows(flows, [DELIVERY_FLOW], feeds=("transcript_event",))
-    items = _delivery_items(spark, data_dir)
-    return _summary(spark, job.build_manifests(items, picked, endpoints, tenants, DELIVERY_DAY.isoformat()))
+    directory = f"{x.DELIVERY_BASE}/{DELIVERY_DAY:year=%Y/month=%m/day=%d}"
+    root = work_path(spark, "manifests")
+    pairs = delivery_record_pairs(spark, data_dir, f"{root}/_reports", directory)
+    items = pairs.select("organization_id", F.lit("transcript_event").alias("id_kind"), F.col("conversation_id").alias("id"),
+                         F.col("communication_id").alias("id2"))
+    run = job.build_manifests(items, picked, endpoints, tenants, DELIVERY_DAY.isoformat())
+    return job.manifest_summary(job.write_run(run, root))
 
 
 def _recordings_run(spark: SparkSession, data_dir: str) -> job.ManifestRun:
@@ -174,9 +170,9 @@ def recordings_by_date_manifests(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def landing_manifests_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: manifests of every selectable flow for every landing day of the
-    span, one per flow, day and tenant (``<tag>/<date>/<tenant>.json``)."""
+    """Backfill: manifests of every selectable flow for every landing
+    day, one per flow, day and tenant (``<tag>/<date>/<tenant>.json``)."""
     flows, endpoints, tenants = _config(spark, data_dir)
     picked = m.select_flows(flows, "all", feeds=x.CONVERSATION_KINDS)
-    items = x.landing_day_ids(load(spark, data_dir, "landing_files"), SPAN, by_day=True)
+    items = x.landing_day_ids(load(spark, data_dir, "landing_files"), ALL_DAYS, by_day=True)
     return _summary(spark, job.build_manifests(items, picked, endpoints, tenants, None))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from switchyard.operators import groups as g
 from switchyard.operators import routing as r
 from switchyard.plans.catalog import FIRST_DAY, LAST_DAY, load
+from switchyard.plans.reported import staged, with_reports
 
 _RANGE = (
     f"TIMESTAMPTZ '{FIRST_DAY.isoformat()} 00:00:00+00:00' "
@@ -103,10 +105,17 @@ def distinct_routed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.distinct_routed_rows(join_sessions_first_queue(spark, data_dir))
 
 
-def route_recorded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every recorded conversation of the span (all tenants)."""
+def route_recorded_conversations(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Route every recorded conversation of the span (all tenants).
+
+    Reports ``use_cases`` (the routed ids, sorted by tenant and use case) and ``destinations`` (use cases that name two).
+    """
     sessions, segments, queues = _tables(spark, data_dir)
-    return r.route_recorded_conversations(sessions, segments, queues, FIRST_DAY, LAST_DAY)
+    routed = staged(r.route_recorded_conversations(sessions, segments, queues, FIRST_DAY, LAST_DAY), "routed")
+    grouped = g.routed_use_case_rows(routed)
+    ids = grouped.select("organization_id", "caso_uso_nombre", "bucket_nombre", "prefix_nombre", "conversacion_id").distinct()
+    return with_reports(routed, reports, use_cases=ids.sort("organization_id", "caso_uso_nombre"),
+                        destinations=g.check_group_destinations(grouped))
 
 
 def routing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

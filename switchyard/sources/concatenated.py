@@ -90,7 +90,11 @@ def scan_concatenated_json(
     files: DataFrame, directory: str = "feeds/firehose", require_objects: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """``(records, rejected)``: ``source_path, ordinal, json`` and ``source_path, reason``."""
-    split = split_delivery_files(files, directory, require_objects)
+    return records_and_rejections(split_delivery_files(files, directory, require_objects))
+
+
+def records_and_rejections(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two kinds of rows of :func:`split_delivery_files`, as two tables."""
     rows = split.where(F.col("error").isNull()).select("source_path", "ordinal", "json")
     rejected = split.where(F.col("error").isNotNull()).select("source_path", F.col("error").alias("reason"))
     return rows, rejected

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,29 +189,38 @@ def stream_contract_ingest(
 ) -> DataFrame:
     """Ingest each source file of a contract once, as it arrives.
 
-    Each micro-batch is ingested like the batch job (deduplicated within
-    the batch) into ``output/core`` and ``output/attributes`` and its
-    conversation ids into ``output/ids``, all keyed by batch id.  Returns the
-    accumulated core rows reduced once more by the keep-best rule, with
-    ``source_file``, the base name of the winning row's file.
+    Each micro-batch is parsed once and deduplicated within the batch, into
+    ``output/core`` and ``output/attributes``, with its conversation ids in
+    ``output/ids``, all keyed by batch id.  A file that doesn't read or breaks
+    its contract is recorded in ``output/rejected`` with the reason, and the
+    stream goes on.  Returns the accumulated core rows reduced once more by
+    the keep-best rule, with ``source_file``, the base name of the winning
+    row's file.
     """
-    from switchyard.plans.ingest import ingest_contract
+    from switchyard.plans.ingest import prepare
 
     spark = stream.sparkSession
     files = stream.where(under_directory(F.col("path"), contract.source_dir))
-    core_dir, ids_dir, atts_dir = f"{output}/core", f"{output}/ids", f"{output}/attributes"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame | None:
-        result = ingest_contract(batch.select("path", "content"), contract, run_id, now)
-        tech = c.add_technical_columns(result.kept, contract, run_id, now)
-        keyed = {"partitionOverwriteMode": "dynamic"}
-        core = c.core_output(tech, contract, extra=("source_path",)).withColumn("batch_id", F.lit(batch_id))
-        core.write.mode("overwrite").options(**keyed).partitionBy("batch_id").parquet(core_dir)
-        eav = c.eav_output(tech, contract).withColumn("batch_id", F.lit(batch_id))
-        eav.write.mode("overwrite").options(**keyed).partitionBy("batch_id").parquet(atts_dir)
-        return result.ids
-
-    _run(files, _batch_writer(ids_dir, per_batch), checkpoint)
+    core_dir, ids_dir = f"{output}/core", f"{output}/ids"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare(batch, contract).persist(StorageLevel.MEMORY_AND_DISK)
+        reason = F.coalesce("error", "_error")
+        clean = rows.where(reason.isNull()).drop("error", "_error")
+        tech = c.add_technical_columns(c.dedup_keep_best(clean, contract), contract, run_id, now)
+        outputs = {
+            f"{output}/rejected": rows.where(reason.isNotNull()).select("source_path", reason.alias("reason")),
+            core_dir: c.core_output(tech, contract, extra=("source_path",)),
+            f"{output}/attributes": c.eav_output(tech, contract),
+            ids_dir: c.conversation_ids(clean, contract),
+        }
+        try:
+            for folder, frame in outputs.items():
+                _batch_writer(folder, lambda _, __, frame=frame: frame)(batch, batch_id)
+        finally:
+            rows.unpersist()
+
+    _run(files, per_batch, checkpoint)
     accumulated = _read(spark, core_dir, "source_path string")
     if "batch_id" not in accumulated.columns:
         return accumulated.withColumn("source_file", F.lit(None).cast("string"))

@@ -64,6 +64,18 @@ def test_to_utc_timestamp(spark):
     assert got[4:] == [None, None, None]
 
 
+def test_every_iso_form_parses(spark):
+    # All are the same minute; 2026-08-16 is day 228 and the Sunday of week 33.
+    days = ["2026-08-16", "20260816", "2026-W33-7", "2026W337", "2026-228", "2026228"]
+    times = ["20:53:00", "205300", "2053", "20:53", "20:53:00,0", "20:53:00.000Z", "2053+00", "1553-0500", "15:53-05:00"]
+    values = [f"{d}T{t}" for d in days for t in times]
+    assert set(one(spark, values, to_utc_timestamp)) == {datetime(2026, 8, 16, 20, 53)}
+    got = one(spark, ["2026-08-16T20Z", "2026-08-16T20:53:07,5Z", "2026-12-31T24:00:00Z", "2020-W53-5T00:00", "2024-366T00Z"], to_utc_timestamp)
+    assert got == [datetime(2026, 8, 16, 20), datetime(2026, 8, 16, 20, 53, 7, 500000), datetime(2027, 1, 1), datetime(2021, 1, 1), datetime(2024, 12, 31)]
+    bad = ["2026-W54-1T00:00", "2026-366T00:00", "2026-000T00:00", "2026-02-30T00:00", "2026-08-16T24:01", "2026-08-16T25:00", "2026-W33T00:00", ""]
+    assert one(spark, bad, to_utc_timestamp) == [None] * len(bad)
+
+
 def test_timestamp_text(spark):
     df = spark.createDataFrame([("2026-08-16T20:53:07Z",), ("2026-08-16T20:53:07.120Z",)], "v string")
     got = [r[0] for r in df.select(timestamp_text(F.col("v").cast("timestamp"))).collect()]

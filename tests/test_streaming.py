@@ -137,6 +137,12 @@ def test_contract_stream_equals_batch(spark, tmp_dir):
     batch = ingest_contract(listing(spark, {**first, **second}), k, "r1", now).kept
     assert sorted((r["interaccion_id"], r["source_path"].rsplit("/", 1)[1]) for r in batch.collect()) == run()
     assert spark.read.parquet(os.path.join(out, "core")).count() == 3
+    # Made-up files: one is cut off, one has a bad time, one is good.
+    archive(src, "transcript_files-0002.parquet", {f"{SRC}/d.json": '{"a":', f"{SRC}/e.json": record("t3", "no time")})
+    archive(src, "transcript_files-0003.parquet", {f"{SRC}/f.json": record("t4", "2026-08-17T15:53:07Z")})
+    assert run() == [("t1", "c.json"), ("t2", "b.json"), ("t4", "f.json")]
+    rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
+    assert sorted(r["source_path"][-6:] for r in rejected) == ["d.json", "e.json"] and all(r["reason"] for r in rejected)
 
 
 def test_binary_file_stream_over_a_folder(spark, tmp_dir):
