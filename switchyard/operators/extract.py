@@ -212,14 +212,12 @@ def kind_ids(items: DataFrame, kind: str) -> DataFrame:
 FILE_MARKER = "__file__"
 
 
-def source_audit(files: DataFrame, day, kinds: tuple[str, ...] = CONVERSATION_KINDS) -> DataFrame:
-    """Files listed, read and skipped, and distinct ids per tenant and kind.
+def items_and_files(files: DataFrame, day, kinds: tuple[str, ...] = CONVERSATION_KINDS) -> DataFrame:
+    """Ids and read outcomes of landed details from one pass over the files.
 
-    One row per ``(organization_id, id_kind)`` for tenants with at least one
-    listed file that day; ``files_read`` counts readable files with an
-    endpoint list.  The files are parsed once: each file's first element
-    row also carries a marker item (its path and read outcome), so file
-    counts and id counts come out of a single aggregation.
+    ``organization_id, id_kind, id, id2``, repeats kept.  A listed file is a
+    row too, with ``FILE_MARKER`` as kind, its path as ``id`` and ``read`` or
+    ``skipped`` as ``id2``.
     """
     docs = landing_docs(files, DETAILS_BASE, day)
     read = F.col("error").isNull() & F.col("has_endpoint")
@@ -237,9 +235,20 @@ def source_audit(files: DataFrame, day, kinds: tuple[str, ...] = CONVERSATION_KI
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     found = F.when(F.col("e").isNotNull(), conversation_items(F.col("e"), kinds)).otherwise(empty_array(ITEM_TYPE))
     items = F.when(first, F.concat(F.array(marker), found)).otherwise(found)
-    exploded = elements.select("organization_id", F.explode(items).alias("_i")).select(
+    return elements.select("organization_id", F.explode(items).alias("_i")).select(
         "organization_id", "_i.id_kind", "_i.id", "_i.id2"
     )
+
+
+def source_audit(files: DataFrame, day, kinds: tuple[str, ...] = CONVERSATION_KINDS) -> DataFrame:
+    """Files listed, read and skipped, and distinct ids per tenant and kind.
+
+    One row per ``(organization_id, id_kind)`` for tenants with at least one
+    listed file that day; ``files_read`` counts readable files with an
+    endpoint list.  File counts and id counts come out of a single
+    aggregation over one pass.
+    """
+    exploded = items_and_files(files, day, kinds)
     counted = exploded.groupBy("organization_id", "id_kind").agg(
         F.count_distinct(F.struct("id", "id2")).alias("id_count"),
         F.count_distinct(F.when(F.col("id2") == F.lit("read"), F.col("id"))).alias("files_read"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from switchyard.operators import extract as x
 from switchyard.plans.catalog import ALL_DAYS, load
-from switchyard.plans.reported import with_reports
+from switchyard.plans.reported import staged, with_reports
 from switchyard.sources import documents as d
 from switchyard.sources.requests import scan_lookup_requests as _scan_lookups
 
@@ -88,9 +88,11 @@ def recorded_conversation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_day_ids(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
-    """Ids of every conversation-fed kind; reports ``files``, read and skipped per tenant and day."""
-    files = _landing(spark, data_dir)
-    return with_reports(x.landing_day_ids(files, ALL_DAYS), reports, files=x.landing_quarantine_report(files, ALL_DAYS, (x.DETAILS_BASE,)))
+    """Ids of every conversation-fed kind, one pass over the landed details; reports ``files`` read and skipped per tenant."""
+    found = staged(x.items_and_files(_landing(spark, data_dir), ALL_DAYS).distinct(), "landing-items")
+    is_file = F.col("id_kind") == x.FILE_MARKER
+    outcomes = found.where(is_file).groupBy("organization_id", F.col("id2").alias("status")).agg(F.count("*").alias("files"))
+    return with_reports(found.where(~is_file), reports, files=outcomes)
 
 
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:

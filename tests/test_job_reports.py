@@ -37,7 +37,9 @@ def test_reports_account_for_every_file(spark, sf001, tmp_dir):
 def test_skipped_documents_and_routed_groups(spark, sf001, tmp_dir):
     listed = landing_jobs.landing_quarantine_report(spark, sf001).where("base = 'conversations_details'")
     landing_jobs.landing_day_ids(spark, sf001, f"{tmp_dir}/ids")
-    assert sorted(spark.read.parquet(f"{tmp_dir}/ids/files").collect()) == sorted(listed.collect())
+    files = {(r["organization_id"], r["status"]): r["files"] for r in spark.read.parquet(f"{tmp_dir}/ids/files").collect()}
+    totals = listed.groupBy("organization_id").agg(F.sum("files_read"), F.sum("files_listed") - F.sum("files_read")).collect()
+    assert files == {(r[0], status): n for r in totals for status, n in (("read", r[1]), ("skipped", r[2])) if n}
     landing_jobs.unnest_envelope(spark, sf001, f"{tmp_dir}/envelope")
     assert spark.read.parquet(f"{tmp_dir}/envelope/skipped_files").count() == listed.agg(F.sum("no_endpoint")).first()[0] > 0
     feed_jobs.transcript_event_ids(spark, sf001, f"{tmp_dir}/events")
