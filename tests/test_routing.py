@@ -63,8 +63,8 @@ def test_first_queue_is_one_per_conversation(spark, sf001):
 
 
 def test_plan_broadcasts_catalog_and_limits_window(spark, sf001):
-    plan = routing_jobs.route_recorded_conversations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    sparkplan = routing_jobs.route_recorded_conversations(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    plan = routing_jobs.r.route_recorded_conversations(*routing_jobs._tables(spark, sf001), routing_jobs.FIRST_DAY, routing_jobs.LAST_DAY)._jdf.queryExecution().executedPlan().toString()
+    sparkplan = routing_jobs.r.route_recorded_conversations(*routing_jobs._tables(spark, sf001), routing_jobs.FIRST_DAY, routing_jobs.LAST_DAY)._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "WindowGroupLimit" in sparkplan
     assert "PythonUDF" not in sparkplan and "ArrowEvalPython" not in sparkplan
