@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from switchyard.session import checkpoint_root
 
@@ -18,10 +19,16 @@ FANOUT = 16
 
 
 def record_hashes(records: DataFrame, file: Column, offset: Column, content: list[Column]) -> DataFrame:
-    """``(file, offset, digest)`` of each record; null and empty fields differ."""
-    fields = F.to_json(F.struct(*[c.cast("string").alias(f"f{i}") for i, c in enumerate(content)]))
+    """``(file, offset, digest)`` of each record.
+
+    Binary fields are hashed byte by byte, others as their text; null and
+    empty fields differ.
+    """
+    types = records.select(*content).schema.fields
+    fields = [c if f.dataType == BinaryType() else c.cast("string").cast("binary") for c, f in zip(content, types)]
+    digests = [F.coalesce(F.sha2(c, 256), F.lit("-")) for c in fields]
     return records.select(file.cast("string").alias("file"), offset.cast("bigint").alias("offset"),
-                          F.sha2(fields, 256).alias("digest"))
+                          F.sha2(F.concat_ws(":", *digests), 256).alias("digest"))
 
 
 def range_hashes(hashes: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
