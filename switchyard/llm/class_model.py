@@ -38,7 +38,7 @@ SHARED_WORDS = 300_000  # at most so many frequent words' counts are held by eve
 SMOOTHING = 0.1  # added to every count, an unseen word's included
 END = b"\n"  # closes every text; no word contains it
 COUNTS_AT_ONCE = 2_000_000  # distinct keys a task holds before it passes counts on
-WORDS_AT_ONCE = 500  # words whose moves a task weighs together
+WORDS_AT_ONCE = 1_000  # words whose moves a task weighs together
 
 
 class Vocabulary(NamedTuple):
@@ -211,13 +211,16 @@ def best_moves(own: np.ndarray, after: np.ndarray, before: np.ndarray, table: np
     """
     def gains(counts, lines):  # lines[c, k]: transitions between neighbour class c and class k
         word, c = np.nonzero(counts)
-        n, line = counts[word, c][:, None], lines[c]
+        # Few counts and classes make up most neighbours: weigh each pair of them once.
+        pair, at = np.unique(counts[word, c].astype(np.int64) * len(table) + c, return_inverse=True)
+        n, line = (pair // len(table))[:, None], lines[pair % len(table)]
+        joined, left = _weigh(line + n) - _weigh(line), _weigh(line) - _weigh(np.maximum(line - n, 0))
+        added, home = joined[at], own[word]
+        added[np.arange(len(at)), home] = left[at, home]
         total = np.zeros((len(own), len(table)))
-        added = _weigh(line + n) - _weigh(line)
-        home = own[word][:, None]
-        stay = np.take_along_axis(line, home, 1)
-        np.put_along_axis(added, home, _weigh(stay) - _weigh(np.maximum(stay - n, 0)), 1)
-        np.add.at(total, word, added)
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        if len(first):
+            total[word[first]] = np.add.reduceat(added, first)
         size, sums = counts.sum(1, keepdims=True), lines.sum(0)[None]
         grown = _weigh(sums + size) - _weigh(sums)
         stay = sums[0][own][:, None]
