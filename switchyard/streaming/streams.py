@@ -195,7 +195,9 @@ def stream_contract_ingest(
     its contract is recorded in ``output/rejected`` with the reason, and the
     stream goes on.  Returns the accumulated core rows reduced once more by
     the keep-best rule, with ``source_file``, the base name of the winning
-    row's file.
+    row's file.  The best rows are kept in ``output/best`` by the last batch
+    they cover, so a run reads them and new batches, not all earlier rows;
+    only the newest of these folders is needed.
     """
     from switchyard.plans.ingest import prepare
 
@@ -224,5 +226,21 @@ def stream_contract_ingest(
     accumulated = _read(spark, core_dir, "source_path string")
     if "batch_id" not in accumulated.columns:
         return accumulated.withColumn("source_file", F.lit(None).cast("string"))
-    best = c.dedup_keep_best(accumulated.drop("batch_id"), contract)
+    best = _best_rows(accumulated, contract, f"{output}/best")
     return best.withColumn("source_file", F.substring_index(F.col("source_path"), "/", -1)).drop("source_path")
+
+
+def _best_rows(accumulated: DataFrame, contract: c.Contract, output: str) -> DataFrame:
+    """The best row per key of all batches, from those kept earlier and newer batches."""
+    spark = accumulated.sparkSession
+    newest = accumulated.agg(F.max("batch_id")).first()[0]
+    kept, rows, covered = _read(spark, output, "through int"), accumulated, None
+    if kept.columns != ["through"]:
+        covered = kept.agg(F.max("through")).first()[0]
+        rows = accumulated.where(F.col("batch_id") > covered).drop("batch_id").unionByName(
+            kept.where(F.col("through") == covered).drop("through"))
+    if covered != newest:
+        best = c.dedup_keep_best(rows.drop("batch_id"), contract)
+        best.withColumn("through", F.lit(newest)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("through").parquet(output)
+    return spark.read.parquet(output).where(F.col("through") == newest).drop("through")

@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from switchyard.operators import extract as x
 from switchyard.streaming import streams as s
@@ -143,6 +144,10 @@ def test_contract_stream_equals_batch(spark, tmp_dir):
     assert run() == [("t1", "c.json"), ("t2", "b.json"), ("t4", "f.json")]
     rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
     assert sorted(r["source_path"][-6:] for r in rejected) == ["d.json", "e.json"] and all(r["reason"] for r in rejected)
+    # A newer batch alone is enough: rows of earlier ones come from the best rows kept.
+    newer = spark.read.parquet(os.path.join(out, "core")).where("interaccion_id = 't4'").withColumn("batch_id", F.lit(99))
+    best = s._best_rows(newer, k, os.path.join(out, "best"))
+    assert sorted(r["interaccion_id"] for r in best.collect()) == ["t1", "t2", "t4"]
 
 
 def test_binary_file_stream_over_a_folder(spark, tmp_dir):
