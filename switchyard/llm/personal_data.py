@@ -11,6 +11,7 @@ only, without a shuffle.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from operator import add
@@ -24,11 +25,8 @@ from pyspark.sql import functions as F
 from switchyard.llm.words import bound, running
 from switchyard.session import checkpoint_root
 
-# The trees are fitted on the candidates of about this many documents, drawn
-# by the hash of their text; equal texts count once.
-TRAINING_DOCUMENTS = 20_000
 # A candidate is redacted from the lowest score on at which this share of
-# held-out candidates were real.
+# candidates were real.
 PRECISION = 0.95
 NEVER = 2.0
 
@@ -180,48 +178,63 @@ class Scorer(NamedTuple):
     threshold: float
 
 
-def training_texts(documents: DataFrame, text_column: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """A sample ``(text)`` of the documents for the trees, without repeats."""
-    share = max(1, documents.count() // training_documents)
-    texts = documents.select(F.col(text_column).alias("text"))
-    return texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).distinct()
+def _examples(found: Column) -> Column:
+    """Candidates as examples: of personal data if they overlap a settled span."""
+    def labelled(real):
+        return F.transform(found, lambda c: F.struct(
+            (c["settled"] | F.exists(real, lambda r: (r["start"] < c["end"]) & (c["start"] < r["end"]))).cast("double").alias("label"),
+            *[c[n].alias(n) for n in FEATURES]))
 
+    return bound(F.filter(found, lambda c: c["settled"]), labelled)
 
-def fit_scorer(documents: DataFrame, text_column: str = "text", training_documents: int = TRAINING_DOCUMENTS,
-               precision: float = PRECISION) -> Scorer:
-    """Fit the trees on the settled spans of a sample, and calibrate the threshold.
 
-    A candidate is an example of personal data if it overlaps a settled span.
-    Half of the sample is held out to choose the threshold.  A sample without
-    both real and other candidates gives a scorer that adds nothing.
+def training_texts(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """Every different text once: its ``digest`` and the ``examples`` in it.
+
+    Copies are told by the digest, so the texts themselves are not shuffled.
+    """
+    text = F.col(text_column)
+    return documents.select(F.md5(text).alias("digest"), bound(candidates(text), _examples).alias("examples")).dropDuplicates(["digest"])
+
+
+def training_examples(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """The examples of all texts, with the number ``n`` of equal ones.
+
+    ``half`` deals the texts into two halves.
+    """
+    rows = training_texts(documents, text_column).select(
+        F.pmod(F.xxhash64("digest"), F.lit(2)).alias("half"), F.explode("examples").alias("example"))
+    return rows.select("half", "example.*").groupBy("half", "label", *FEATURES).agg(F.count("*").cast("double").alias("n"))
+
+
+def fit_scorer(documents: DataFrame, text_column: str = "text", precision: float = PRECISION) -> Scorer:
+    """Fit the trees on the candidates of all documents, and calibrate the threshold.
+
+    The threshold also comes from all candidates: those of each half of the
+    texts are scored by trees fitted on the other half.  Documents without
+    real and other candidates in both halves give a scorer that adds nothing.
     """
     checkpoint_root(documents.sparkSession)
-    sample = training_texts(documents, text_column, training_documents).select(
-        F.xxhash64("text", F.lit("half")).alias("half"), candidates(F.col("text")).alias("all")).where(F.size("all") > 0)
-    real = F.filter("all", lambda c: c["settled"])
-    rows = sample.select("half", real.alias("real"), F.explode("all").alias("c")).select(
-        (F.col("half") % 2 == 0).alias("held_out"), "c", F.exists("real", lambda r: (r["start"] < F.col("c.end")) & (
-            F.col("c.start") < r["end"])).cast("double").alias("label")).repartition(2).cache()
-    table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        rows.where("not held_out").select("label", "c.*"))
-    classes = table.agg(F.min("label"), F.max("label")).first()
-    if tuple(classes) != (0.0, 1.0):
+    rows = training_examples(documents, text_column).cache()
+    groups = rows.groupBy("half", "label").count().collect()
+    if len(groups) < 4:
         rows.unpersist()
         return Scorer(lambda c: F.lit(0.0), NEVER)
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(table)
-
-    def score(c):
-        return tree_score(model, c)
-
-    steps = rows.where("held_out").groupBy(F.floor(score(F.col("c")) * 100).alias("step")).agg(
-        F.count("*").alias("n"), F.sum("label").alias("real")).orderBy(F.desc("step")).collect()
+    n_rows = sum(g["count"] for g in groups)
+    table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.coalesce(1 + n_rows // 50_000))
+    # Spark looks for split points in all rows only up to the square of maxBins.
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="n", maxBins=max(32, math.isqrt(n_rows) + 1))
+    first, second = (tree_score(trees.fit(table.where(F.col("half") != half)), F.struct(*FEATURES)) for half in (0, 1))
+    model = trees.fit(table)
+    steps = rows.groupBy(F.floor(F.when(F.col("half") == 0, first).otherwise(second) * 100).alias("step")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("real")).orderBy(F.desc("step")).collect()
     rows.unpersist()
-    threshold, n, real_ones = NEVER, 0, 0.0
+    threshold, n, real_ones = NEVER, 0.0, 0.0
     for step in steps:
         n, real_ones = n + step.n, real_ones + step.real
         if real_ones >= precision * n:
             threshold = max(0.5, step.step / 100)
-    return Scorer(score, threshold)
+    return Scorer(lambda c: tree_score(model, c), threshold)
 
 
 def personal_spans(text: Column, scorer: Scorer) -> Column:

@@ -161,6 +161,13 @@ def test_equal_texts_are_one_training_example(spark):
     assert personal_data.training_texts(frame).count() == 22
 
 
+def test_every_text_teaches_the_trees(spark):
+    # Made-up texts, each with one number.
+    frame = spark.range(50_000).select(F.format_string("item %d sold", F.col("id") + 100_000_000).alias("text"))
+    assert personal_data.training_texts(frame).count() == 50_000
+    assert personal_data.training_examples(frame.union(frame)).agg(F.sum("n")).first()[0] == 50_000
+
+
 def test_class_model_scores(spark, documents, rows):
     texts = [r[1] for r in rows]
     model = class_model.train(documents.select("text"), seed_words=2, classes=4, shared_words=6)
