@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -24,3 +26,13 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame([(i, texts[k]) for i, k in rows], "doc_id bigint, text string").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 1), ("b", None), ("c", 5), ("d", 7)]
+
+
+def test_rare_examples_teach_what_to_redact(spark):
+    """Few texts of many hold numbers. They are made up, with the usual test number of a card network."""
+    card = "4111111111111111"
+    texts = [f"card {card} paid {i}" for i in range(24)] + [f"item {100000000 + i} sold" for i in range(24)] + [f"both {card} {card} here"]
+    docs = spark.createDataFrame([(-i, t) for i, t in enumerate(texts, 1)], "doc_id bigint, text string").union(
+        spark.range(400_000).select("id", F.format_string("text %d", "id")))
+    clean = corpus_pipeline.redact_personal_data(spark, docs, "").where("doc_id < -24").collect()
+    assert {r.text for r in clean} == {*texts[24:48], "both [NUMBER] [NUMBER] here"}
