@@ -9,21 +9,23 @@ document labels teaches the model which sentences are to blame.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from switchyard.session import checkpoint_root
+from switchyard.session import work_path
 
-# The model is fitted on at most this many labelled documents (those with
-# the smallest hashes of their ids) and knows at most this many words.
-TRAINING_ROWS = 20_000
+# The model knows at most this many words.
 MODEL_WORDS = 5_000
+# Labelled documents that one task holds while the model is fitted.
+TASK_ROWS = 50_000
 # Standard deviations by which a word must be more frequent in toxic
 # documents than chance would have it.
 SURPLUS = 3.0
@@ -105,51 +107,72 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": words, "clean": [counts[0][w] for w in words], "toxic": [counts[1][w] for w in words]})
 
 
-def fit(bags: list[list[list[int]]], labels: list[int], n_words: int, steps: int = 400, penalty: float = 1e-4
+def _flat(documents: Iterator[Row]) -> Iterator[tuple[np.ndarray, ...]]:
+    """A task's documents as flat arrays.
+
+    These are the label of each document, the document of each sentence, and
+    sentence and word of each known word.
+    """
+    labels, owner, rows, columns = array("d"), array("i"), array("i"), array("i")
+    for bag, label in documents:
+        for words in bag:
+            rows.extend([len(owner)] * len(words))
+            columns.extend(words)
+            owner.append(len(labels))
+        labels.append(label)
+    yield tuple(np.array(a) for a in (labels, owner, rows, columns))
+
+
+def _gradient(documents: tuple[np.ndarray, ...], theta: np.ndarray) -> np.ndarray:
+    """Gradient of the log-likelihood of a task's labels."""
+    y, (owner, rows, columns) = documents[0], (numbers.astype(np.int64) for numbers in documents[1:])
+    z = theta[-2] + np.bincount(rows, theta[columns], len(owner))
+    harmless = np.bincount(owner, np.minimum(-z, 0) - np.log1p(np.exp(-np.abs(z))), len(y)) - np.logaddexp(0, theta[-1])
+    clean = np.clip(np.exp(harmless), 1e-12, 1 - 1e-9)
+    pull = np.where(y == 1, clean / (1 - clean), -1.0)
+    by_sentence = pull[owner] / (1 + np.exp(-z))
+    words = np.bincount(columns, by_sentence[rows], len(theta) - 2)
+    return np.append(words, (by_sentence.sum(), pull.sum() / (1 + np.exp(-theta[-1]))))
+
+
+def fit(documents: RDD, n_documents: int, n_words: int, steps: int = 400, penalty: float = 1e-4
         ) -> tuple[np.ndarray, float, float]:
-    """Fit weights, bias and leak to bags of sentences by gradient ascent (Adam).
+    """Fit weights, bias and leak by gradient ascent (Adam).
 
-    ``bags`` holds, per document, the known words of its sentences.
+    ``documents`` holds flat arrays of sentences with their known words.  Each
+    step sums the gradients of all documents where they lie.
     """
-    y = np.asarray(labels, dtype=float)
-    owner = np.array([d for d, bag in enumerate(bags) for _ in bag], dtype=np.int64)
-    rows = np.array([i for i, words in enumerate(w for bag in bags for w in bag) for _ in words], dtype=np.int64)
-    columns = np.array([w for bag in bags for words in bag for w in words], dtype=np.int64)
     theta = np.zeros(n_words + 2)
     theta[-2:] = -2, -4
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        z = theta[-2] + np.bincount(rows, theta[columns], len(owner))
-        harmless = np.bincount(owner, -np.logaddexp(0, z), len(y)) - np.logaddexp(0, theta[-1])
-        clean = np.clip(np.exp(harmless), 1e-12, 1 - 1e-9)
-        pull = np.where(y == 1, clean / (1 - clean), -1.0)
-        by_sentence = pull[owner] / (1 + np.exp(-z))
-        gradient = np.zeros_like(theta)
-        gradient[:-2] = np.bincount(columns, by_sentence[rows], n_words)
-        gradient[-2:] = by_sentence.sum(), pull.sum() / (1 + np.exp(-theta[-1]))
-        gradient = gradient / len(y) - penalty * np.append(theta[:-2], (0, 0))
+        gradient = documents.map(lambda d, at=theta: _gradient(d, at)).treeReduce(np.add)
+        gradient = gradient / n_documents - penalty * np.append(theta[:-2], (0, 0))
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
-        theta += 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+        theta = theta + 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return theta[:-2], float(theta[-2]), float(1 / (1 + np.exp(-theta[-1])))
 
 
 def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "toxic", training_rows: int = TRAINING_ROWS, model_words: int = MODEL_WORDS) -> Model:
-    """Learn the model from labelled documents.
+          label_column: str = "toxic", model_words: int = MODEL_WORDS) -> Model:
+    """Learn the model from all labelled documents.
 
     Rows with a null id or label are left out.  Without toxic labels the
     model has no words and gives every document the same low score.
     """
-    checkpoint_root(documents.sparkSession)
+    spark = documents.sparkSession
+    path = work_path(spark, "toxicity")
     chosen = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna()
-    chosen = chosen.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("id"), "label").limit(training_rows)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = texts.join(chosen, "id").select("text", "label").checkpoint()
-    n_clean, n_toxic = sample.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    texts.join(chosen.where(F.col("label").isin(0, 1)), "id").select("text", "label").write.parquet(path)
+    labelled = spark.read.parquet(path)
+    n_clean, n_toxic = labelled.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    if not n_clean + n_toxic:
+        return Model({}, 0.0, 0.01)
 
-    counts = sample.mapInPandas(_word_counts, "word binary, clean bigint, toxic bigint")
+    counts = labelled.mapInPandas(_word_counts, "word binary, clean bigint, toxic bigint")
     counts = counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    expected = (F.col("toxic") + F.col("clean")) * (n_toxic / max(1, n_toxic + n_clean))
+    expected = (F.col("toxic") + F.col("clean")) * (n_toxic / (n_toxic + n_clean))
     telling = counts.withColumn("surplus", (F.col("toxic") - expected) / F.sqrt(expected + 1)).where(F.col("surplus") > SURPLUS)
     words = [bytes(r.word) for r in telling.orderBy(F.desc("surplus"), "word").limit(model_words).collect()]
     number = {w: i for i, w in enumerate(words)}
@@ -160,10 +183,10 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
             bags = [[sorted(found.values()) for _, found in sentence_features(t, numbers)] for t in batch["text"]]
             yield pd.DataFrame({"bag": bags, "label": batch["label"]})
 
-    rows = sample.mapInPandas(known, "bag array<array<int>>, label int").orderBy("label", "bag").collect()
-    if not rows:
-        return Model({}, 0.0, 0.01)
-    weights, bias, leak = fit([r.bag for r in rows], [r.label for r in rows], len(words))
+    rows = labelled.mapInPandas(known, "bag array<array<int>>, label int").checkpoint()
+    bags = rows.coalesce(1 + (n_clean + n_toxic) // TASK_ROWS).rdd.mapPartitions(_flat).persist(StorageLevel.MEMORY_AND_DISK)
+    weights, bias, leak = fit(bags, n_clean + n_toxic, len(words))
+    bags.unpersist()
     return Model({w: float(x) for w, x in zip(words, weights) if abs(x) > 0.05}, bias, leak)
 
 

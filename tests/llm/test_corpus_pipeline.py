@@ -28,6 +28,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 1), ("b", None), ("c", 5), ("d", 7)]
 
 
+def test_every_label_teaches_toxicity(spark, tmp_dir):
+    """Toxic documents count wherever their ids hash to. The remarks are made up; "zork" stands for an insult."""
+    toxic = F.xxhash64("id") > int(0.95 * 2**63)
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.when(toxic, "Nice day. You zork!").otherwise("Nice day. Thanks!").alias("text"))
+    docs.select("doc_id", F.contains("text", F.lit("zork")).cast("int").alias("toxic")).write.parquet(f"{tmp_dir}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, tmp_dir)
+    assert kept.groupBy("text").count().collect() == [("Nice day. Thanks!", docs.where("text like '%Thanks!'").count())]
+
+
 def test_rare_examples_teach_what_to_redact(spark):
     """Few texts of many hold numbers. They are made up, with the usual test number of a card network."""
     card = "4111111111111111"
