@@ -9,9 +9,9 @@ document labels teaches the model which sentences are to blame.
 from __future__ import annotations
 
 import re
-from array import array
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +24,11 @@ from switchyard.session import work_path
 
 # The model knows at most this many words.
 MODEL_WORDS = 5_000
-# Labelled documents that one task holds while the model is fitted.
-TASK_ROWS = 50_000
+# Labelled documents of one task while the model is fitted, and those it handles at once.
+TASK_ROWS = 30_000
+PIECE_ROWS = 5_000
+# Different words that a task counts before it passes the counts on.
+WORDS_AT_ONCE = 150_000
 # Standard deviations by which a word must be more frequent in toxic
 # documents than chance would have it.
 SURPLUS = 3.0
@@ -98,41 +101,61 @@ def sentence_spans(text: str, numbers: list[int]) -> list[tuple[int, int]]:
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Toxic and clean documents of each feature, one row per feature and batch."""
-    for batch in batches:
-        counts = (Counter(), Counter())
-        for text, label in zip(batch["text"], batch["label"]):
-            counts[int(label)].update({f for w in set(plain_text(text).split()) for f in word_features(w)})
-        words = list(counts[0] | counts[1])
-        yield pd.DataFrame({"word": words, "clean": [counts[0][w] for w in words], "toxic": [counts[1][w] for w in words]})
-
-
-def _flat(documents: Iterator[Row]) -> Iterator[tuple[np.ndarray, ...]]:
-    """A task's documents as flat arrays.
-
-    These are the label of each document, the document of each sentence, and
-    sentence and word of each known word.
-    """
-    labels, owner, rows, columns = array("d"), array("i"), array("i"), array("i")
-    for bag, label in documents:
-        for words in bag:
-            rows.extend([len(owner)] * len(words))
-            columns.extend(words)
-            owner.append(len(labels))
-        labels.append(label)
-    yield tuple(np.array(a) for a in (labels, owner, rows, columns))
-
-
-def _gradient(documents: tuple[np.ndarray, ...], theta: np.ndarray) -> np.ndarray:
-    """Gradient of the log-likelihood of a task's labels."""
-    y, (owner, rows, columns) = documents[0], (numbers.astype(np.int64) for numbers in documents[1:])
-    z = theta[-2] + np.bincount(rows, theta[columns], len(owner))
-    harmless = np.bincount(owner, np.minimum(-z, 0) - np.log1p(np.exp(-np.abs(z))), len(y)) - np.logaddexp(0, theta[-1])
+    """Toxic and clean documents of each feature, in pieces that fit into a task's memory."""
+    words, documents = defaultdict(count().__next__), []
+    for text, label in chain.from_iterable(zip(batch["text"], batch["label"]) for batch in batches):
+        found = set(plain_text(text).split())
+        documents.append((int(label), np.fromiter(map(words.__getitem__, found), "int32", len(found))))
+        if len(words) >= WORDS_AT_ONCE or len(documents) >= PIECE_ROWS:
+            yield _feature_counts(list(words), documents)
+            words, documents = defaultdict(count().__next__), []
+    yield _feature_counts(list(words), documents)
+
+
+def _feature_counts(words: list[bytes], documents: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    """Count features in documents, given as a label and the numbers of the words."""
+    width = 1 + len(STEM_BYTES)
+    features = defaultdict(count().__next__)
+    # Short words have fewer features; theirs are repeated to fill the row.
+    table = np.array([features[f] for w in words for f in (word_features(w) * width)[:width]], "int32").reshape(-1, width)
+    counts = np.zeros((2, len(features)), "int64")
+    for label, numbers in documents:
+        counts[label, table[numbers]] += 1  # adds 1 to a feature, however often the document has it
+    return pd.DataFrame({"word": pd.Series(list(features), dtype="object"), "clean": counts[0], "toxic": counts[1]})
+
+
+class Bags(NamedTuple):
+    """Documents as flat arrays; sentences with the same known words are one kind."""
+
+    labels: np.ndarray  # of each document
+    sentences: np.ndarray  # in each document
+    kinds: np.ndarray  # of each sentence
+    sizes: np.ndarray  # known words of each kind
+    words: np.ndarray  # of all kinds, one after another
+
+
+def _flat(documents: Iterator[Row]) -> Iterator[Bags]:
+    """A task's documents in pieces of ``PIECE_ROWS``."""
+    while piece := list(islice(documents, PIECE_ROWS)):
+        numbers: dict[tuple[int, ...], int] = {}
+        kinds = [numbers.setdefault(tuple(words), len(numbers)) for bag, _ in piece for words in bag]
+        yield Bags(np.array([label for _, label in piece], "float64"), np.array([len(bag) for bag, _ in piece], "int32"),
+                   np.array(kinds, "int32"), np.array([len(words) for words in numbers], "int32"),
+                   np.fromiter(chain.from_iterable(numbers), "int32"))
+
+
+def _gradient(documents: Bags, theta: np.ndarray) -> np.ndarray:
+    """Gradient of the log-likelihood of the documents' labels."""
+    y, sentences, kinds, sizes, words = documents
+    owner, rows = np.repeat(np.arange(len(y)), sentences), np.repeat(np.arange(len(sizes)), sizes)
+    z = theta[-2] + np.bincount(rows, theta[words], len(sizes))
+    harmless = np.minimum(-z, 0) - np.log1p(np.exp(-np.abs(z)))
+    harmless = np.bincount(owner, harmless[kinds], len(y)) - np.logaddexp(0, theta[-1])
     clean = np.clip(np.exp(harmless), 1e-12, 1 - 1e-9)
     pull = np.where(y == 1, clean / (1 - clean), -1.0)
-    by_sentence = pull[owner] / (1 + np.exp(-z))
-    words = np.bincount(columns, by_sentence[rows], len(theta) - 2)
-    return np.append(words, (by_sentence.sum(), pull.sum() / (1 + np.exp(-theta[-1]))))
+    by_kind = np.bincount(kinds, pull[owner], len(sizes)) / (1 + np.exp(-z))
+    by_word = np.bincount(words, by_kind[rows], len(theta) - 2)
+    return np.append(by_word, (by_kind.sum(), pull.sum() / (1 + np.exp(-theta[-1]))))
 
 
 def fit(documents: RDD, n_documents: int, n_words: int, steps: int = 400, penalty: float = 1e-4

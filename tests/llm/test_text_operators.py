@@ -228,6 +228,44 @@ def test_scores_keep_other_columns(spark):
     assert sorted((r.rare, r.word, r.n_tokens) for r in got) == [("x", 1, 3), ("y", 2, 1)]
 
 
+def test_toxicity_counts_in_pieces(monkeypatch):
+    """However many words a task reads, it holds few of them, and the pieces add up."""
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 40)
+    endings = ["".join(letters) for letters in itertools.product("pqrstu", repeat=3)]
+    texts = [f"same word{end} same. a{end[0]} longerword{end[:2]}" for end in endings] + [None, ""]
+    frame = toxicity.pd.DataFrame({"text": texts, "label": [n % 3 == 0 for n in range(len(texts))]})
+    pieces = list(toxicity._word_counts(iter([frame])))
+    assert len(pieces) > 1 and max(map(len, pieces)) <= 6 * 50
+    expected = Counter((f, label) for text, label in zip(frame["text"], frame["label"])
+                       for f in {f for w in toxicity.plain_text(text).split() for f in toxicity.word_features(w)})
+    counts = Counter()
+    for word, clean, toxic in itertools.chain.from_iterable(p.itertuples(index=False) for p in pieces):
+        counts.update({(word, False): clean, (word, True): toxic})
+    assert +counts == expected
+
+
+def test_toxicity_fits_in_pieces(monkeypatch):
+    """Documents are held in pieces whose gradients add up to that of all."""
+    draw = random.Random(5)
+    bags = [([sorted(draw.sample(range(9), draw.randint(1, 3))) for _ in range(draw.randint(0, 4))], n % 2) for n in range(50)]
+    theta = np.linspace(-1, 1, 11)
+    whole, = toxicity._flat(iter(bags))
+    monkeypatch.setattr(toxicity, "PIECE_ROWS", 8)
+    pieces = list(toxicity._flat(iter(bags)))
+    assert [len(p.labels) for p in pieces] == [8] * 6 + [2]
+    assert np.allclose(sum(toxicity._gradient(p, theta) for p in pieces), toxicity._gradient(whole, theta))
+
+    def likelihood(at):
+        total = 0.0
+        for bag, label in bags:
+            harmless = np.prod([1 / (1 + np.exp(at[-2] + at[words].sum())) for words in bag]) / (1 + np.exp(at[-1]))
+            total += np.log(1 - harmless if label else harmless)
+        return total
+
+    slopes = [(likelihood(theta + step) - likelihood(theta - step)) / 2e-5 for step in np.eye(11) * 1e-5]
+    assert np.allclose(toxicity._gradient(whole, theta), slopes, atol=1e-4)
+
+
 def test_toxicity_finds_the_sentence(spark):
     # Made-up remarks; "zork" stands for an insult.
     texts = [(i, f"Nice day {i}. You zorkish thing! Bye." if i % 3 == 0 else f"Nice day {i}. You good thing! Bye.", int(i % 3 == 0)) for i in range(120)]
