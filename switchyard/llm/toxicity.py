@@ -29,6 +29,8 @@ TASK_ROWS = 30_000
 PIECE_ROWS = 5_000
 # Different words that a task counts before it passes the counts on.
 WORDS_AT_ONCE = 150_000
+# Words whose features a task remembers.
+KNOWN_WORDS = 200_000
 # Standard deviations by which a word must be more frequent in toxic
 # documents than chance would have it.
 SURPLUS = 3.0
@@ -60,32 +62,36 @@ def word_features(word: bytes) -> list[bytes]:
     return [word, *(word[:n] + b"*" for n in STEM_BYTES if n <= len(word))]
 
 
-class FeatureTable:
-    """Values of the model's features, found by word."""
+class FeatureTable(dict):
+    """Names and values of the model's features in a word, by word.
 
-    def __init__(self, values: dict[bytes, float | int]):
-        self.values = values
-        self.heads = {f.rstrip(b"*")[:STEM_BYTES[0]] for f in values}  # rules most words out with one look-up
+    Words are looked up when first asked for and then remembered.
+    """
+
+    def __init__(self, features: dict[bytes, float | int]):
+        super().__init__()
+        self.features = features
+        self.heads = {f.rstrip(b"*")[:STEM_BYTES[0]] for f in features}  # rules most words out with one look-up
 
-    def find(self, word: bytes) -> list[tuple[bytes, float | int]]:
-        if word[:STEM_BYTES[0]] not in self.heads:
-            return []
-        return [(f, self.values[f]) for f in word_features(word) if f in self.values]
+    def __missing__(self, word: bytes) -> tuple[tuple[bytes, float | int], ...]:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        likely = word_features(word) if word[:STEM_BYTES[0]] in self.heads else ()
+        self[word] = found = tuple([(f, self.features[f]) for f in likely if f in self.features])
+        return found
 
 
 def sentence_features(text: str | None, known: FeatureTable) -> list[tuple[int, dict[bytes, float | int]]]:
     """The number and the known features of each sentence that has any."""
-    plain = plain_text(text)
-    telling = {word: found for word in set(plain.split()) if (found := known.find(word))}
-    if not telling:
-        return []
-    lines = ((n, [telling[w] for w in line.split() if w in telling]) for n, line in enumerate(plain.split(b"\n")))
-    return [(n, dict(pair for found in line for pair in found)) for n, line in lines if line]
+    lines = (map(known.__getitem__, line.split()) for line in plain_text(text).split(b"\n"))
+    return [(n, found) for n, line in enumerate(lines) if (found := dict(chain.from_iterable(line)))]
 
 
 def sentence_scores(text: str | None, known: FeatureTable, bias: float) -> list[tuple[int, float]]:
     """Number and probability of each sentence that has a feature of the model."""
-    return [(n, float(1 / (1 + np.exp(-(bias + sum(found.values())))))) for n, found in sentence_features(text, known)]
+    sentences = sentence_features(text, known)
+    odds = np.array([bias + sum(found.values()) for _, found in sentences])
+    return list(zip([n for n, _ in sentences], (1 / (1 + np.exp(-odds))).tolist()))
 
 
 def document_score(scores: list[tuple[int, float]], leak: float) -> float:

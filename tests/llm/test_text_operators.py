@@ -266,6 +266,21 @@ def test_toxicity_fits_in_pieces(monkeypatch):
     assert np.allclose(toxicity._gradient(whole, theta), slopes, atol=1e-4)
 
 
+def test_toxicity_looks_a_word_up_once(monkeypatch):
+    """A word's features are remembered, in bounded memory, and stay the same."""
+    looked_up = []
+    features = toxicity.word_features
+    monkeypatch.setattr(toxicity, "word_features", lambda word: looked_up.append(word) or features(word))
+    table = toxicity.FeatureTable({b"zork": 2.0, b"zork*": 1.0})
+    text = "You zork! A zorker. Zork"
+    found = [(0, {b"zork": 2.0, b"zork*": 1.0}), (1, {b"zork*": 1.0}), (2, {b"zork": 2.0, b"zork*": 1.0})]
+    assert [toxicity.sentence_features(text, table) for _ in range(3)] == [found] * 3
+    assert sorted(looked_up) == [b"zork", b"zorker"]
+    monkeypatch.setattr(toxicity, "KNOWN_WORDS", 2)
+    assert toxicity.sentence_features(text, table) == found and toxicity.sentence_features("x y z " + text, table) == found
+    assert len(table) <= 4
+
+
 def test_toxicity_finds_the_sentence(spark):
     # Made-up remarks; "zork" stands for an insult.
     texts = [(i, f"Nice day {i}. You zorkish thing! Bye." if i % 3 == 0 else f"Nice day {i}. You good thing! Bye.", int(i % 3 == 0)) for i in range(120)]
